@@ -14,9 +14,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Listing a landing folder with many day folders fans out as a Spark job; a few
+    # dozen listing tasks are plenty and avoid thousands of tiny ones.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

@@ -38,7 +38,7 @@ def _relative_path(path: Column, folder: str) -> Column:
 
 
 def read_documents(spark: SparkSession, folder: str, *, stream: bool = False,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
     """Scan (or stream) a landing folder as documents, paths relative to the folder.
 
     In streaming mode each new file is taken once, in modification-time order, and
@@ -50,6 +50,8 @@ def read_documents(spark: SparkSession, folder: str, *, stream: bool = False,
               .option("recursiveFileLookup", "true"))
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if stream and max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     scanned = reader.load(folder)
     return (scanned.withColumn("path", _relative_path(F.col("path"), folder))
             .where(is_document()).select(*columns(DOCUMENTS)))
