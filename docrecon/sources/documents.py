@@ -19,7 +19,9 @@ from docrecon.sources.fs import path_part
 PDF_GLOB = "*.pdf"
 
 
-def is_document(path: Column = F.col("path"), length: Column = F.col("length")) -> Column:
+def is_document(path: Column | None = None, length: Column | None = None) -> Column:
+    path = F.col("path") if path is None else path
+    length = F.col("length") if length is None else length
     name = base_name(path)
     return (name.endswith(".pdf") & ~name.startswith("_") & ~name.startswith(".")
             & (length > 0))
