@@ -39,13 +39,13 @@ def normalize_name(col: Column) -> Column:
 def title_case(col: Column) -> Column:
     """Capitalise every maximal run of ASCII letters; any non-letter ends a run.
 
-    ``o'neil-ray`` becomes ``O'Neil-Ray``. The lower-cased name is split after every
-    non-letter, each piece gets an upper-case first character, and the pieces are
-    joined again.
+    ``o'neil-ray`` becomes ``O'Neil-Ray``. ``initcap`` starts a word only after a
+    space, so a space is put after every other non-letter, ``initcap`` runs, and
+    exactly those added spaces are taken out again. All three steps are built-in
+    expressions that stay inside whole-stage codegen.
     """
-    pieces = F.split(F.lower(col), r"(?<=[^a-z])")
-    capitalised = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
-    return F.when(col.isNotNull(), F.array_join(capitalised, ""))
+    spaced = F.regexp_replace(F.lower(col), r"([^a-z ])", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"([^a-zA-Z ]) ", "$1")
 
 
 def capitalize_words(col: Column) -> Column:

@@ -58,6 +58,16 @@ def silver_inline(spark: SparkSession, folder: str, grammar: fl.Grammar = fl.APP
     return _silver_claims(bronze_inline(spark, folder), grammar)
 
 
+def silver_committed(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Write bronze and silver for ``job`` and return silver read back.
+
+    Queries that scan silver several times (an aggregate and a join, say) read the
+    committed table instead of re-parsing every document each time.
+    """
+    ws = workspace(spark, job, folder)
+    return batch.write_silver(spark, batch.write_bronze(spark, documents(spark, folder), ws), ws)
+
+
 def committed(spark: SparkSession, folder: str, job: str, as_of: dt.datetime | None = None) -> batch.Layers:
     """Run the batch job for ``job`` and return its committed layers."""
     return batch.claims_batch_run(spark, documents(spark, folder), tables.policy_register(spark, folder),
@@ -77,14 +87,10 @@ def policies_of(spark: SparkSession, folder: str) -> DataFrame:
     return policies.one_policy_per_key(tables.policy_register(spark, folder))
 
 
-def joined_inline(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver with ``is_duplicate`` and its policy attached (not committed)."""
-    flagged = dedup.flag_duplicates(silver_inline(spark, folder))
-    return rc.join_policies(flagged, policies_of(spark, folder))
-
-
-def gold_inline(spark: SparkSession, folder: str) -> DataFrame:
-    return rc.judge(joined_inline(spark, folder))
+def gold_inline(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Gold rows computed over committed silver, without committing gold itself."""
+    flagged = dedup.flag_duplicates(silver_committed(spark, folder, job))
+    return rc.judge(rc.join_policies(flagged, policies_of(spark, folder)))
 
 
 # ---------------------------------------------------------------- intake and bronze
@@ -176,22 +182,23 @@ def preset_differences(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- duplicates
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.flag_duplicates(silver_inline(spark, folder)).select("path", "surrogate_key", "is_duplicate")
+    silver = silver_committed(spark, folder, "flag_duplicates")
+    return dedup.flag_duplicates(silver).select("path", "surrogate_key", "is_duplicate")
 
 
 def flag_seen_keys(spark: SparkSession, folder: str) -> DataFrame:
-    silver = silver_inline(spark, folder)
+    silver = silver_committed(spark, folder, "flag_seen_keys")
     before = F.col("ingested_time") < F.lit(SEEN_KEYS_CUTOFF).cast("timestamp")
     return (dedup.flag_seen_keys(silver.where(~before), silver.where(before))
             .select("path", "surrogate_key", "seen_before"))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.duplicate_groups(silver_inline(spark, folder))
+    return dedup.duplicate_groups(silver_committed(spark, folder, "duplicate_groups"))
 
 
 def resubmission_lag(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.resubmission_lag(silver_inline(spark, folder))
+    return dedup.resubmission_lag(silver_committed(spark, folder, "resubmission_lag"))
 
 
 # ---------------------------------------------------------------- policies
@@ -228,41 +235,41 @@ def write_policies_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_policies(spark: SparkSession, folder: str) -> DataFrame:
-    return policies.lookup_policies(silver_inline(spark, folder), policies_of(spark, folder))
+    return policies.lookup_policies(silver_committed(spark, folder, "lookup_policies"), policies_of(spark, folder))
 
 
 # ---------------------------------------------------------------- reconciliation (per silver row)
 
 def join_policies(spark: SparkSession, folder: str) -> DataFrame:
-    return rc.join_policies(silver_inline(spark, folder), policies_of(spark, folder)).select(
+    return rc.join_policies(silver_committed(spark, folder, "join_policies"), policies_of(spark, folder)).select(
         "path", "reference_no", *rc.POLICY_FIELDS)
 
 
 def side_by_side(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_inline(spark, folder).select(
+    return gold_inline(spark, folder, "side_by_side").select(
         "path", "surrogate_key", "reference_no", "claimant_name", "claim_amount", "claim_date", "claim_reason",
         "policyholder_db", "policy_type_db", "policy_status_db", "coverage_limit_db")
 
 
 def validation_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_inline(spark, folder).select("path", "is_policy_found", "is_name_matched", "is_policy_active",
+    return gold_inline(spark, folder, "validation_flags").select("path", "is_policy_found", "is_name_matched", "is_policy_active",
                                              "is_limit_exceeded", "amount_difference")
 
 
 def claim_status(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_inline(spark, folder).select("path", "claim_status")
+    return gold_inline(spark, folder, "claim_status").select("path", "claim_status")
 
 
 def rejection_reason(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_inline(spark, folder).select("path", "rejection_reason")
+    return gold_inline(spark, folder, "rejection_reason").select("path", "rejection_reason")
 
 
 def reason_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_inline(spark, folder).select("path", "reason_detail")
+    return gold_inline(spark, folder, "reason_detail").select("path", "reason_detail")
 
 
 def outcome_class(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_inline(spark, folder).select("path", "claim_status", "outcome")
+    return gold_inline(spark, folder, "outcome_class").select("path", "claim_status", "outcome")
 
 
 # ---------------------------------------------------------------- committed gold
