@@ -23,14 +23,24 @@ from docrecon.schemas import GOLD, MONEY, MONEY_DIFF, columns
 POLICY_FIELDS = ["policyholder", "policy_type", "policy_status", "coverage_limit", "effective_date"]
 
 
+def hot_references(claims: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
+                   hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """The most cited references (at most ``hot_limit``), counted from a narrow scan of the claims."""
+    return hot_keys(key_counts(claims.select("reference_no"), "reference_no"), "reference_no",
+                    limit=hot_limit, min_rows=hot_min_rows)
+
+
 def join_policies(claims: DataFrame, policies: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
-                  hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+                  hot_min_rows: int = HOT_KEY_MIN_ROWS, hot: DataFrame | None = None) -> DataFrame:
     """Claims plus their policy's fields and ``is_policy_found``; unmatched claims stay.
 
     ``policies`` must be one row per normalised reference (``one_policy_per_key``).
+    ``hot`` may name the hot references up front (counted on the raw claims, so the
+    count does not repeat work done on ``claims``).
     """
     right = policies.select("reference_no", *POLICY_FIELDS)
-    hot = hot_keys(key_counts(claims, "reference_no"), "reference_no", limit=hot_limit, min_rows=hot_min_rows)
+    if hot is None:
+        hot = hot_references(claims, hot_limit=hot_limit, hot_min_rows=hot_min_rows)
     return left_join_hot_split(claims, right, "reference_no", hot, F.col("path"), matched_col="is_policy_found")
 
 
@@ -90,9 +100,9 @@ def judge(joined: DataFrame, as_of: dt.datetime | None = None, rule_set=rules.CL
 
 def reconcile_flagged(flagged: DataFrame, policies: DataFrame, *, as_of: dt.datetime | None = None,
                       hot_limit: int = HOT_KEY_LIMIT, hot_min_rows: int = HOT_KEY_MIN_ROWS,
-                      rule_set=rules.CLAIM_RULES) -> DataFrame:
+                      rule_set=rules.CLAIM_RULES, hot: DataFrame | None = None) -> DataFrame:
     """Gold rows for silver rows that already carry ``is_duplicate``."""
-    joined = join_policies(flagged, policies, hot_limit=hot_limit, hot_min_rows=hot_min_rows)
+    joined = join_policies(flagged, policies, hot_limit=hot_limit, hot_min_rows=hot_min_rows, hot=hot)
     return judge(joined, as_of, rule_set)
 
 
@@ -100,5 +110,5 @@ def reconcile_claims(silver: DataFrame, policies: DataFrame, *, as_of: dt.dateti
                      hot_limit: int = HOT_KEY_LIMIT, hot_min_rows: int = HOT_KEY_MIN_ROWS,
                      rule_set=rules.CLAIM_RULES) -> DataFrame:
     """Silver claims and one-policy-per-key policies to the gold verdict table."""
-    return reconcile_flagged(flag_duplicates(silver), policies, as_of=as_of, hot_limit=hot_limit,
-                             hot_min_rows=hot_min_rows, rule_set=rule_set)
+    hot = hot_references(silver, hot_limit=hot_limit, hot_min_rows=hot_min_rows)
+    return reconcile_flagged(flag_duplicates(silver), policies, as_of=as_of, rule_set=rule_set, hot=hot)
