@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docrecon.functions.labels import utc_date
-from docrecon.schemas import BRONZE, INGEST_ERRORS, columns
+from docrecon.schemas import BRONZE, INGEST_ERRORS, INTAKE, columns
 from docrecon.sources.documents import is_document
 
 FORM_FEED = "\f"
@@ -87,6 +87,26 @@ def ingest_errors(extracted: DataFrame) -> DataFrame:
             .select(*columns(INGEST_ERRORS)))
 
 
+def intake_records(extracted: DataFrame) -> DataFrame:
+    """Every document once, readable or not, tagged ``kind`` = 'bronze' or 'error'.
+
+    Written partitioned by ``kind``, this one table holds both bronze and the error
+    table, so the document bytes are read and decoded a single time.
+    """
+    failed = F.col("extract_error").isNotNull()
+    return (extracted.select("path", F.col("modificationTime").alias("ingested_time"), "length", "raw_text",
+                             "extract_error", F.when(failed, F.lit("error")).otherwise(F.lit("bronze")).alias("kind"))
+            .select(*columns(INTAKE)))
+
+
+def bronze_from_intake(intake: DataFrame) -> DataFrame:
+    return intake.where(F.col("kind") == "bronze").select(*columns(BRONZE))
+
+
+def errors_from_intake(intake: DataFrame) -> DataFrame:
+    return intake.where(F.col("kind") == "error").select(*columns(INGEST_ERRORS))
+
+
 def intake_by_day(files: DataFrame) -> DataFrame:
     """Per UTC day of modification time: files landed, documents, readable, unreadable, skipped."""
     doc = is_document()

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docrecon.functions.fields import APP, Grammar
-from docrecon.operators.ingest import bronze_records, extract_text, ingest_errors
+from docrecon.operators.ingest import bronze_from_intake, errors_from_intake, extract_text, intake_records
 from docrecon.operators.policies import one_policy_per_key
 from docrecon.operators.reconcile import reconcile_claims
 from docrecon.operators.silver import silver_claims
 from docrecon.operators.skew import HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS
 from docrecon.plans.workspace import Workspace
-from docrecon.schemas import BRONZE, GOLD, INGEST_ERRORS, SILVER
+from docrecon.schemas import GOLD, INTAKE, SILVER
 from docrecon.sources.layers import read_table, write_table
 
 
@@ -33,12 +33,27 @@ class Layers:
     errors: DataFrame
 
 
+def read_intake(spark: SparkSession, ws: Workspace) -> DataFrame:
+    return read_table(spark, ws.intake, INTAKE)
+
+
+def read_bronze(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The committed bronze rows (the ``kind=bronze`` partition, read through the table root)."""
+    return bronze_from_intake(read_intake(spark, ws))
+
+
+def read_errors(spark: SparkSession, ws: Workspace) -> DataFrame:
+    return errors_from_intake(read_intake(spark, ws))
+
+
 def write_bronze(spark: SparkSession, documents: DataFrame, ws: Workspace, extractor=extract_text) -> DataFrame:
-    """Extract text, write bronze (bytes dropped) and the error table; return bronze read back."""
-    extracted = extractor(documents)
-    write_table(bronze_records(extracted), ws.bronze)
-    write_table(ingest_errors(extracted), ws.errors)
-    return read_table(spark, ws.bronze, BRONZE)
+    """Extract text once and write bronze and the error table together; return bronze read back.
+
+    Bytes are dropped before the write. Both outputs come from one scan of the
+    documents: one table partitioned by ``kind``.
+    """
+    write_table(intake_records(extractor(documents)), ws.intake, partition_by=["kind"])
+    return read_bronze(spark, ws)
 
 
 def write_silver(spark: SparkSession, bronze: DataFrame, ws: Workspace, grammar: Grammar = APP) -> DataFrame:
@@ -62,7 +77,7 @@ def claims_batch_run(spark: SparkSession, documents: DataFrame, register: DataFr
     bronze = write_bronze(spark, documents, ws, extractor)
     silver = write_silver(spark, bronze, ws, grammar)
     gold = write_gold(spark, silver, register, ws, as_of=as_of, hot_limit=hot_limit, hot_min_rows=hot_min_rows)
-    return Layers(bronze=bronze, silver=silver, gold=gold, errors=read_table(spark, ws.errors, INGEST_ERRORS))
+    return Layers(bronze=bronze, silver=silver, gold=gold, errors=read_errors(spark, ws))
 
 
 def processing_receipts(documents: DataFrame, layers: Layers) -> DataFrame:

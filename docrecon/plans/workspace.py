@@ -15,8 +15,9 @@ class Workspace:
         return join(self.root, name)
 
     @property
-    def bronze(self) -> str:
-        return self.table("bronze")
+    def intake(self) -> str:
+        """Bronze and ingest errors: one table partitioned by ``kind``."""
+        return self.table("intake")
 
     @property
     def silver(self) -> str:
@@ -26,10 +27,6 @@ class Workspace:
     def gold(self) -> str:
         return self.table("gold")
 
-    @property
-    def errors(self) -> str:
-        return self.table("ingest_errors")
-
     @property
     def overrides(self) -> str:
         return self.table("overrides")

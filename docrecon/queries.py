@@ -112,7 +112,7 @@ def bronze_records(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
     ws = workspace(spark, "ingest_errors", folder)
     batch.write_bronze(spark, documents(spark, folder), ws)
-    return spark.read.parquet(ws.errors)
+    return batch.read_errors(spark, ws)
 
 
 def intake_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,17 @@ INGEST_ERRORS = _fields([
     ("extract_error", T.StringType()),
 ])
 
+# Bronze and the error table share one physical table, partitioned by ``kind``
+# ('bronze' or 'error'), so extraction runs once per document.
+INTAKE = _fields([
+    ("path", T.StringType()),
+    ("ingested_time", T.TimestampType()),
+    ("length", T.LongType()),
+    ("raw_text", T.StringType()),
+    ("extract_error", T.StringType()),
+    ("kind", T.StringType()),
+])
+
 SILVER = _fields([
     ("path", T.StringType()),
     ("ingested_time", T.TimestampType()),

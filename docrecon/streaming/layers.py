@@ -1,12 +1,12 @@
 """The three chained streaming queries and the running status counts.
 
 * bronze: a binary-file stream of the landing folder (declared schema, ``*.pdf``
-  glob) is decoded and appended to bronze by a checkpointed Parquet file sink;
-  unreadable documents go to the error table by a second sink on the same source.
-  File sinks commit through their metadata log, so each row lands exactly once
-  across stops and restarts.
-* silver: bronze is read incrementally (the file source follows the sink's log)
-  and parsed statelessly into silver.
+  glob) is decoded once and appended by one checkpointed Parquet file sink to the
+  intake table, partitioned by ``kind``: readable documents form bronze, unreadable
+  ones the error table. File sinks commit through their metadata log, so each row
+  lands exactly once across stops and restarts.
+* silver: bronze is read incrementally through the intake table's root (so the
+  file source follows the sink's log) and parsed statelessly into silver.
 * gold: each silver micro-batch is reconciled in ``foreachBatch``. The policy
   register is reread for every batch; duplicates are judged against gold rows of
   earlier batches (the gold table itself is the memory of seen keys, and it never
@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docrecon.operators.dedup import flag_incremental
-from docrecon.operators.ingest import bronze_records, extract_text, ingest_errors
+from docrecon.operators.ingest import bronze_from_intake, extract_text, intake_records
 from docrecon.operators.policies import one_policy_per_key
 from docrecon.operators.reconcile import reconcile_flagged
 from docrecon.operators.reports import status_counts
 from docrecon.operators.silver import silver_claims
 from docrecon.plans.workspace import Workspace
-from docrecon.schemas import BRONZE, GOLD, SILVER, STREAMED_GOLD
+from docrecon.schemas import GOLD, INTAKE, SILVER, STREAMED_GOLD
 from docrecon.sources.documents import read_documents
 from docrecon.sources.fs import join
 from docrecon.sources.layers import read_table, write_table
@@ -45,10 +45,12 @@ def _trigger(writer, available_now: bool):
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, *, available_now: bool = True,
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table through a checkpoint (exactly once per row)."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, available_now).start()
@@ -61,20 +63,15 @@ def read_layer_stream(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def start_bronze(spark: SparkSession, landing: str, ws: Workspace, *, available_now: bool = True,
                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Landing folder to bronze and to the error table."""
+    """Landing folder to bronze and the error table, in one query over one file stream."""
     docs = read_documents(spark, landing, stream=True, max_files_per_trigger=max_files_per_trigger,
                           max_file_age=MAX_FILE_AGE)
-    extracted = extract_text(docs)
-    return [
-        append_stream(bronze_records(extracted), ws.bronze, ws.checkpoint("bronze"),
-                      available_now=available_now),
-        append_stream(ingest_errors(extracted), ws.errors, ws.checkpoint("ingest_errors"),
-                      available_now=available_now),
-    ]
+    return [append_stream(intake_records(extract_text(docs)), ws.intake, ws.checkpoint("intake"),
+                          available_now=available_now, partition_by=["kind"])]
 
 
 def start_silver(spark: SparkSession, ws: Workspace, *, available_now: bool = True) -> StreamingQuery:
-    bronze = read_layer_stream(spark, ws.bronze, BRONZE)
+    bronze = bronze_from_intake(read_layer_stream(spark, ws.intake, INTAKE))
     return append_stream(silver_claims(bronze), ws.silver, ws.checkpoint("silver"), available_now=available_now)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from docrecon.plans.workspace import Workspace
-from docrecon.schemas import BRONZE, INGEST_ERRORS, SILVER, STREAMED_GOLD
+from docrecon.schemas import INTAKE, SILVER, STREAMED_GOLD
 from docrecon.sources.layers import create_tables
 from docrecon.streaming import layers
 
@@ -16,10 +16,9 @@ from docrecon.streaming import layers
 def layer_tables() -> dict:
     """Table name -> (schema, partition columns) of the streamed layers."""
     return {
-        "bronze": (BRONZE, None),
+        "intake": (INTAKE, ["kind"]),
         "silver": (SILVER, None),
         "gold": (STREAMED_GOLD, ["batch_id"]),
-        "ingest_errors": (INGEST_ERRORS, None),
     }
 
 

@@ -1,5 +1,6 @@
 import os
 
+from docrecon.plans.batch import read_bronze, read_errors
 from docrecon.plans.workspace import Workspace
 from docrecon.streaming import layers
 from docrecon.streaming.run import claims_stream_run
@@ -33,8 +34,8 @@ def test_duplicates_across_batches_and_restarts(spark, scratch):
     assert sorted(gold) == ["claim_1.pdf", "claim_2.pdf", "claim_4.pdf", "claim_5.pdf"]
     assert [gold[n].is_duplicate for n in sorted(gold)] == [False, False, True, True]
     assert gold["claim_1.pdf"].batch_id == 0 and gold["claim_4.pdf"].batch_id == 1
-    assert spark.read.parquet(ws.errors).count() == 1
-    assert spark.read.parquet(ws.bronze).count() == 4
+    assert read_errors(spark, ws).count() == 1
+    assert read_bronze(spark, ws).count() == 4
 
 
 def test_replayed_batch_does_not_flag_itself(spark, scratch):
