@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docrecon.functions.rules import outcome_class
+from docrecon.operators.skew import HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS, hot_keys, key_counts, left_join_hot_split
 from docrecon.schemas import CURRENT_GOLD, DECISIONS, columns
 
 OVERRIDE_PREFIX = "Auditor Override: "
@@ -77,3 +78,45 @@ def unknown_override_targets(latest: DataFrame, gold: DataFrame) -> DataFrame:
 
 def current_gold_columns() -> list[str]:
     return columns(CURRENT_GOLD)
+
+
+def decision_reversals(decisions: DataFrame) -> DataFrame:
+    """Claims decided more than once: first and final decision, and whether the final one reversed it.
+
+    Decision order is the same as for the decision in force. Only grouped min/max
+    aggregates are used, so a path with very many decisions costs one row per task.
+    """
+    order = F.struct("audited_time", "audited_by", "new_status", "auditor_comment")
+    distinct = decisions.select(*columns(DECISIONS)).dropDuplicates()
+    return (distinct.groupBy("path")
+            .agg(F.count(F.lit(1)).alias("decisions"), F.min(order).alias("_first"), F.max(order).alias("_final"))
+            .where(F.col("decisions") >= 2)
+            .select("path", "decisions",
+                    F.col("_first.new_status").alias("first_status"), F.col("_first.audited_time").alias("first_time"),
+                    F.col("_final.new_status").alias("final_status"), F.col("_final.audited_time").alias("final_time"),
+                    (F.col("_first.new_status") != F.col("_final.new_status")).alias("reversed")))
+
+
+def auditor_workload(decisions: DataFrame, files: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
+                     hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Per auditor: decisions, approvals, rejections, dismissals, claims touched and turnaround.
+
+    Turnaround is the time from the claim file landing to the decision, in hours;
+    decisions on paths that never landed have none. ``files`` is the file listing,
+    unique on ``path``; the join to it routes very hot paths around the shuffle.
+    """
+    distinct = decisions.select(*columns(DECISIONS)).dropDuplicates()
+    landed = files.select("path", F.col("modificationTime").alias("_landed"))
+    hot = hot_keys(key_counts(distinct, "path"), "path", limit=hot_limit, min_rows=hot_min_rows)
+    spread = F.concat_ws("|", F.col("audited_by"), F.col("audited_time").cast("string"), F.col("new_status"))
+    joined = left_join_hot_split(distinct, landed, "path", hot, spread)
+    hours = (F.unix_micros("audited_time") - F.unix_micros("_landed")) / F.lit(3_600_000_000)
+    return (joined.groupBy("audited_by")
+            .agg(F.count(F.lit(1)).alias("decisions"),
+                 F.count_if(F.col("new_status") == "APPROVED").alias("approved"),
+                 F.count_if(F.col("new_status") == "REJECTED").alias("rejected"),
+                 F.count_if(F.coalesce(F.col("auditor_comment").startswith(DISMISSAL_PREFIX), F.lit(False)))
+                 .alias("dismissals"),
+                 F.count_distinct("path").alias("claims"),
+                 F.avg(hours).alias("avg_turnaround_hours"),
+                 F.max(hours).alias("max_turnaround_hours")))

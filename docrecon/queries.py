@@ -115,6 +115,11 @@ def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
     return batch.read_errors(spark, ws)
 
 
+def pdf_text_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of genuine PDF documents, parsed on executors; a failure is an error value per document."""
+    return ingest.extract_pdf_text(documents(spark, folder)).select("path", "raw_text", "extract_error")
+
+
 def intake_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.intake_by_day(tables.claim_files(spark, folder))
 
@@ -364,6 +369,14 @@ def latest_decisions(spark: SparkSession, folder: str) -> DataFrame:
     return audit.latest_decisions(tables.audit_decisions(spark, folder))
 
 
+def decision_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.decision_reversals(tables.audit_decisions(spark, folder))
+
+
+def auditor_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.auditor_workload(tables.audit_decisions(spark, folder), tables.claim_files(spark, folder))
+
+
 def current_gold(spark: SparkSession, folder: str) -> DataFrame:
     return current_of(spark, folder, "current_gold")
 
