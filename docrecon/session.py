@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -38,13 +39,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is a distributed file system path every executor can reach;
-    jobs put their layer tables, checkpoints and versions beneath it.
+    jobs put their layer tables, checkpoints and versions beneath it, and a missing
+    setting is an error. A local-mode session without the setting (driver and
+    executors are one process) gets a fresh folder of its own, recorded in the
+    session so that every later job uses the same one.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+        value = tempfile.mkdtemp(prefix="docrecon-")
+        spark.conf.set("spark.checkpoint.dir", value)
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
