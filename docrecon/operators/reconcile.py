@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from docrecon.functions import rules
 from docrecon.functions.text import strip_ws
-from docrecon.operators.dedup import flag_duplicates
+from docrecon.operators.dedup import first_submissions, flag_duplicates
 from docrecon.operators.skew import HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS, hot_keys, key_counts, left_join_hot_split
 from docrecon.schemas import GOLD, MONEY, MONEY_DIFF, columns
 
@@ -109,6 +109,20 @@ def reconcile_flagged(flagged: DataFrame, policies: DataFrame, *, as_of: dt.date
 def reconcile_claims(silver: DataFrame, policies: DataFrame, *, as_of: dt.datetime | None = None,
                      hot_limit: int = HOT_KEY_LIMIT, hot_min_rows: int = HOT_KEY_MIN_ROWS,
                      rule_set=rules.CLAIM_RULES) -> DataFrame:
-    """Silver claims and one-policy-per-key policies to the gold verdict table."""
+    """Silver claims and one-policy-per-key policies to the gold verdict table.
+
+    The policy lookup runs on a narrow ``(path, reference_no)`` projection; its
+    result and the originals of every content key are then both joined to the full
+    silver rows on ``path``. Two joins on the same key share one partitioning, so the
+    wide silver rows (reasons can be kilobytes long) are shuffled once, not twice.
+    """
     hot = hot_references(silver, hot_limit=hot_limit, hot_min_rows=hot_min_rows)
-    return reconcile_flagged(flag_duplicates(silver), policies, as_of=as_of, rule_set=rule_set, hot=hot)
+    policy_of_path = (join_policies(silver.select("path", "reference_no"), policies, hot=hot)
+                      .drop("reference_no"))
+    originals = first_submissions(silver).select(F.col("original_path").alias("_original_path"),
+                                                 F.lit(True).alias("_is_original"))
+    joined = (silver.join(originals, F.col("path") == F.col("_original_path"), "left")
+              .withColumn("is_duplicate", F.col("_is_original").isNull())
+              .drop("_original_path", "_is_original")
+              .join(policy_of_path, "path", "left"))
+    return judge(joined, as_of, rule_set)
