@@ -61,7 +61,11 @@ def preset_differences(bronze: DataFrame, left: fl.Grammar = fl.APP, right: fl.G
             parse_amount(fl.extract_amount(text, g)).alias(f"{prefix}_claim_amount"),
         ]
 
-    both = bronze.select("path", *fields_of(left, "app"), *fields_of(right, "nb"))
+    # Evaluate each grammar once: the comparison filters rows produced by ``inline``,
+    # which Catalyst cannot push below, so the regular expressions are not copied
+    # into the filter and run a second time.
+    both = bronze.select(F.inline(F.array(F.struct(F.col("path"), *fields_of(left, "app"),
+                                                   *fields_of(right, "nb")))))
     differs = (~F.col("app_reference_no").eqNullSafe(F.col("nb_reference_no"))
                | ~F.lower(F.col("app_claimant_name")).eqNullSafe(F.lower(F.col("nb_claimant_name")))
                | ~F.col("app_claim_date").eqNullSafe(F.col("nb_claim_date"))
