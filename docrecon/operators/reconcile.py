@@ -22,6 +22,17 @@ from docrecon.schemas import GOLD, MONEY, MONEY_DIFF, columns
 
 POLICY_FIELDS = ["policyholder", "policy_type", "policy_status", "coverage_limit", "effective_date"]
 
+# Policy tables up to this many rows (roughly 100 bytes each) are broadcast to every
+# task; larger ones are joined by shuffle with the hot-key split.
+BROADCAST_POLICY_ROWS = 500_000
+
+
+def policies_fit_broadcast(policies: DataFrame, max_rows: int | None = BROADCAST_POLICY_ROWS) -> bool:
+    """True when the policy table is proven small enough to broadcast (it is counted)."""
+    if not max_rows:
+        return False
+    return policies.limit(max_rows + 1).count() <= max_rows
+
 
 def hot_references(claims: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
                    hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
@@ -31,14 +42,24 @@ def hot_references(claims: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
 
 
 def join_policies(claims: DataFrame, policies: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
-                  hot_min_rows: int = HOT_KEY_MIN_ROWS, hot: DataFrame | None = None) -> DataFrame:
+                  hot_min_rows: int = HOT_KEY_MIN_ROWS, hot: DataFrame | None = None,
+                  broadcast: bool | None = None) -> DataFrame:
     """Claims plus their policy's fields and ``is_policy_found``; unmatched claims stay.
 
     ``policies`` must be one row per normalised reference (``one_policy_per_key``).
+    A policy table proven small (``policies_fit_broadcast``) is broadcast, so claims
+    are never shuffled by reference and hot references cost nothing. A larger one
+    is joined by shuffle, with the hot references served from a bounded broadcast.
     ``hot`` may name the hot references up front (counted on the raw claims, so the
     count does not repeat work done on ``claims``).
     """
     right = policies.select("reference_no", *POLICY_FIELDS)
+    if broadcast is None:
+        broadcast = policies_fit_broadcast(policies)
+    if broadcast:
+        found = right.withColumn("is_policy_found", F.lit(True))
+        return (claims.join(F.broadcast(found), "reference_no", "left")
+                .withColumn("is_policy_found", F.coalesce(F.col("is_policy_found"), F.lit(False))))
     if hot is None:
         hot = hot_references(claims, hot_limit=hot_limit, hot_min_rows=hot_min_rows)
     return left_join_hot_split(claims, right, "reference_no", hot, F.col("path"), matched_col="is_policy_found")
@@ -100,24 +121,32 @@ def judge(joined: DataFrame, as_of: dt.datetime | None = None, rule_set=rules.CL
 
 def reconcile_flagged(flagged: DataFrame, policies: DataFrame, *, as_of: dt.datetime | None = None,
                       hot_limit: int = HOT_KEY_LIMIT, hot_min_rows: int = HOT_KEY_MIN_ROWS,
-                      rule_set=rules.CLAIM_RULES, hot: DataFrame | None = None) -> DataFrame:
+                      rule_set=rules.CLAIM_RULES, hot: DataFrame | None = None,
+                      broadcast: bool | None = None) -> DataFrame:
     """Gold rows for silver rows that already carry ``is_duplicate``."""
-    joined = join_policies(flagged, policies, hot_limit=hot_limit, hot_min_rows=hot_min_rows, hot=hot)
+    joined = join_policies(flagged, policies, hot_limit=hot_limit, hot_min_rows=hot_min_rows, hot=hot,
+                           broadcast=broadcast)
     return judge(joined, as_of, rule_set)
 
 
 def reconcile_claims(silver: DataFrame, policies: DataFrame, *, as_of: dt.datetime | None = None,
                      hot_limit: int = HOT_KEY_LIMIT, hot_min_rows: int = HOT_KEY_MIN_ROWS,
-                     rule_set=rules.CLAIM_RULES) -> DataFrame:
+                     rule_set=rules.CLAIM_RULES, broadcast: bool | None = None) -> DataFrame:
     """Silver claims and one-policy-per-key policies to the gold verdict table.
 
-    The policy lookup runs on a narrow ``(path, reference_no)`` projection; its
-    result and the originals of every content key are then both joined to the full
-    silver rows on ``path``. Two joins on the same key share one partitioning, so the
-    wide silver rows (reasons can be kilobytes long) are shuffled once, not twice.
+    With a policy table proven small, duplicates are marked (one shuffle by
+    ``path``) and policies are joined map-side from a broadcast. Otherwise the
+    policy lookup runs on a narrow ``(path, reference_no)`` projection; its result
+    and the originals of every content key are then both joined to the full silver
+    rows on ``path``. Two joins on the same key share one partitioning, so the wide
+    silver rows (reasons can be kilobytes long) are still shuffled only once.
     """
+    if broadcast is None:
+        broadcast = policies_fit_broadcast(policies)
+    if broadcast:
+        return reconcile_flagged(flag_duplicates(silver), policies, as_of=as_of, rule_set=rule_set, broadcast=True)
     hot = hot_references(silver, hot_limit=hot_limit, hot_min_rows=hot_min_rows)
-    policy_of_path = (join_policies(silver.select("path", "reference_no"), policies, hot=hot)
+    policy_of_path = (join_policies(silver.select("path", "reference_no"), policies, hot=hot, broadcast=False)
                       .drop("reference_no"))
     originals = first_submissions(silver).select(F.col("original_path").alias("_original_path"),
                                                  F.lit(True).alias("_is_original"))

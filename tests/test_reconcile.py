@@ -39,9 +39,9 @@ SCENARIOS = [
 ]
 
 
-@pytest.mark.parametrize("hot_min_rows", [100_000, 1])
-def test_golden_scenarios(spark, hot_min_rows):
-    gold = gold_for(spark, [t for t, _, _ in SCENARIOS], hot_min_rows=hot_min_rows)
+@pytest.mark.parametrize("broadcast, hot_min_rows", [(True, 100_000), (False, 100_000), (False, 1)])
+def test_golden_scenarios(spark, broadcast, hot_min_rows):
+    gold = gold_for(spark, [t for t, _, _ in SCENARIOS], hot_min_rows=hot_min_rows, broadcast=broadcast)
     rows = by_order(gold)
     assert [r.claim_status for r in rows] == [s for _, s, _ in SCENARIOS]
     assert [r.amount_difference for r in rows] == [d for _, _, d in SCENARIOS]
@@ -106,9 +106,9 @@ def test_matches_brute_force_on_given_tables(spark, data_dir, folder):
     expected = brute_reconcile(files, reg)
     docs = documents_from_listing(tables.claim_files(spark, path))
     silver = silver_claims(bronze_records(extract_text(docs)))
-    for hot_min_rows in (100_000, 2):
+    for broadcast, hot_min_rows in ((True, 100_000), (False, 100_000), (False, 2)):
         gold = reconcile_claims(silver, one_policy_per_key(tables.policy_register(spark, path)),
-                                hot_min_rows=hot_min_rows)
+                                hot_min_rows=hot_min_rows, broadcast=broadcast)
         got = {r.path: r for r in gold.collect()}
         assert set(got) == set(expected)
         for p, e in expected.items():
@@ -142,3 +142,16 @@ def test_repartitioning_changes_nothing(spark):
 
 def test_seed_rows_are_the_test_policies():
     assert len(POLICY_ROWS) == 4
+
+
+def test_shuffle_path_on_odd_rows(spark):
+    texts = [form(ref=None), form(ref=None, name="Ann Other"), form("POL-102", "Sarah Connor"), form()]
+    a = gold_for(spark, texts, broadcast=True).drop("processed_time").collect()
+    b = gold_for(spark, texts, broadcast=False, hot_min_rows=1).drop("processed_time").collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_broadcast_check_is_a_bound(spark):
+    from docrecon.operators.reconcile import policies_fit_broadcast
+    pol = one_policy_per_key(register(spark))
+    assert policies_fit_broadcast(pol, 4) and not policies_fit_broadcast(pol, 3) and not policies_fit_broadcast(pol, 0)
