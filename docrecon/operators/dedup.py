@@ -63,7 +63,7 @@ def flag_seen_keys(batch: DataFrame, history: DataFrame, *, hot_limit: int = HOT
 
 
 def resubmission_lag(silver: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
-                     hot_min_rows: int = HOT_KEY_MIN_ROWS, hot_partitions: int = 64) -> DataFrame:
+                     hot_min_rows: int = HOT_KEY_MIN_ROWS, hot_partitions: int | None = None) -> DataFrame:
     """Every duplicate with its original, the delay in whole seconds and its copy number."""
     firsts = first_submissions(silver)
     hot = hot_keys(firsts, KEY, rows_col="submissions", limit=hot_limit, min_rows=hot_min_rows)

@@ -72,14 +72,17 @@ def left_join_hot_split(left: DataFrame, right: DataFrame, key: str, hot: DataFr
 
 
 def rank_within_key(df: DataFrame, key: str, order: list[str], hot: DataFrame, *,
-                    rank_col: str = "_rank", hot_partitions: int = 64) -> DataFrame:
+                    rank_col: str = "_rank", hot_partitions: int | None = None) -> DataFrame:
     """``row_number() OVER (PARTITION BY key ORDER BY order)`` without one task per hot key.
 
     Cold keys use an ordinary window. Hot-key rows are range-partitioned on
     ``(key, *order)``; each task numbers its own slice and adds the number of rows of
     the same key in earlier slices, computed from a per-slice count table of at most
-    ``hot_partitions * limit`` rows.
+    ``hot_partitions * limit`` rows. ``hot_partitions`` defaults to the session's
+    shuffle partitions, so slices stay as large as any other shuffle partition.
     """
+    if hot_partitions is None:
+        hot_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_tags = hot.select(F.col(key).alias("_hot_tag"), F.lit(True).alias("_is_hot"))
     tagged = df.join(F.broadcast(hot_tags), F.col(key) == F.col("_hot_tag"), "left")
 
