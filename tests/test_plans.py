@@ -55,3 +55,19 @@ def test_policy_job_rerun_gives_same_version(spark, data_dir, scratch):
     two = policy_upsert_job(spark, reg, changes, ws)
     assert two.version == one.version and sorted(map(tuple, two.policies.collect())) == rows
     assert two.refused.count() == refused
+
+
+def test_shuffle_path_moves_wide_silver_rows_once(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    ws = Workspace(scratch)
+    silver = claims_batch_run(spark, queries.documents(spark, folder), tables.policy_register(spark, folder), ws).silver
+    gold = reconcile_claims(silver, one_policy_per_key(tables.policy_register(spark, folder)), broadcast=False)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = gold._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    wide_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "claim_reason" in line]
+    assert len(wide_scans) == 1
+    assert not FORBIDDEN.search(text)
