@@ -119,3 +119,13 @@ def test_preset_differences(spark):
     diffs = preset_differences(bronze).collect()
     assert len(diffs) == 1
     assert diffs[0].app_claim_amount == Decimal("12.00") and diffs[0].nb_claim_amount == Decimal("12.50")
+
+
+def test_zero_amount_key_text(spark):
+    import hashlib
+
+    row = one(spark, form(amount="$0.00"))
+    assert row.claim_amount == Decimal("0.00")
+    assert row.surrogate_key == hashlib.sha256(b"POL-101||john smith||2026-05-12||0.0").hexdigest()
+    missing = one(spark, form(amount=None))
+    assert missing.surrogate_key == hashlib.sha256(b"POL-101||john smith||2026-05-12||").hexdigest()

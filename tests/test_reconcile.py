@@ -155,3 +155,18 @@ def test_broadcast_check_is_a_bound(spark):
     from docrecon.operators.reconcile import policies_fit_broadcast
     pol = one_policy_per_key(register(spark))
     assert policies_fit_broadcast(pol, 4) and not policies_fit_broadcast(pol, 3) and not policies_fit_broadcast(pol, 0)
+
+
+def test_missing_name_with_found_policy_is_a_mismatch(spark):
+    rows = by_order(gold_for(spark, [form(name=None)]))
+    assert rows[0].claim_status == "REJECTED - CLAIMANT MISMATCH" and rows[0].claimant_name is None
+    assert rows[0].reason_detail == "Claimant name 'None' does not match policyholder name 'John Smith'."
+
+
+def test_approval_rate_is_exact_integer_percent(spark):
+    from pyspark.sql import functions as F
+
+    from docrecon.operators.reports import approval_rate_column
+    df = spark.createDataFrame([(29, 100), (1, 6), (2, 6), (0, 0)], "a long, t long")
+    got = [r[0] for r in df.select(approval_rate_column(F.col("a"), F.col("t"))).collect()]
+    assert got == [29, 16, 33, None]

@@ -50,3 +50,24 @@ def test_replayed_batch_does_not_flag_itself(spark, scratch):
     process(silver_rows, 0)
     rows = layers.read_streamed_gold(spark, ws).collect()
     assert len(rows) == 1 and rows[0].is_duplicate is False
+
+
+def test_policy_change_between_batches(spark, scratch):
+    from decimal import Decimal
+
+    from forms import POLICY_ROWS
+
+    landing, ws = scratch + "/landing", Workspace(scratch + "/ws")
+    current = {"rows": POLICY_ROWS}
+
+    def load():
+        return register(spark, current["rows"])
+
+    land(landing, "intake/a/c1.pdf", form("POL-777", "New Holder"), 1_770_000_000)
+    claims_stream_run(spark, landing, ws, load)
+    current["rows"] = POLICY_ROWS + [(5, "POL-777", "New Holder", "Auto", "Active", Decimal("100.00"), None)]
+    land(landing, "intake/b/c2.pdf", form("POL-777", "New Holder", date="2026-07-01"), 1_770_000_100)
+    claims_stream_run(spark, landing, ws, load)
+    gold = {r.path.rsplit("/", 1)[-1]: r for r in layers.read_streamed_gold(spark, ws).collect()}
+    assert gold["c1.pdf"].claim_status == "REJECTED - POLICY NOT FOUND"
+    assert gold["c2.pdf"].claim_status == "REJECTED - COVERAGE EXCEEDED"
