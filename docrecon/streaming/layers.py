@@ -56,9 +56,12 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, *, available_now: b
     return _trigger(writer, available_now).start()
 
 
-def read_layer_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_layer_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A layer table as a stream: every committed row once, then new rows as they land."""
-    return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
 
 
 def start_bronze(spark: SparkSession, landing: str, ws: Workspace, *, available_now: bool = True,
@@ -70,8 +73,9 @@ def start_bronze(spark: SparkSession, landing: str, ws: Workspace, *, available_
                           available_now=available_now, partition_by=["kind"])]
 
 
-def start_silver(spark: SparkSession, ws: Workspace, *, available_now: bool = True) -> StreamingQuery:
-    bronze = bronze_from_intake(read_layer_stream(spark, ws.intake, INTAKE))
+def start_silver(spark: SparkSession, ws: Workspace, *, available_now: bool = True,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    bronze = bronze_from_intake(read_layer_stream(spark, ws.intake, INTAKE, max_files_per_trigger))
     return append_stream(silver_claims(bronze), ws.silver, ws.checkpoint("silver"), available_now=available_now)
 
 
@@ -93,8 +97,8 @@ def gold_batch_writer(spark: SparkSession, ws: Workspace, load_register: Callabl
 
 
 def start_gold(spark: SparkSession, ws: Workspace, load_register: Callable[[], DataFrame], *,
-               available_now: bool = True, **hot) -> StreamingQuery:
-    silver = read_layer_stream(spark, ws.silver, SILVER)
+               available_now: bool = True, max_files_per_trigger: int | None = None, **hot) -> StreamingQuery:
+    silver = read_layer_stream(spark, ws.silver, SILVER, max_files_per_trigger)
     writer = (silver.writeStream.foreachBatch(gold_batch_writer(spark, ws, load_register, **hot))
               .option("checkpointLocation", ws.checkpoint("gold")))
     return _trigger(writer, available_now).start()

@@ -23,24 +23,28 @@ def layer_tables() -> dict:
 
 
 def claims_stream_run(spark: SparkSession, landing: str, ws: Workspace, load_register: Callable[[], DataFrame], *,
-                      namespace: str = "claims", available_now: bool = True, **hot) -> list[StreamingQuery]:
+                      namespace: str = "claims", available_now: bool = True,
+                      max_files_per_trigger: int | None = None, **hot) -> list[StreamingQuery]:
     """Create the namespace and tables if absent, then run bronze, silver and gold in order.
 
     With ``available_now`` every query processes what has landed and stops, so the
     three run one after another and each restart resumes from its checkpoint. With
     it off, the queries keep running and hand rows on through the tables.
+    ``max_files_per_trigger`` bounds how many files one micro-batch of each query takes.
     """
     create_tables(spark, namespace, ws.root, layer_tables())
     started = []
-    bronze = layers.start_bronze(spark, landing, ws, available_now=available_now)
+    bronze = layers.start_bronze(spark, landing, ws, available_now=available_now,
+                                 max_files_per_trigger=max_files_per_trigger)
     started += bronze
     if available_now:
         layers.run_until_caught_up(bronze)
-    silver = layers.start_silver(spark, ws, available_now=available_now)
+    silver = layers.start_silver(spark, ws, available_now=available_now, max_files_per_trigger=max_files_per_trigger)
     started.append(silver)
     if available_now:
         layers.run_until_caught_up([silver])
-    gold = layers.start_gold(spark, ws, load_register, available_now=available_now, **hot)
+    gold = layers.start_gold(spark, ws, load_register, available_now=available_now,
+                             max_files_per_trigger=max_files_per_trigger, **hot)
     started.append(gold)
     if available_now:
         layers.run_until_caught_up([gold])

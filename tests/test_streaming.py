@@ -71,3 +71,19 @@ def test_policy_change_between_batches(spark, scratch):
     gold = {r.path.rsplit("/", 1)[-1]: r for r in layers.read_streamed_gold(spark, ws).collect()}
     assert gold["c1.pdf"].claim_status == "REJECTED - POLICY NOT FOUND"
     assert gold["c2.pdf"].claim_status == "REJECTED - COVERAGE EXCEEDED"
+
+
+def test_one_file_batches_equal_one_batch(spark, scratch):
+    texts = [form(), form("POL-102", "Sarah Connor"), form(reason="again"), form("POL-999"), form(reason="third")]
+    results = []
+    for label, per_trigger in (("single", None), ("files", 1)):
+        landing, ws = f"{scratch}/{label}/landing", Workspace(f"{scratch}/{label}/ws")
+        for i, text in enumerate(texts):
+            land(landing, f"intake/x/c{i}.pdf", text, 1_770_000_000 + 60 * i)
+        claims_stream_run(spark, landing, ws, lambda: register(spark), max_files_per_trigger=per_trigger)
+        gold = layers.read_streamed_gold(spark, ws)
+        results.append(sorted((r.path, r.claim_status, r.is_duplicate) for r in gold.collect()))
+        batches = gold.select("batch_id").distinct().count()
+        assert batches == (1 if per_trigger is None else len(texts))
+    assert results[0] == results[1]
+    assert [s for _, s, _ in results[0]].count("FLAGGED - DUPLICATE (UNDER REVIEW)") == 2
