@@ -111,7 +111,7 @@ def processed_at(as_of: dt.datetime | None) -> Column:
     return F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
 
 
-def judge(joined: DataFrame, as_of: dt.datetime | None = None, rule_set=rules.CLAIM_RULES) -> DataFrame:
+def apply_rules(joined: DataFrame, as_of: dt.datetime | None = None, rule_set=rules.CLAIM_RULES) -> DataFrame:
     """From claims with ``is_duplicate`` and their joined policy to gold rows."""
     staged = joined.select("*", *side_by_side_columns()).drop(*POLICY_FIELDS)
     staged = staged.select(*[c for c in staged.columns if c != "is_policy_found"], *validation_flag_columns())
@@ -126,7 +126,7 @@ def reconcile_flagged(flagged: DataFrame, policies: DataFrame, *, as_of: dt.date
     """Gold rows for silver rows that already carry ``is_duplicate``."""
     joined = join_policies(flagged, policies, hot_limit=hot_limit, hot_min_rows=hot_min_rows, hot=hot,
                            broadcast=broadcast)
-    return judge(joined, as_of, rule_set)
+    return apply_rules(joined, as_of, rule_set)
 
 
 def reconcile_claims(silver: DataFrame, policies: DataFrame, *, as_of: dt.datetime | None = None,
@@ -154,4 +154,4 @@ def reconcile_claims(silver: DataFrame, policies: DataFrame, *, as_of: dt.dateti
               .withColumn("is_duplicate", F.col("_is_original").isNull())
               .drop("_original_path", "_is_original")
               .join(policy_of_path, "path", "left"))
-    return judge(joined, as_of, rule_set)
+    return apply_rules(joined, as_of, rule_set)

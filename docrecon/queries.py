@@ -90,7 +90,7 @@ def policies_of(spark: SparkSession, folder: str) -> DataFrame:
 def gold_inline(spark: SparkSession, folder: str, job: str) -> DataFrame:
     """Gold rows computed over committed silver, without committing gold itself."""
     silver = silver_committed(spark, folder, job)
-    return rc.judge(rc.join_policies(dedup.flag_duplicates(silver), policies_of(spark, folder),
+    return rc.apply_rules(rc.join_policies(dedup.flag_duplicates(silver), policies_of(spark, folder),
                                      hot=rc.hot_references(silver)))
 
 
