@@ -43,18 +43,22 @@ AUDIT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 # ---------------------------------------------------------------- building blocks
 
 def workspace(spark: SparkSession, job: str, folder: str) -> Workspace:
+    """The folder a job writes its tables to, fixed by job name and input folder."""
     return Workspace(work_root(spark, job, folder))
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of the input file listing."""
     return documents_from_listing(tables.claim_files(spark, folder))
 
 
 def bronze_inline(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows computed in the plan, without committing them."""
     return ingest.bronze_records(ingest.extract_text(documents(spark, folder)))
 
 
 def silver_inline(spark: SparkSession, folder: str, grammar: fl.Grammar = fl.APP) -> DataFrame:
+    """Silver rows computed in the plan, without committing them."""
     return _silver_claims(bronze_inline(spark, folder), grammar)
 
 
@@ -75,15 +79,18 @@ def committed(spark: SparkSession, folder: str, job: str, as_of: dt.datetime | N
 
 
 def gold_of(spark: SparkSession, folder: str, job: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Committed gold of a fresh batch run for ``job``."""
     return committed(spark, folder, job, as_of).gold
 
 
 def current_of(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Committed gold with the latest auditor decisions applied."""
     gold = gold_of(spark, folder, job)
     return audit.current_gold(gold, audit.latest_decisions(tables.audit_decisions(spark, folder)))
 
 
 def policies_of(spark: SparkSession, folder: str) -> DataFrame:
+    """One policy per normalised reference, from the register."""
     return policies.one_policy_per_key(tables.policy_register(spark, folder))
 
 
@@ -102,14 +109,17 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded text of every document, or the reason it could not be decoded."""
     return ingest.extract_text(documents(spark, folder)).select("path", "raw_text", "extract_error")
 
 
 def bronze_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit the bronze layer (text of readable documents, bytes dropped) and return it."""
     return batch.write_bronze(spark, documents(spark, folder), workspace(spark, "bronze_records", folder))
 
 
 def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit the intake and return the documents whose text could not be extracted."""
     ws = workspace(spark, "ingest_errors", folder)
     batch.write_bronze(spark, documents(spark, folder), ws)
     return batch.read_errors(spark, ws)
@@ -121,78 +131,95 @@ def pdf_text_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def intake_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day: files, documents, readable and unreadable documents, skipped files."""
     return ingest.intake_by_day(tables.claim_files(spark, folder))
 
 
 def routed_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Review-zone and archive names of every landed file."""
     return routing.routed_names(tables.claim_files(spark, folder).select("path"))
 
 
 # ---------------------------------------------------------------- fields and silver
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The five field values as written, per readable document."""
     return raw_fields(bronze_inline(spark, folder))
 
 
 def extract_reference(spark: SparkSession, folder: str) -> DataFrame:
+    """Policy reference exactly as written on each readable form."""
     return _raw(spark, folder).select("path", "reference_raw")
 
 
 def extract_claimant(spark: SparkSession, folder: str) -> DataFrame:
+    """Claimant name as written on each readable form."""
     return _raw(spark, folder).select("path", "claimant_raw")
 
 
 def extract_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim date text of each readable form, unparsed."""
     return _raw(spark, folder).select("path", "claim_date")
 
 
 def extract_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Claimed amount text of each readable form."""
     return _raw(spark, folder).select("path", "amount_raw")
 
 
 def extract_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-text claim reason of each readable form."""
     return _raw(spark, folder).select("path", "claim_reason")
 
 
 def normalize_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Comparison forms of the reference (upper case) and the claimant name (lower case)."""
     return _raw(spark, folder).select("path", normalize_reference(F.col("reference_raw")).alias("reference_no"),
                                       normalize_name(F.col("claimant_raw")).alias("claimant_key"))
 
 
 def title_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Claimant names capitalised as silver stores them."""
     return silver_inline(spark, folder).select("path", "claimant_name")
 
 
 def parse_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Claimed amounts as exact two-place decimals."""
     return silver_inline(spark, folder).select("path", "claim_amount")
 
 
 def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Content key of each readable form."""
     return silver_inline(spark, folder).select("path", "surrogate_key")
 
 
 def silver_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit bronze and silver and return the typed claim rows."""
     ws = workspace(spark, "silver_claims", folder)
     bronze = batch.write_bronze(spark, documents(spark, folder), ws)
     return batch.write_silver(spark, bronze, ws)
 
 
 def silver_claims_notebook(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows parsed with the older notebook grammar."""
     return silver_inline(spark, folder, fl.NOTEBOOK)
 
 
 def preset_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Forms the two field grammars read differently, to judge a switch of grammar."""
     return _preset_differences(bronze_inline(spark, folder))
 
 
 # ---------------------------------------------------------------- duplicates
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each claim's duplicate flag: every submission after the first of its content key."""
     silver = silver_committed(spark, folder, "flag_duplicates")
     return dedup.flag_duplicates(silver).select("path", "surrogate_key", "is_duplicate")
 
 
 def flag_seen_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims after the cutoff, flagged when their key already occurs before it."""
     silver = silver_committed(spark, folder, "flag_seen_keys")
     before = F.col("ingested_time") < F.lit(SEEN_KEYS_CUTOFF).cast("timestamp")
     return (dedup.flag_seen_keys(silver.where(~before), silver.where(before))
@@ -200,33 +227,40 @@ def flag_seen_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Content keys submitted more than once, with the original and the time span."""
     return dedup.duplicate_groups(silver_committed(spark, folder, "duplicate_groups"))
 
 
 def resubmission_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Every resubmission with its original, the delay in seconds and its copy number."""
     return dedup.resubmission_lag(silver_committed(spark, folder, "resubmission_lag"))
 
 
 # ---------------------------------------------------------------- policies
 
 def one_policy_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The policy register reduced to the first line of every normalised reference."""
     return policies_of(spark, folder)
 
 
 def register_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """References on several register lines and how many versions they have."""
     return policies.register_conflicts(tables.policy_register(spark, folder))
 
 
 def validate_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Policy change requests normalised, defaulted and marked valid or refused."""
     return policies.validate_policies(tables.policy_changes(spark, folder))
 
 
 def upsert_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """The register after applying every valid change (latest change per key wins)."""
     return policies.upsert_policies(policies_of(spark, folder),
                                     policies.validate_policies(tables.policy_changes(spark, folder)))
 
 
 def policy_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the policy maintenance job and return the new register version."""
     result = _policy_upsert_job(spark, tables.policy_register(spark, folder), tables.policy_changes(spark, folder),
                                 workspace(spark, "policy_upsert_job", folder))
     return result.policies
@@ -241,122 +275,149 @@ def write_policies_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """The policy found for every distinct reference that claims cite."""
     return policies.lookup_policies(silver_committed(spark, folder, "lookup_policies"), policies_of(spark, folder))
 
 
 # ---------------------------------------------------------------- reconciliation (per silver row)
 
 def join_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every claim with the fields of its policy, or nulls when none matches."""
     return rc.join_policies(silver_committed(spark, folder, "join_policies"), policies_of(spark, folder)).select(
         "path", "reference_no", *rc.POLICY_FIELDS)
 
 
 def side_by_side(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim fields next to the matched policy's holder, type, status and limit."""
     return gold_inline(spark, folder, "side_by_side").select(
         "path", "surrogate_key", "reference_no", "claimant_name", "claim_amount", "claim_date", "claim_reason",
         "policyholder_db", "policy_type_db", "policy_status_db", "coverage_limit_db")
 
 
 def validation_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """The four reconciliation checks and the amount over or under the limit."""
     return gold_inline(spark, folder, "validation_flags").select("path", "is_policy_found", "is_name_matched", "is_policy_active",
                                              "is_limit_exceeded", "amount_difference")
 
 
 def claim_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of the first reconciliation rule that fires, per claim."""
     return gold_inline(spark, folder, "claim_status").select("path", "claim_status")
 
 
 def rejection_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed explanation of the deciding rule, per claim."""
     return gold_inline(spark, folder, "rejection_reason").select("path", "rejection_reason")
 
 
 def reason_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled-in explanation of the deciding rule, per claim."""
     return gold_inline(spark, folder, "reason_detail").select("path", "reason_detail")
 
 
 def outcome_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Each claim's status collapsed to approved, duplicate or rejected."""
     return gold_inline(spark, folder, "outcome_class").select("path", "claim_status", "outcome")
 
 
 # ---------------------------------------------------------------- committed gold
 
 def reconcile_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch intake and return the committed gold verdicts."""
     return gold_of(spark, folder, "reconcile_claims")
 
 
 def claims_batch_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run bronze, silver and gold as one batch job and return gold."""
     return gold_of(spark, folder, "claims_batch_run")
 
 
 def process_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One processing receipt per document: success or the failure message."""
     layers = committed(spark, folder, "process_documents")
     return batch.processing_receipts(documents(spark, folder), layers)
 
 
 def claim_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many submitted claims end in each status."""
     return reports.status_counts(gold_of(spark, folder, "claim_status_counts"))
 
 
 def duplicate_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct source paths of claims flagged as duplicates."""
     return reports.duplicate_paths(gold_of(spark, folder, "duplicate_paths"))
 
 
 def audit_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold verdicts with claimant and policy side by side, newest first."""
     return reports.audit_listing(gold_of(spark, folder, "audit_listing"))
 
 
 def coverage_exceeded_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims rejected for exceeding their limit, largest excess first."""
     return reports.coverage_exceeded_report(gold_of(spark, folder, "coverage_exceeded_report"))
 
 
 def claimant_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims rejected for a claimant who is not the policyholder."""
     return reports.claimant_mismatch_report(gold_of(spark, folder, "claimant_mismatch_report"))
 
 
 def status_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per landing day and status."""
     return reports.status_by_day(gold_of(spark, folder, "status_by_day"))
 
 
 def outcome_by_policy_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim outcomes per type of the matched policy."""
     return reports.outcome_by_policy_type(gold_of(spark, folder, "outcome_by_policy_type"))
 
 
 def policy_claim_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cited reference: claims, verdict counts and approved money."""
     return reports.policy_claim_summary(gold_of(spark, folder, "policy_claim_summary"))
 
 
 def unmatched_references(spark: SparkSession, folder: str) -> DataFrame:
+    """References that match no policy, with counts and first and last times."""
     return reports.unmatched_references(gold_of(spark, folder, "unmatched_references"))
 
 
 def format_money(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim amounts and differences as dollar text."""
     return reports.money_texts(gold_of(spark, folder, "format_money"))
 
 
 def claim_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Short key and file-and-time label of every claim."""
     return reports.claim_labels(gold_of(spark, folder, "claim_labels"))
 
 
 def audit_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest and processing instants of every claim, reproducible with a fixed instant."""
     return reports.audit_timestamps(gold_of(spark, folder, "audit_timestamps", as_of=AUDIT_AS_OF))
 
 
 def quarantine_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged duplicates' files and their review-zone names."""
     return routing.quarantine_manifest(gold_of(spark, folder, "quarantine_manifest"))
 
 
 def trace_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gold verdict traced to its silver and bronze records."""
     layers = committed(spark, folder, "trace_lineage")
     return reports.trace_lineage(layers.gold, layers.silver, layers.bronze)
 
 
 def write_layer_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold written as JSON Lines and read back with the declared schema."""
     target = workspace(spark, "write_layer_json", folder).table("gold_json")
     write_layer_json_file(gold_of(spark, folder, "write_layer_json"), target)
     return read_layer_json(spark, target, GOLD)
 
 
 def reconcile_with_policy_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile in two waves with a policy upsert in between."""
     ws = workspace(spark, "reconcile_with_policy_updates", folder)
     bronze = batch.write_bronze(spark, documents(spark, folder), ws)
     silver = batch.write_silver(spark, bronze, ws)
@@ -366,52 +427,64 @@ def reconcile_with_policy_updates(spark: SparkSession, folder: str) -> DataFrame
 # ---------------------------------------------------------------- auditor decisions
 
 def latest_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The auditor decision in force for every decided claim file."""
     return audit.latest_decisions(tables.audit_decisions(spark, folder))
 
 
 def decision_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims decided more than once, and whether the last decision reversed the first."""
     return audit.decision_reversals(tables.audit_decisions(spark, folder))
 
 
 def auditor_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Decisions, outcomes and turnaround per auditor."""
     return audit.auditor_workload(tables.audit_decisions(spark, folder), tables.claim_files(spark, folder))
 
 
 def current_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold with the latest auditor decision applied: the view reports read."""
     return current_of(spark, folder, "current_gold")
 
 
 def apply_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    """The decided gold rows with the auditor's status, reason and stamp."""
     gold = gold_of(spark, folder, "apply_overrides")
     return audit.apply_overrides(gold, audit.latest_decisions(tables.audit_decisions(spark, folder)))
 
 
 def unknown_override_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Decisions whose claim file has no gold row."""
     gold = gold_of(spark, folder, "unknown_override_targets")
     return audit.unknown_override_targets(audit.latest_decisions(tables.audit_decisions(spark, folder)), gold)
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per current status, after auditor decisions."""
     return reports.status_counts(current_of(spark, folder, "status_summary"))
 
 
 def claim_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline numbers of the audit dashboard."""
     return reports.claim_kpis(current_of(spark, folder, "claim_kpis"))
 
 
 def approval_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved share of current claims, as a truncated whole percent."""
     return reports.approval_rate(current_of(spark, folder, "approval_rate"))
 
 
 def claims_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Display report of current claims with short keys, money text and fills."""
     return reports.claims_report(current_of(spark, folder, "claims_report"))
 
 
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims still flagged as duplicates, for the auditor's decision console."""
     return reports.review_queue(current_of(spark, folder, "review_queue"))
 
 
 def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined files with a decision, and their archive names."""
     gold = gold_of(spark, folder, "archive_manifest")
     return routing.archive_manifest(routing.quarantine_manifest(gold),
                                     audit.latest_decisions(tables.audit_decisions(spark, folder)))
