@@ -81,14 +81,17 @@ def _cascade(rules, pick: Callable[[Rule], Column]) -> Column:
 
 
 def claim_status(rules=CLAIM_RULES) -> Column:
+    """Status of the first rule that fires."""
     return _cascade(rules, lambda r: F.lit(r.status))
 
 
 def rejection_reason(rules=CLAIM_RULES) -> Column:
+    """Fixed explanation of the first rule that fires."""
     return _cascade(rules, lambda r: F.lit(r.reason))
 
 
 def reason_detail(rules=CLAIM_RULES) -> Column:
+    """Filled-in explanation of the first rule that fires."""
     return _cascade(rules, lambda r: r.detail())
 
 

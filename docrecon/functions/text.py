@@ -23,6 +23,7 @@ def strip_blanks(col: Column) -> Column:
 
 
 def empty_to_null(col: Column) -> Column:
+    """The empty text becomes null."""
     return F.nullif(col, F.lit(""))
 
 

@@ -37,6 +37,7 @@ def latest_decisions(decisions: DataFrame) -> DataFrame:
 
 
 def override_reason(comment: Column) -> Column:
+    """Explanation stored for an auditor decision; a missing comment reads the default."""
     return F.concat(F.lit(OVERRIDE_PREFIX), F.coalesce(comment, F.lit(DEFAULT_COMMENT)))
 
 
@@ -77,6 +78,7 @@ def unknown_override_targets(latest: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def current_gold_columns() -> list[str]:
+    """Column names of the current-verdict view."""
     return columns(CURRENT_GOLD)
 
 

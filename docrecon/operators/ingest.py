@@ -100,10 +100,12 @@ def intake_records(extracted: DataFrame) -> DataFrame:
 
 
 def bronze_from_intake(intake: DataFrame) -> DataFrame:
+    """The bronze rows of the intake table."""
     return intake.where(F.col("kind") == "bronze").select(*columns(BRONZE))
 
 
 def errors_from_intake(intake: DataFrame) -> DataFrame:
+    """The error rows of the intake table."""
     return intake.where(F.col("kind") == "error").select(*columns(INGEST_ERRORS))
 
 

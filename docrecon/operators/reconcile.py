@@ -97,6 +97,7 @@ def validation_flag_columns() -> list[Column]:
 
 
 def verdict_columns(rule_set=rules.CLAIM_RULES) -> list[Column]:
+    """Status, fixed reason, outcome class and filled-in reason of the rule cascade."""
     status = rules.claim_status(rule_set)
     return [
         status.alias("claim_status"),

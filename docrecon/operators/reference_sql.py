@@ -15,4 +15,5 @@ STATED = ["claim_status_counts", "one_policy_per_key", "register_conflicts", "la
 
 
 def reference_sql() -> dict[str, str]:
+    """Query name -> reference SQL text."""
     return {name: (HERE / f"{name}.sql").read_text() for name in STATED}

@@ -41,15 +41,18 @@ def claim_kpis(current: DataFrame) -> DataFrame:
 
 
 def approval_rate(current: DataFrame) -> DataFrame:
+    """One row: the approval rate of the current verdicts."""
     return claim_kpis(current).select("approval_rate")
 
 
 def status_by_day(gold: DataFrame) -> DataFrame:
+    """Claims per UTC ingest day and status."""
     return (gold.groupBy(utc_date(F.col("ingested_time")).alias("day"), "claim_status")
             .agg(F.count(F.lit(1)).alias("claims")))
 
 
 def outcome_by_policy_type(gold: DataFrame) -> DataFrame:
+    """Claims per matched policy type (null for none) and outcome."""
     return gold.groupBy("policy_type_db", "outcome").agg(F.count(F.lit(1)).alias("claims"))
 
 
@@ -75,17 +78,20 @@ def unmatched_references(gold: DataFrame) -> DataFrame:
 
 
 def coverage_exceeded_report(gold: DataFrame) -> DataFrame:
+    """Claims rejected for exceeding the limit, largest excess first, then by path."""
     return (gold.where(F.col("claim_status") == "REJECTED - COVERAGE EXCEEDED")
             .select("path", "reference_no", "claimant_name", "claim_amount", "coverage_limit_db", "amount_difference")
             .orderBy(F.col("amount_difference").desc(), F.col("path")))
 
 
 def claimant_mismatch_report(gold: DataFrame) -> DataFrame:
+    """Claims rejected because the claimant is not the policyholder, names side by side."""
     return (gold.where(F.col("claim_status") == "REJECTED - CLAIMANT MISMATCH")
             .select("path", "reference_no", "claimant_name", "policyholder_db"))
 
 
 def duplicate_paths(gold: DataFrame) -> DataFrame:
+    """Distinct paths of claims flagged as duplicates."""
     return gold.where(F.col("claim_status") == DUPLICATE_STATUS).select("path").distinct()
 
 
@@ -98,16 +104,19 @@ def audit_listing(gold: DataFrame) -> DataFrame:
 
 
 def money_texts(gold: DataFrame) -> DataFrame:
+    """Amount and difference as dollar text per claim."""
     return gold.select("path", format_money(F.col("claim_amount")).alias("amount_text"),
                        format_money(F.col("amount_difference")).alias("difference_text"))
 
 
 def claim_labels(gold: DataFrame) -> DataFrame:
+    """Short key and file-and-time label per claim."""
     return gold.select("path", short_key(F.col("surrogate_key")).alias("short_key"),
                        file_label(F.col("path"), F.col("processed_time")).alias("file_label"))
 
 
 def audit_timestamps(gold: DataFrame) -> DataFrame:
+    """Ingest and processing instants with their UTC text."""
     return gold.select("path", "ingested_time", "processed_time",
                        utc_text(F.col("ingested_time")).alias("ingested_text"),
                        utc_text(F.col("processed_time")).alias("processed_text"))

@@ -39,6 +39,7 @@ def append_decisions(spark: SparkSession, decisions: DataFrame, ws: Workspace) -
 
 def auditor_override_job(spark: SparkSession, gold: DataFrame, decisions: DataFrame, ws: Workspace, *,
                          run_label: str = "latest") -> DataFrame:
+    """Record decisions, refresh the current view, report unknown targets, archive decided files; return the decided rows."""
     log = append_decisions(spark, decisions, ws)
     latest = latest_decisions(log)
     current_gold(gold, latest).createOrReplaceTempView(CURRENT_VIEW)

@@ -34,6 +34,7 @@ class Layers:
 
 
 def read_intake(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The committed intake table: bronze and error rows."""
     return read_table(spark, ws.intake, INTAKE)
 
 
@@ -43,6 +44,7 @@ def read_bronze(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def read_errors(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The committed error rows (the ``kind=error`` partition)."""
     return errors_from_intake(read_intake(spark, ws))
 
 
@@ -57,6 +59,7 @@ def write_bronze(spark: SparkSession, documents: DataFrame, ws: Workspace, extra
 
 
 def write_silver(spark: SparkSession, bronze: DataFrame, ws: Workspace, grammar: Grammar = APP) -> DataFrame:
+    """Parse bronze, commit silver and return it read back."""
     write_table(silver_claims(bronze, grammar), ws.silver)
     return read_table(spark, ws.silver, SILVER)
 
@@ -64,6 +67,7 @@ def write_silver(spark: SparkSession, bronze: DataFrame, ws: Workspace, grammar:
 def write_gold(spark: SparkSession, silver: DataFrame, register: DataFrame, ws: Workspace, *,
                as_of: dt.datetime | None = None, hot_limit: int = HOT_KEY_LIMIT,
                hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Reconcile silver against the register, commit gold and return it read back."""
     gold = reconcile_claims(silver, one_policy_per_key(register), as_of=as_of,
                             hot_limit=hot_limit, hot_min_rows=hot_min_rows)
     write_table(gold, ws.gold)

@@ -28,6 +28,7 @@ def reconcile_with_policy_updates(spark: SparkSession, silver: DataFrame, regist
                                   changes: DataFrame, ws: Workspace, *,
                                   cutoff: dt.datetime = DEFAULT_CUTOFF,
                                   as_of: dt.datetime | None = None, **hot) -> DataFrame:
+    """Reconcile wave 1, apply policy changes, reconcile wave 2; return both waves' gold rows."""
     before = F.col("ingested_time") < F.lit(cutoff).cast("timestamp")
     wave1_path, wave2_path = join(ws.gold, "wave=1"), join(ws.gold, "wave=2")
 

@@ -20,6 +20,7 @@ PDF_GLOB = "*.pdf"
 
 
 def is_document(path: Column | None = None, length: Column | None = None) -> Column:
+    """A ``*.pdf`` base name, not hidden, not empty."""
     path = F.col("path") if path is None else path
     length = F.col("length") if length is None else length
     name = base_name(path)

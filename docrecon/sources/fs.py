@@ -30,6 +30,7 @@ def path_part(uri: str) -> str:
 
 
 def exists(uri: str) -> bool:
+    """True when the path exists."""
     filesystem, path = resolve(uri)
     return filesystem.get_file_info(path).type != pafs.FileType.NotFound
 
@@ -57,4 +58,5 @@ def subfolders(uri: str) -> list[str]:
 
 
 def join(root: str, relative: str) -> str:
+    """Join a root and a relative path with one '/'."""
     return f"{root.rstrip('/')}/{relative.lstrip('/')}"

@@ -19,6 +19,7 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by=None) -> None:
+    """Write a DataFrame as a Parquet table (overwrite by default)."""
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -60,10 +60,12 @@ def versions(root: str) -> list[int]:
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of one policy version."""
     return fs.join(root, f"{VERSION_PREFIX}{version:06d}")
 
 
 def seed_policies(spark: SparkSession) -> DataFrame:
+    """The seed policies as a DataFrame."""
     return spark.createDataFrame(SEED_POLICIES, POLICIES)
 
 
@@ -85,6 +87,7 @@ def ensure_seeded(spark: SparkSession, root: str) -> int:
 
 
 def read_latest_policies(spark: SparkSession, root: str) -> DataFrame:
+    """The newest policy version; no rows when none was written."""
     present = versions(root)
     if not present:
         return spark.createDataFrame([], POLICIES)

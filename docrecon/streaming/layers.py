@@ -75,6 +75,7 @@ def start_bronze(spark: SparkSession, landing: str, ws: Workspace, *, available_
 
 def start_silver(spark: SparkSession, ws: Workspace, *, available_now: bool = True,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the silver query: bronze rows parsed as they arrive."""
     bronze = bronze_from_intake(read_layer_stream(spark, ws.intake, INTAKE, max_files_per_trigger))
     return append_stream(silver_claims(bronze), ws.silver, ws.checkpoint("silver"), available_now=available_now)
 
@@ -98,6 +99,7 @@ def gold_batch_writer(spark: SparkSession, ws: Workspace, load_register: Callabl
 
 def start_gold(spark: SparkSession, ws: Workspace, load_register: Callable[[], DataFrame], *,
                available_now: bool = True, max_files_per_trigger: int | None = None, **hot) -> StreamingQuery:
+    """Start the gold query: silver micro-batches reconciled in ``foreachBatch``."""
     silver = read_layer_stream(spark, ws.silver, SILVER, max_files_per_trigger)
     writer = (silver.writeStream.foreachBatch(gold_batch_writer(spark, ws, load_register, **hot))
               .option("checkpointLocation", ws.checkpoint("gold")))
@@ -119,6 +121,7 @@ def start_status_counts(spark: SparkSession, ws: Workspace, *, available_now: bo
 
 
 def read_streamed_gold(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Snapshot of the streamed gold table, with ``batch_id``."""
     return read_table(spark, ws.gold, STREAMED_GOLD)
 
 

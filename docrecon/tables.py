@@ -28,16 +28,20 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def claim_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed files with their bytes."""
     return read_input(spark, folder, "claim_files")
 
 
 def policy_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The policy register, line by line."""
     return read_input(spark, folder, "policy_register")
 
 
 def policy_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested policy inserts and updates."""
     return read_input(spark, folder, "policy_changes")
 
 
 def audit_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The auditor decision log."""
     return read_input(spark, folder, "audit_decisions")
