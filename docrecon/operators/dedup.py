@@ -56,7 +56,12 @@ def flag_seen_keys(batch: DataFrame, history: DataFrame, *, hot_limit: int = HOT
     Copies inside the batch do not mark each other here; repeated history keys
     count once.
     """
-    seen = history.select(KEY).distinct().withColumn("_seen", F.lit(True))
+    # Only history keys that occur in the batch matter: the semi-join trims the
+    # history first (map-side when the batch's keys are small), so the distinct
+    # never shuffles the whole key history.
+    batch_keys = batch.select(KEY).distinct()
+    seen = (history.select(KEY).join(batch_keys, KEY, "left_semi").distinct()
+            .withColumn("_seen", F.lit(True)))
     hot = hot_keys(key_counts(batch, KEY), KEY, limit=hot_limit, min_rows=hot_min_rows)
     joined = left_join_hot_split(batch, seen, KEY, hot, F.col("path"))
     return joined.withColumn("seen_before", F.coalesce(F.col("_seen"), F.lit(False))).drop("_seen", "_matched")
