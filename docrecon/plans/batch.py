@@ -25,6 +25,11 @@ from docrecon.schemas import GOLD, INTAKE, SILVER
 from docrecon.sources.layers import read_table, write_table
 
 
+# Bronze text is parsed next, which costs far more CPU per byte than scanning it;
+# small row groups let that parse run on many tasks.
+TEXT_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
+
 @dataclass
 class Layers:
     bronze: DataFrame
@@ -54,7 +59,8 @@ def write_bronze(spark: SparkSession, documents: DataFrame, ws: Workspace, extra
     Bytes are dropped before the write. Both outputs come from one scan of the
     documents: one table partitioned by ``kind``.
     """
-    write_table(intake_records(extractor(documents)), ws.intake, partition_by=["kind"])
+    write_table(intake_records(extractor(documents)), ws.intake, partition_by=["kind"],
+                row_group_bytes=TEXT_ROW_GROUP_BYTES)
     return read_bronze(spark, ws)
 
 

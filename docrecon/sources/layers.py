@@ -18,9 +18,17 @@ from docrecon.sources import fs
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by=None) -> None:
-    """Write a DataFrame as a Parquet table (overwrite by default)."""
+def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by=None,
+                row_group_bytes: int | None = None) -> None:
+    """Write a DataFrame as a Parquet table (overwrite by default).
+
+    ``row_group_bytes`` sets the Parquet row-group size. Readers split Parquet only
+    at row-group boundaries, so tables whose readers are CPU-bound per byte (text
+    that is parsed next) use small row groups to spread that work over more tasks.
+    """
     writer = df.write.mode(mode).format("parquet")
+    if row_group_bytes:
+        writer = writer.option("parquet.block.size", str(row_group_bytes))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
