@@ -11,7 +11,8 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 STATED = ["claim_status_counts", "one_policy_per_key", "register_conflicts", "latest_decisions",
-          "routed_name", "validate_policies", "intake_by_day", "duplicate_groups"]
+          "routed_name", "validate_policies", "intake_by_day", "duplicate_groups", "claim_status",
+          "surrogate_key", "flag_duplicates", "extract_reason"]
 
 
 def reference_sql() -> dict[str, str]:
