@@ -2,9 +2,9 @@
 
 Equal texts count once from the start, whatever their number. In a bucket of texts that
 share a band, every text is checked against the bucket's smallest and largest text, which
-ties a group of copies together with a number of pairs in proportion to its size. Texts of
-one bucket that are still in different classes afterwards are then checked against each
-other, so that no link between classes is missed.
+ties a group of copies together with a number of pairs in proportion to its size. Buckets
+that still hold several classes afterwards are compared whole, in blocks of bounded size
+that report one link per pair of classes, so that no link between classes is missed.
 """
 
 from __future__ import annotations
@@ -12,18 +12,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docrecon.llm import dart_minhash as dart
 from docrecon.llm.components import components
-from docrecon.llm.storage import saved
+from docrecon.llm.storage import batch_long_texts, saved
 from docrecon.llm.words import WORD, text_chunks
 
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 5
+BLOCK = 512
+STRIP = 4096
 
 
 def text_key(text: Column) -> Column:
@@ -65,6 +68,56 @@ def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(both >= similarity * either).select("a", "b")
 
 
+def compare_block(nodes: np.ndarray, roots: np.ndarray, grams: list[np.ndarray],
+                  similarity: float) -> list[tuple[bytes, bytes]]:
+    """One similar pair for every two classes of the block that have one."""
+    size = np.array([len(g) for g in grams])
+    _, inverse, times = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    # Only shingles of two texts or more can be shared; they are numbered anew and counted in strips.
+    number = np.cumsum(times > 1) - 1
+    row = np.repeat(np.arange(len(size)), size)[times[inverse] > 1]
+    column = number[inverse[times[inverse] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(size), len(size)), np.float32)
+    for start in range(0, int(number[-1]) + 1, STRIP):
+        part = slice(*np.searchsorted(column, [start, start + STRIP]))
+        held = np.zeros((len(size), STRIP), np.float32)
+        held[row[part], column[part] - start] = 1
+        both += held @ held.T
+    a, b = np.nonzero(np.triu(both >= similarity * (size[:, None] + size[None, :] - both), 1))
+    found = {(roots[i], roots[j]): (nodes[i], nodes[j]) for i, j in zip(a, b, strict=True) if roots[i] != roots[j]}
+    return list(found.values())
+
+
+def links_between_classes(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs (``a``, ``b``) of different classes in one bucket of ``placed``.
+
+    In buckets of up to three texts all pairs have been checked. Larger ones with several
+    classes are cut into blocks, and every two blocks of a bucket meet in one comparison.
+    """
+    still_open = (placed.groupBy("bucket").agg(F.count("*").alias("texts"), F.min("root").alias("x"),
+                                               F.max("root").alias("y"))
+                  .where("texts > 3 AND x <> y").select("bucket", F.ceil(F.col("texts") / BLOCK).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    parts = saved(placed.join(still_open, "bucket")
+                  .select("bucket", "node", "root", block.alias("block"),
+                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+                  .select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
+                          "node", "root"), "meetings")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, meeting in rows.groupby("meeting"):
+            if meeting.root.nunique() > 1:
+                out += compare_block(meeting.node.to_numpy(), meeting.root.to_numpy(), list(meeting.grams), similarity)
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    tasks = parts.count() // (2 * BLOCK) + 1
+    return (parts.join(sets, "node").groupBy(F.pmod("meeting", F.lit(tasks)))
+            .applyInPandas(compare, "a binary, b binary").distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
                            similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per row of ``docs``: the key, ``class_id`` (smallest key of its class), ``node``
@@ -75,6 +128,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     classes of their own. Keys that are null come after all others. Rows that repeat another
     row's key and text are kept or not like it. Other columns are not read.
     """
+    batch_long_texts(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), text_key(F.col(text)).alias("node"))
     owners = saved(texts.select("id", "node"), "text_keys")
     members = saved(bucket_members(texts.select("node", "text"), bands, rows), "buckets")
@@ -91,17 +145,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     links = saved(similar(tested, sets, similarity), "links")
     classes = components(links)
 
-    # What is left in a bucket next to the class of its smallest text meets all of the bucket.
-    placed = (shared.join(classes, "node", "left")
-              .select("bucket", "low", "node", F.coalesce("root", "node").alias("root")))
-    placed = saved(placed, "placed")
-    home = placed.where("node = low").select("bucket", F.col("root").alias("home"))
-    apart = (placed.join(home, "bucket").where("root <> home")
-             .select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a")))
-    rest = (apart.join(placed.select("bucket", F.col("node").alias("b"), "root"), "bucket")
-            .where("root <> root_a").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct().join(tested, ["a", "b"], "left_anti"))
-    more = saved(similar(rest, sets, similarity), "links")
+    placed = saved(shared.join(classes, "node", "left")
+                   .select("bucket", "node", F.coalesce("root", "node").alias("root")), "placed")
+    more = saved(links_between_classes(placed, sets, similarity), "links")
     if not more.isEmpty():
         classes = components(links.union(more))
 

@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from docrecon.session import checkpoint_dir
 from docrecon.sources.fs import join, resolve
 
 
+TEXTS_PER_BATCH = 1_000
+
+
+def batch_long_texts(spark: SparkSession) -> None:
+    """Send whole texts to Python in batches of fewer rows than Spark's default, which suits numbers.
+
+    It changes the session's setting, as the batch size is read when a plan runs; a smaller one stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS_PER_BATCH:
+        spark.conf.set(name, TEXTS_PER_BATCH)
+
+
+def evaluated_once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """The same Python function, but never run again for a filter on its result."""
+    return function.asNondeterministic()
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """A path of its own for one run under ``spark.checkpoint.dir``."""
     return join(checkpoint_dir(spark), f"docrecon/llm/{name}-{uuid4().hex}")
