@@ -7,6 +7,7 @@ all other words, each distinct one once per stretch of text.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docrecon.llm.lexicon import Lexicon, build_lexicon
-from docrecon.llm.storage import local_copy, share_file
+from docrecon.llm.storage import batch_long_texts, evaluated_once, local_copy, share_file
 from docrecon.llm.words import series_chunks, text_chunks
 
 FREQUENT_SHARE = 2e-5
 LEXICON_WORDS = 50_000
 COUNTED_WORDS = 2_000_000
 CACHED_WORDS = 300_000
+MERGED_TOGETHER = 2_000
+MARK = "\0"
 
 
 def frequent_words(docs: DataFrame, text: str = "text", share: float = FREQUENT_SHARE,
@@ -61,6 +64,7 @@ def frequent_words(docs: DataFrame, text: str = "text", share: float = FREQUENT_
 
 @lru_cache(maxsize=4)
 def _tokenizer(definition: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -68,9 +72,26 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 def _merge(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """Packed ids of each word by the vocabulary's merges."""
-    encoded = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-    return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    """Packed ids of each word by the vocabulary's merges.
+
+    Many words go through the tokenizer as one text, with a mark between them that stands alone;
+    a word that holds the mark itself goes alone.
+    """
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    plain = [w.decode() for w in words if MARK.encode() not in w] if len(mark) == 1 else []
+    out = {}
+    for start in range(0, len(plain), MERGED_TOGETHER):
+        part = plain[start:start + MERGED_TOGETHER]
+        text = f" {MARK} ".join(part)
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        cuts, packed = (4 * np.flatnonzero(ids == mark[0])).tolist(), ids.tobytes()
+        for word, begin, end in zip(part, [0, *(c + 4 for c in cuts)], [*cuts, len(packed)], strict=True):
+            out[word.encode()] = packed[begin:end]
+    for word in words:
+        if word not in out:
+            ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            out[word] = np.array(ids, "<u4").tobytes()
+    return [out[word] for word in words]
 
 
 def read_vocabulary(path: str) -> str:
@@ -93,6 +114,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     state between words. Null and empty texts get no ids; the names of special tokens in a
     text become those tokens. Repeated rows are encoded each.
     """
+    batch_long_texts(docs.sparkSession)
     definition = read_vocabulary(vocabulary)
     lexicon_file = compile_lexicon(docs.sparkSession, frequent_words(docs, text), definition)
 
@@ -117,7 +139,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
                 ids += [b"".join(map(known.__getitem__, w)) for w in words]
             yield pd.Series(ids, dtype=object)
 
-    return docs.withColumn("ids", run(F.col(text)))
+    return docs.withColumn("ids", evaluated_once(run)(F.col(text)))
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
@@ -133,4 +155,4 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
             yield pd.Series([" ".join(map(tokens.__getitem__, np.frombuffer(p or b"", "<u4").tolist()))
                              for p in packed], dtype=object)
 
-    return encoded.withColumn("decoded", texts(F.col(ids)))
+    return encoded.withColumn("decoded", evaluated_once(texts)(F.col(ids)))

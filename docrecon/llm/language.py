@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docrecon.llm.storage import batch_long_texts, evaluated_once
 from docrecon.llm.words import series_chunks, text_chunks
 
 FEATURES = 1 << 14
@@ -123,6 +124,7 @@ def train_language(docs: DataFrame, may_learn: Column, key: str = "doc_id", text
     Document frequencies cover all those rows; the weights are fitted to at most
     ``sample_rows`` of them, picked by a hash of their key. None if there is no such row.
     """
+    batch_long_texts(docs.sparkSession)
     known = docs.where(may_learn & F.col(lang).isNotNull() & F.col(text).isNotNull())
     seen_in, documents = document_frequencies(known, text)
     weight = np.log((1 + documents) / (1 + seen_in)) + 1
@@ -177,4 +179,4 @@ def identify(text: Column, model: LanguageModel | None) -> Column:
             yield pd.DataFrame({"lang": [model.languages[b] if s > 0 else UNKNOWN
                                          for b, s in zip(best, score, strict=True)], "score": score})
 
-    return predict(text)
+    return evaluated_once(predict)(text)

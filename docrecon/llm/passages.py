@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docrecon.llm.fm_index import SequenceIndex
-from docrecon.llm.storage import saved
+from docrecon.llm.storage import batch_long_texts, evaluated_once, saved
 from docrecon.llm.words import Words, mix, ngram_hashes, split_words, text_chunks
 
 WINDOW_WORDS = 50
@@ -186,6 +186,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     and empty texts have no words. Rows with a null key keep their words and take none from
     others. Rows that repeat a key and text are treated alike.
     """
+    batch_long_texts(docs.sparkSession)
     found = repeated_spans(docs, key, text, window).withColumnRenamed("id", "span_id")
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
@@ -203,5 +204,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     whole = docs.select(F.struct("*").alias("row"))
     return (whole.join(found, F.col("row")[key] == F.col("span_id"), "left")
-            .select("row", strip(F.col("row")[text], F.col("spans")).alias("stripped"))
+            .select("row", evaluated_once(strip)(F.col("row")[text], F.col("spans")).alias("stripped"))
             .select("row.*", "stripped.*"))

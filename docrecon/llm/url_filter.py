@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docrecon.llm.storage import evaluated_once
+
 
 class Rule(NamedTuple):
     """``verdict`` for a host with its subdomains, where the path starts with ``path``."""
@@ -101,5 +103,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", ur
                                 "verdict": [r.verdict if r else default for r in found]}, dtype=object)
 
     parts = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    return (parts.withColumn("decided", decide("host", "path"))
+    return (parts.withColumn("decided", evaluated_once(decide)("host", "path"))
             .select(key, "host", "path", "decided.rule", "decided.verdict"))

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C15
@@ -74,21 +75,31 @@ def split_words(texts: list[bytes]) -> Words:
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of the batches whose texts hold about ``size`` bytes together; null texts are empty."""
+    """Slices of the batches whose texts hold about ``size`` bytes together; null texts are empty.
+
+    Only one slice is unpacked at a time, so a task's memory does not follow the batch size.
+    """
     for batch in batches:
-        texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
-        begin = held = 0
-        for i, text in enumerate(texts):
-            held += len(text)
-            if held >= size or i == len(texts) - 1:
-                yield batch.slice(begin, i + 1 - begin), texts[begin:i + 1]
-                begin, held = i + 1, 0
+        lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        total, begin = np.cumsum(lengths, dtype=np.int64), 0
+        while begin < len(batch):
+            before = total[begin - 1] if begin else 0
+            end = min(int(np.searchsorted(total, before + size)) + 1, len(batch))
+            part = batch.slice(begin, end - begin)
+            yield part, [t or b"" for t in part.column(column).cast(pa.binary()).to_pylist()]
+            begin = end
 
 
-def series_chunks(texts: pd.Series) -> Iterator[list[bytes]]:
+def series_chunks(texts: pd.Series, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     """The same for a column of texts."""
-    column = pa.array(texts, pa.string(), from_pandas=True)
-    for _, chunk in text_chunks(iter([pa.RecordBatch.from_arrays([column], ["text"])])):
+    chunk, held = [], 0
+    for text in texts:
+        chunk.append(text.encode() if text else b"")
+        held += len(chunk[-1])
+        if held >= size:
+            yield chunk
+            chunk, held = [], 0
+    if chunk:
         yield chunk
 
 
