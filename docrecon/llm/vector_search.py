@@ -104,7 +104,9 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
                     [*part.columns, pa.ListArray.from_arrays(bounds, pa.array(keys.ravel()))], [*part.schema.names, "keys"])
 
     placed = saved(points.mapInArrow(place, "node long, vector array<double>, asked boolean, keys array<long>"), "curves")
-    shares = [i / segments for i in range(1, segments)]
+    # Small tables have fewer segments, so that a segment alone can answer a query.
+    segments = max(1, min(segments, size.n // (k + 1)))
+    shares = [i / segments for i in range(1, segments)] or [1.0]
     # One row of boundaries for each curve.
     cuts = placed.agg(*(F.percentile_approx(F.col("keys")[i], shares, 10_000) for i in range(curves))).first()
     cuts = [list(c) if c else [] for c in cuts]
