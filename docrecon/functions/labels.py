@@ -10,18 +10,24 @@ ARCHIVE_PREFIX = "OVERRIDE_"
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """Shift an instant so that rendering it in the session time zone shows its UTC clock."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
+    """The UTC clock at an instant, as a timestamp without time zone.
 
+    It is built from the instant's microseconds, so clock changes in the session's time zone do
+    not touch it.
+    """
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(zero, zero, zero, seconds)
 
-def utc_text(ts: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """An instant as text in UTC, whatever the session time zone."""
-    return F.date_format(utc_wall_clock(ts), fmt)
+
+def utc_text(ts: Column, length: int = len("yyyy-MM-dd HH:mm:ss")) -> Column:
+    """An instant as text in UTC, whatever the session time zone, cut to ``length`` characters."""
+    return F.substring(utc_wall_clock(ts).cast("string"), 1, length)
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
-    return F.to_date(utc_wall_clock(ts))
+    return utc_wall_clock(ts).cast("date")
 
 
 def short_key(surrogate_key: Column) -> Column:

@@ -19,4 +19,4 @@ def format_money(value: Column) -> Column:
 
 def format_money_or_none(value: Column) -> Column:
     """Money text for free-text explanations, where a missing value reads ``None``."""
-    return F.coalesce(format_money(value), F.lit("$None"))
+    return F.coalesce(format_money(value), F.lit("None"))

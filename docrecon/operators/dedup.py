@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docrecon.functions.labels import utc_date
 from docrecon.operators.skew import (HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS, hot_keys, key_counts,
                                      left_join_hot_split, rank_within_key)
 
@@ -68,12 +69,12 @@ def flag_seen_keys(batch: DataFrame, history: DataFrame, *, hot_limit: int = HOT
 
 
 def resubmission_lag(silver: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
-                     hot_min_rows: int = HOT_KEY_MIN_ROWS, hot_partitions: int | None = None) -> DataFrame:
+                     hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Every duplicate with its original, the delay in whole seconds and its copy number."""
     firsts = first_submissions(silver)
     hot = hot_keys(firsts, KEY, rows_col="submissions", limit=hot_limit, min_rows=hot_min_rows)
     ranked = rank_within_key(silver.select("path", KEY, "ingested_time"), KEY, ORDER, hot,
-                             hot_partitions=hot_partitions)
+                             slice_by=utc_date(F.col("ingested_time")))
     copies = ranked.where(F.col("_rank") > 1)
     with_original = left_join_hot_split(
         copies, firsts.select(KEY, "original_path", "first_time"), KEY, hot, F.col("path"))

@@ -2,16 +2,14 @@
 
 The default extractor reads UTF-8 text documents whose pages are separated by form
 feeds; it is pure Catalyst (``is_valid_utf8``, ``replace``), so extraction runs in
-whole-stage codegen with no Python worker. ``extract_pdf_text`` is the same step for
-genuine PDF bytes: it runs a PDF library on executors through ``mapInPandas``,
-one Arrow batch of documents at a time, and turns any failure into an error value.
+whole-stage codegen with no Python worker. Jobs take another
+extractor as an argument: a function that adds the same two columns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docrecon.functions.labels import utc_date
 from docrecon.schemas import BRONZE, INGEST_ERRORS, INTAKE, columns
@@ -35,44 +33,6 @@ def extract_text(documents: DataFrame) -> DataFrame:
     })
 
 
-def _pdf_pages_text(content: bytes) -> str:
-    import io
-
-    from pypdf import PdfReader
-
-    reader = PdfReader(io.BytesIO(content))
-    return "".join((page.extract_text() or "") for page in reader.pages)
-
-
-def extract_pdf_text(documents: DataFrame) -> DataFrame:
-    """Like ``extract_text`` but parses genuine PDF bytes with ``pypdf`` on executors."""
-    out_schema = T.StructType(documents.schema.fields + [
-        T.StructField("raw_text", T.StringType()), T.StructField("extract_error", T.StringType())])
-
-    def run(batches):
-        import importlib.util
-
-        missing = None
-        if importlib.util.find_spec("pypdf") is None:
-            missing = "Text extraction failed: the pypdf library is not installed on this executor"
-        for batch in batches:
-            texts, errors = [], []
-            for content in batch["content"]:
-                if missing:
-                    texts.append(None)
-                    errors.append(missing)
-                    continue
-                try:
-                    texts.append(_pdf_pages_text(bytes(content)))
-                    errors.append(None)
-                except Exception as exc:  # any parser failure belongs to this document only
-                    texts.append(None)
-                    errors.append(f"Text extraction failed: {exc}")
-            yield batch.assign(raw_text=texts, extract_error=errors)
-
-    return documents.mapInPandas(run, out_schema)
-
-
 def bronze_records(extracted: DataFrame) -> DataFrame:
     """Readable documents: identity, time and text, without the bytes."""
     return (extracted.where(F.col("extract_error").isNull())

@@ -149,7 +149,7 @@ def review_queue(current: DataFrame) -> DataFrame:
         F.lit("Ref: "), F.coalesce(F.col("reference_no"), F.lit("None")),
         F.lit(" | "), F.coalesce(F.col("claimant_name"), F.lit("None")),
         F.lit(" | "), format_money(F.coalesce(F.col("claim_amount"), F.lit(0).cast(MONEY))),
-        F.lit(" ("), utc_text(F.col("processed_time"), "yyyy-MM-dd HH:mm"), F.lit(")"))
+        F.lit(" ("), utc_text(F.col("processed_time"), len("yyyy-MM-dd HH:mm")), F.lit(")"))
     return (current.where(F.col("claim_status").contains("DUPLICATE"))
             .select("path", "reference_no", "claimant_name", "claim_date", "claim_amount", "claim_reason",
                     "policyholder_db", "policy_type_db", "policy_status_db", "coverage_limit_db",

@@ -13,8 +13,8 @@ single task. The helpers here route the few hottest keys around the shuffle:
   unique on the key) and sends only the remaining rows through the shuffle join.
   Rows with a NULL key, which would all hash to one partition, are scattered by a
   per-row value and never match.
-* ``rank_within_key`` computes ``row_number`` per key, range-partitioning hot keys
-  across tasks and stitching the per-task ranks together with offsets.
+* ``rank_within_key`` computes ``row_number`` per key, cutting hot keys into slices
+  and stitching the ranks of the slices together with offsets.
 
 Which keys count as hot only changes the plan, never the result.
 """
@@ -24,7 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_KEY_LIMIT = 32
+# Rows of so many keys can be broadcast safely. With the least number of rows below, more hot
+# keys than that would take a billion rows; the skew-join rule splits what is left.
+HOT_KEY_LIMIT = 10_000
 HOT_KEY_MIN_ROWS = 100_000
 
 
@@ -72,17 +74,14 @@ def left_join_hot_split(left: DataFrame, right: DataFrame, key: str, hot: DataFr
 
 
 def rank_within_key(df: DataFrame, key: str, order: list[str], hot: DataFrame, *,
-                    rank_col: str = "_rank", hot_partitions: int | None = None) -> DataFrame:
+                    rank_col: str = "_rank", slice_by: Column | None = None) -> DataFrame:
     """``row_number() OVER (PARTITION BY key ORDER BY order)`` without one task per hot key.
 
-    Cold keys use an ordinary window. Hot-key rows are range-partitioned on
-    ``(key, *order)``; each task numbers its own slice and adds the number of rows of
-    the same key in earlier slices, computed from a per-slice count table of at most
-    ``hot_partitions * limit`` rows. ``hot_partitions`` defaults to the session's
-    shuffle partitions, so slices stay as large as any other shuffle partition.
+    Cold keys use an ordinary window. Rows of hot keys are cut into slices by ``slice_by``, a
+    value of the row that never falls along ``order`` (by default the first order column).
+    Each slice is numbered on its own and continues from the rows of the earlier slices. A
+    row's slice depends on the row alone, so recomputed stages always agree.
     """
-    if hot_partitions is None:
-        hot_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_tags = hot.select(F.col(key).alias("_hot_tag"), F.lit(True).alias("_is_hot"))
     tagged = df.join(F.broadcast(hot_tags), F.col(key) == F.col("_hot_tag"), "left")
 
@@ -90,14 +89,13 @@ def rank_within_key(df: DataFrame, key: str, order: list[str], hot: DataFrame, *
     cold = cold.withColumn(rank_col, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
 
     hot_rows = (tagged.where(F.col("_is_hot")).drop("_hot_tag", "_is_hot")
-                .repartitionByRange(hot_partitions, key, *order)
-                .withColumn("_slice", F.spark_partition_id()))
-    hot_rows = hot_rows.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_slice", key).orderBy(*order)))
-    sizes = hot_rows.groupBy(key, "_slice").agg(F.max("_local").alias("_n"))
-    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(key, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked_hot = (hot_rows.join(F.broadcast(offsets), [key, "_slice"])
+                .withColumn("_slice", F.col(order[0]) if slice_by is None else slice_by))
+    local = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order))
+    before = Window.partitionBy("_key").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (hot_rows.groupBy(F.col(key).alias("_key"), F.col("_slice").alias("_from")).agg(F.count("*").alias("_n"))
+               .select("_key", "_from", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    same_slice = (F.col(key) == F.col("_key")) & F.col("_slice").eqNullSafe(F.col("_from"))
+    ranked_hot = (hot_rows.withColumn("_local", local).join(offsets, same_slice)
                   .withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
-                  .drop("_slice", "_local", "_offset"))
+                  .drop("_slice", "_local", "_offset", "_key", "_from"))
     return cold.unionByName(ranked_hot)

@@ -1,23 +1,25 @@
 """Policy maintenance: validate change requests, upsert, write a new register version.
 
-The register is never modified in place. Each run reads one version, writes the
-next one (``source_version + 1``) and a report of refused changes next to it, so
-the previous version stays readable and rerunning on the same inputs rewrites the
-same version with the same rows.
+The register is never modified in place. Each run writes the next free version (Parquet,
+under one root of its own) and a report of refused changes that bears the version and a
+fingerprint of the run's inputs. A rerun on the same inputs finds that report and writes
+the same version again; every other version stays readable.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docrecon.operators.policies import one_policy_per_key, upsert_policies, validate_policies
 from docrecon.plans.workspace import Workspace
 from docrecon.schemas import POLICIES, POLICY_COLUMNS
-from docrecon.sources.fs import join
+from docrecon.sources.fs import join, subfolders
 from docrecon.sources.layers import read_table, write_table
-from docrecon.sources.policies_csv import version_path
+from docrecon.sources.policies_csv import version_path, versions
 
 
 @dataclass
@@ -27,15 +29,25 @@ class PolicyVersion:
     refused: DataFrame
 
 
-def policy_upsert_job(spark: SparkSession, register: DataFrame, changes: DataFrame, ws: Workspace, *,
-                      source_version: int = 0) -> PolicyVersion:
-    """Apply ``changes`` to ``register`` (version ``source_version``) and commit the result."""
+def fingerprint(*tables: DataFrame) -> str:
+    """A short text that depends on the rows of the tables but not on their order."""
+    parts = []
+    for table in tables:
+        row = F.xxhash64(*table.columns).cast("decimal(20,0)")
+        parts.append(str(table.agg(F.count("*"), F.sum(row)).first()))
+    return hashlib.sha256("".join(parts).encode()).hexdigest()[:32]
+
+
+def policy_upsert_job(spark: SparkSession, register: DataFrame, changes: DataFrame, ws: Workspace) -> PolicyVersion:
+    """Apply ``changes`` to ``register`` and commit the result as a version."""
+    root, inputs = ws.table("policy_versions"), fingerprint(register, changes)
+    earlier = [name for name in subfolders(ws.policy_refusals) if name.endswith(inputs)]
+    version = int(earlier[0].split("-")[0][1:]) if earlier else max(versions(root), default=0) + 1
     validated = validate_policies(changes)
-    version = source_version + 1
-    refused_path = join(ws.policy_refusals, f"v{version:06d}")
+    refused_path = join(ws.policy_refusals, f"v{version:06d}-{inputs}")
     write_table(validated.where("NOT is_valid"), refused_path)
+    target = version_path(root, version)
     upserted = upsert_policies(one_policy_per_key(register), validated)
-    target = version_path(ws.policies, version)
     write_table(upserted.select(*POLICY_COLUMNS), target)
-    refused = spark.read.parquet(refused_path)
-    return PolicyVersion(version=version, policies=read_table(spark, target, POLICIES), refused=refused)
+    return PolicyVersion(version=version, policies=read_table(spark, target, POLICIES),
+                         refused=spark.read.parquet(refused_path))

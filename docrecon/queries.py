@@ -125,11 +125,6 @@ def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
     return batch.read_errors(spark, ws)
 
 
-def pdf_text_extraction(spark: SparkSession, folder: str) -> DataFrame:
-    """Text of genuine PDF documents, parsed on executors; a failure is an error value per document."""
-    return ingest.extract_pdf_text(documents(spark, folder)).select("path", "raw_text", "extract_error")
-
-
 def intake_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing day: files, documents, readable and unreadable documents, skipped files."""
     return ingest.intake_by_day(tables.claim_files(spark, folder))
@@ -267,10 +262,10 @@ def policy_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_policies_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the current policies as a new CSV version (seeding an empty root first) and read it back."""
+    """Write the current policies as CSV version 2, after the seed policies, and read it back."""
     root = workspace(spark, "write_policies_csv", folder).policies
     ensure_seeded(spark, root)
-    version = write_policy_version(policies_of(spark, folder).select(*POLICY_COLUMNS), root)
+    version = write_policy_version(policies_of(spark, folder).select(*POLICY_COLUMNS), root, 2)
     return read_policies_csv(spark, version_path(root, version))
 
 

@@ -36,15 +36,17 @@ def exists(uri: str) -> bool:
 
 
 def has_data_files(uri: str) -> bool:
-    """True when the folder holds at least one visible data file."""
+    """True when the folder holds at least one visible data file; stops at the first one."""
     filesystem, path = resolve(uri)
     if filesystem.get_file_info(path).type != pafs.FileType.Directory:
         return False
-    selector = pafs.FileSelector(path, recursive=True)
-    for info in filesystem.get_file_info(selector):
-        name = os.path.basename(info.path)
-        if info.type == pafs.FileType.File and not name.startswith(("_", ".")):
+    folders = [path]
+    while folders:
+        infos = filesystem.get_file_info(pafs.FileSelector(folders.pop(), recursive=False))
+        visible = [i for i in infos if not os.path.basename(i.path).startswith(("_", "."))]
+        if any(i.type == pafs.FileType.File for i in visible):
             return True
+        folders += [i.path for i in visible if i.type == pafs.FileType.Directory]
     return False
 
 

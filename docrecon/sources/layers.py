@@ -66,10 +66,14 @@ def create_tables(spark: SparkSession, namespace: str, root: str, tables: dict)
     """Create the namespace and empty typed tables at fixed locations, if absent.
 
     ``tables`` maps a table name to ``(schema, partition columns)``. Re-running is
-    a no-op; existing data is never touched.
+    a no-op; existing data is never touched. A table of that name at another location is
+    refused, since it would show another workspace's rows.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     for name, (schema, partition_by) in tables.items():
         partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({ddl(schema)}) USING parquet"
                   f"{partitioned} LOCATION '{fs.join(root, name)}'")
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{name}").where("col_name = 'Location'").first()
+        if fs.path_part(described.data_type) != fs.path_part(fs.join(root, name)):
+            raise ValueError(f"{namespace}.{name} is at {described.data_type}; choose another namespace")

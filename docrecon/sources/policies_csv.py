@@ -32,11 +32,13 @@ def read_policies_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headered policy CSV with the declared schema.
 
     Strings are kept exactly as written (outer spaces included); an empty field is
-    null, and an empty limit reads as 0.00.
+    null, and an empty limit reads as 0.00. Quoting is the standard one: a quoted value
+    may hold commas and line breaks, and a doubled quote stands for one.
     """
     raw = (spark.read.schema(POLICIES).option("header", "true")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("dateFormat", "yyyy-MM-dd").csv(path))
+           .option("escape", '"').option("multiLine", "true")
+           .option("escape", '"').option("dateFormat", "yyyy-MM-dd").csv(path))
     strings = ["reference_no", "policyholder", "policy_type", "policy_status"]
     return raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in strings],
                       F.coalesce(F.col("coverage_limit"), F.lit(0).cast(MONEY)).alias("coverage_limit"),
@@ -47,7 +49,7 @@ def write_policies_csv(df: DataFrame, path: str) -> None:
     """Write the six policy columns in fixed order with a header (limits with two decimals)."""
     (df.select(*POLICY_COLUMNS).write.mode("overwrite").option("header", "true")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("dateFormat", "yyyy-MM-dd").csv(path))
+     .option("escape", '"').option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
 def versions(root: str) -> list[int]:

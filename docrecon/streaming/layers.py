@@ -27,7 +27,6 @@ from docrecon.operators.dedup import flag_incremental
 from docrecon.operators.ingest import bronze_from_intake, extract_text, intake_records
 from docrecon.operators.policies import one_policy_per_key
 from docrecon.operators.reconcile import reconcile_flagged
-from docrecon.operators.reports import status_counts
 from docrecon.operators.silver import silver_claims
 from docrecon.plans.workspace import Workspace
 from docrecon.schemas import GOLD, INTAKE, SILVER, STREAMED_GOLD
@@ -56,27 +55,31 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, *, available_now: b
     return _trigger(writer, available_now).start()
 
 
-def read_layer_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A layer table as a stream: every committed row once, then new rows as they land."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+def read_layer_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A layer table as a stream: every committed row once, then new rows as they land.
+
+    A batch always takes whole batches of the layer before. Their part files are in no order,
+    so taking some of them could judge a copy before its original.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(path)
 
 
 def start_bronze(spark: SparkSession, landing: str, ws: Workspace, *, available_now: bool = True,
-                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Landing folder to bronze and the error table, in one query over one file stream."""
+                 max_files_per_trigger: int | None = None,
+                 extractor: Callable[[DataFrame], DataFrame] = extract_text) -> list[StreamingQuery]:
+    """Landing folder to bronze and the error table, in one query over one file stream.
+
+    ``extractor`` adds ``raw_text`` and ``extract_error`` to the documents.
+    """
     docs = read_documents(spark, landing, stream=True, max_files_per_trigger=max_files_per_trigger,
                           max_file_age=MAX_FILE_AGE)
-    return [append_stream(intake_records(extract_text(docs)), ws.intake, ws.checkpoint("intake"),
+    return [append_stream(intake_records(extractor(docs)), ws.intake, ws.checkpoint("intake"),
                           available_now=available_now, partition_by=["kind"])]
 
 
-def start_silver(spark: SparkSession, ws: Workspace, *, available_now: bool = True,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_silver(spark: SparkSession, ws: Workspace, *, available_now: bool = True) -> StreamingQuery:
     """Start the silver query: bronze rows parsed as they arrive."""
-    bronze = bronze_from_intake(read_layer_stream(spark, ws.intake, INTAKE, max_files_per_trigger))
+    bronze = bronze_from_intake(read_layer_stream(spark, ws.intake, INTAKE))
     return append_stream(silver_claims(bronze), ws.silver, ws.checkpoint("silver"), available_now=available_now)
 
 
@@ -98,22 +101,28 @@ def gold_batch_writer(spark: SparkSession, ws: Workspace, load_register: Callabl
 
 
 def start_gold(spark: SparkSession, ws: Workspace, load_register: Callable[[], DataFrame], *,
-               available_now: bool = True, max_files_per_trigger: int | None = None, **hot) -> StreamingQuery:
+               available_now: bool = True, **hot) -> StreamingQuery:
     """Start the gold query: silver micro-batches reconciled in ``foreachBatch``."""
-    silver = read_layer_stream(spark, ws.silver, SILVER, max_files_per_trigger)
+    silver = read_layer_stream(spark, ws.silver, SILVER)
     writer = (silver.writeStream.foreachBatch(gold_batch_writer(spark, ws, load_register, **hot))
               .option("checkpointLocation", ws.checkpoint("gold")))
     return _trigger(writer, available_now).start()
 
 
 def start_status_counts(spark: SparkSession, ws: Workspace, *, available_now: bool = True) -> StreamingQuery:
-    """Running counts per status over the streamed gold table (state kept in the checkpoint)."""
+    """Running counts per status over the streamed gold table (state kept in the checkpoint).
+
+    A gold batch that ran again has written new files with a later processing time. Counts are
+    kept for each attempt, and only the latest attempt of a batch is published.
+    """
     gold = read_layer_stream(spark, ws.gold, STREAMED_GOLD)
-    counts = status_counts(gold)
+    counts = gold.groupBy("batch_id", "processed_time", "claim_status").agg(F.count("*").alias("claims"))
     target = ws.table("status_counts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, target)
+        latest = batch.groupBy("batch_id").agg(F.max("processed_time").alias("processed_time"))
+        write_table(batch.join(latest, ["batch_id", "processed_time"])
+                    .groupBy("claim_status").agg(F.sum("claims").alias("claims")), target)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", ws.checkpoint("status_counts")))

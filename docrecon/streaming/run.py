@@ -30,7 +30,10 @@ def claims_stream_run(spark: SparkSession, landing: str, ws: Workspace, load_reg
     With ``available_now`` every query processes what has landed and stops, so the
     three run one after another and each restart resumes from its checkpoint. With
     it off, the queries keep running and hand rows on through the tables.
-    ``max_files_per_trigger`` bounds how many files one micro-batch of each query takes.
+    ``max_files_per_trigger`` bounds how many landed files one micro-batch of the bronze
+    query takes; the others take whole batches of the layer before, so it never changes
+    results. The gold table is readable by name once its new partitions are registered,
+    which happens here after each run that catches up.
     """
     create_tables(spark, namespace, ws.root, layer_tables())
     started = []
@@ -39,13 +42,15 @@ def claims_stream_run(spark: SparkSession, landing: str, ws: Workspace, load_reg
     started += bronze
     if available_now:
         layers.run_until_caught_up(bronze)
-    silver = layers.start_silver(spark, ws, available_now=available_now, max_files_per_trigger=max_files_per_trigger)
+    silver = layers.start_silver(spark, ws, available_now=available_now)
     started.append(silver)
     if available_now:
         layers.run_until_caught_up([silver])
-    gold = layers.start_gold(spark, ws, load_register, available_now=available_now,
-                             max_files_per_trigger=max_files_per_trigger, **hot)
+    gold = layers.start_gold(spark, ws, load_register, available_now=available_now, **hot)
     started.append(gold)
     if available_now:
         layers.run_until_caught_up([gold])
+        for name, (_, partition_by) in layer_tables().items():
+            if partition_by:
+                spark.sql(f"MSCK REPAIR TABLE {namespace}.{name}")
     return started

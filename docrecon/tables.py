@@ -23,7 +23,7 @@ SCHEMAS = {
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table with its declared column types (extra columns are not read)."""
     schema = SCHEMAS[name]
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -35,7 +35,7 @@ def test_resubmission_lag_matches_plain_python(spark, data_dir, hot_min_rows):
             expected[copy["path"]] = (first["path"], lag, n)
     silver = queries.silver_inline(spark, folder)
     got = {r.path: (r.original_path, r.lag_seconds, r.copy_number)
-           for r in resubmission_lag(silver, hot_min_rows=hot_min_rows, hot_partitions=3).collect()}
+           for r in resubmission_lag(silver, hot_min_rows=hot_min_rows).collect()}
     assert got == expected
 
 

@@ -71,3 +71,14 @@ def test_shuffle_path_moves_wide_silver_rows_once(spark, data_dir, scratch):
     wide_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "claim_reason" in line]
     assert len(wide_scans) == 1
     assert not FORBIDDEN.search(text)
+
+
+def test_policy_versions_all_stay_readable(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    ws = Workspace(scratch)
+    reg, changes = tables.policy_register(spark, folder), tables.policy_changes(spark, folder)
+    early = policy_upsert_job(spark, reg, changes.where("change_seq % 2 = 0"), ws)
+    rows = sorted(map(tuple, early.policies.collect()), key=repr)
+    late = policy_upsert_job(spark, reg, changes, ws)
+    assert (early.version, late.version) == (1, 2)
+    assert sorted(map(tuple, early.policies.collect()), key=repr) == rows

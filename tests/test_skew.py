@@ -29,7 +29,7 @@ def test_hot_split_equals_plain_left_join(spark):
 def test_rank_within_key_equals_window(spark):
     df = skewed(spark)
     hot = hot_keys(key_counts(df, "k"), "k", limit=4, min_rows=50)
-    got = rank_within_key(df, "k", ["t", "path"], hot, hot_partitions=5)
+    got = rank_within_key(df, "k", ["t", "path"], hot)
     want = df.withColumn("_rank", F.row_number().over(Window.partitionBy("k").orderBy("t", "path")))
     cols = ["path", "_rank"]
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))

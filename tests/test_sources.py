@@ -6,12 +6,14 @@ from docrecon.operators.ingest import bronze_records, extract_text
 from docrecon.operators.policies import one_policy_per_key
 from docrecon.operators.reconcile import reconcile_claims
 from docrecon.operators.silver import silver_claims
-from docrecon.schemas import BRONZE, GOLD, POLICY_COLUMNS
+from docrecon.schemas import BRONZE, GOLD, POLICIES, POLICY_COLUMNS
 from docrecon.sources.documents import read_documents
 from docrecon.sources.layers import read_layer_json, write_layer_json
 from docrecon.sources.policies_csv import (ensure_seeded, read_latest_policies, read_policies_csv, versions,
                                            write_policy_version)
 from docrecon.sources.review_zone import zone_listing
+from pyspark.sql import functions as F
+
 from forms import documents, form, register
 
 
@@ -69,3 +71,22 @@ def test_policy_csv_versions_and_seed(spark, scratch):
 
 def test_empty_zone_lists_nothing(spark, scratch):
     assert zone_listing(spark, scratch + "/nowhere").count() == 0
+
+
+def test_policy_csv_keeps_quotes_commas_and_line_breaks(spark, scratch):
+    row = ("POL-1", 'Acme "Best", Ltd\nBranch 2', "Auto", "Active", Decimal("5.00"), None)
+    write_policy_version(spark.createDataFrame([row], POLICIES), scratch)
+    assert [tuple(r) for r in read_latest_policies(spark, scratch).collect()] == [row]
+
+
+def test_utc_text_at_a_clock_change(spark):
+    from docrecon.functions.labels import utc_date, utc_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = F.timestamp_micros(F.lit(1_772_937_000_000_000))
+        assert tuple(spark.range(1).select(utc_text(at), utc_date(at).cast("string")).first()) == (
+            "2026-03-08 02:30:00", "2026-03-08")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -1,12 +1,21 @@
+import hashlib
 import os
 
+import pytest
+
 from docrecon.plans.batch import read_bronze, read_errors
 from docrecon.plans.workspace import Workspace
+from docrecon.schemas import SILVER
 from docrecon.streaming import layers
 from docrecon.streaming.run import claims_stream_run
 from forms import form, register
 
 
+def namespace(ws):
+    """A name of its own for the tables of each workspace."""
+    return "claims_" + hashlib.sha256(ws.root.encode()).hexdigest()[:12]
+
+
 def land(folder, name, text, mtime):
     target = os.path.join(folder, name)
     os.makedirs(os.path.dirname(target), exist_ok=True)
@@ -25,11 +34,11 @@ def test_duplicates_across_batches_and_restarts(spark, scratch):
     land(landing, "intake/a/claim_2.pdf", form("POL-999", "Bruce Wayne"), 1_770_000_100)
     # Made-up unreadable bytes.
     land(landing, "intake/a/claim_3.pdf", b"%PDF-1.4\xff\xfe", 1_770_000_200)
-    claims_stream_run(spark, landing, ws, load)
+    claims_stream_run(spark, landing, ws, load, namespace=namespace(ws))
     land(landing, "intake/b/claim_4.pdf", form(reason="again"), 1_770_000_300)
     land(landing, "intake/b/claim_5.pdf", form(reason="and again"), 1_770_000_400)
-    claims_stream_run(spark, landing, ws, load)
-    claims_stream_run(spark, landing, ws, load)
+    claims_stream_run(spark, landing, ws, load, namespace=namespace(ws))
+    claims_stream_run(spark, landing, ws, load, namespace=namespace(ws))
     gold = {r.path.rsplit("/", 1)[-1]: r for r in layers.read_streamed_gold(spark, ws).collect()}
     assert sorted(gold) == ["claim_1.pdf", "claim_2.pdf", "claim_4.pdf", "claim_5.pdf"]
     assert [gold[n].is_duplicate for n in sorted(gold)] == [False, False, True, True]
@@ -64,10 +73,10 @@ def test_policy_change_between_batches(spark, scratch):
         return register(spark, current["rows"])
 
     land(landing, "intake/a/c1.pdf", form("POL-777", "New Holder"), 1_770_000_000)
-    claims_stream_run(spark, landing, ws, load)
+    claims_stream_run(spark, landing, ws, load, namespace=namespace(ws))
     current["rows"] = POLICY_ROWS + [(5, "POL-777", "New Holder", "Auto", "Active", Decimal("100.00"), None)]
     land(landing, "intake/b/c2.pdf", form("POL-777", "New Holder", date="2026-07-01"), 1_770_000_100)
-    claims_stream_run(spark, landing, ws, load)
+    claims_stream_run(spark, landing, ws, load, namespace=namespace(ws))
     gold = {r.path.rsplit("/", 1)[-1]: r for r in layers.read_streamed_gold(spark, ws).collect()}
     assert gold["c1.pdf"].claim_status == "REJECTED - POLICY NOT FOUND"
     assert gold["c2.pdf"].claim_status == "REJECTED - COVERAGE EXCEEDED"
@@ -80,10 +89,29 @@ def test_one_file_batches_equal_one_batch(spark, scratch):
         landing, ws = f"{scratch}/{label}/landing", Workspace(f"{scratch}/{label}/ws")
         for i, text in enumerate(texts):
             land(landing, f"intake/x/c{i}.pdf", text, 1_770_000_000 + 60 * i)
-        claims_stream_run(spark, landing, ws, lambda: register(spark), max_files_per_trigger=per_trigger)
+        claims_stream_run(spark, landing, ws, lambda: register(spark), namespace=namespace(ws),
+                          max_files_per_trigger=per_trigger)
         gold = layers.read_streamed_gold(spark, ws)
         results.append(sorted((r.path, r.claim_status, r.is_duplicate) for r in gold.collect()))
-        batches = gold.select("batch_id").distinct().count()
-        assert batches == (1 if per_trigger is None else len(texts))
+        assert gold.select("batch_id").distinct().count() == 1
     assert results[0] == results[1]
     assert [s for _, s, _ in results[0]].count("FLAGGED - DUPLICATE (UNDER REVIEW)") == 2
+
+
+def test_replayed_gold_batch_counts_once_and_reads_by_name(spark, scratch):
+    landing, ws = scratch + "/landing", Workspace(scratch + "/ws")
+    for i in range(3):
+        land(landing, f"intake/x/c{i}.pdf", form(reason=str(i)), 1_770_000_000 + 60 * i)
+    load = lambda: register(spark)
+    claims_stream_run(spark, landing, ws, load, namespace=namespace(ws))
+    counts = []
+    for _ in range(2):
+        layers.run_until_caught_up([layers.start_status_counts(spark, ws)])
+        counts.append(sorted(map(tuple, spark.read.parquet(ws.table("status_counts")).collect())))
+        silver = spark.read.schema(SILVER).parquet(ws.silver)
+        layers.gold_batch_writer(spark, ws, load)(silver, 0)
+    assert counts[0] == counts[1] and sum(n for _, n in counts[0]) == 3
+    spark.catalog.refreshTable(f"{namespace(ws)}.gold")
+    assert spark.table(f"{namespace(ws)}.gold").count() == layers.read_streamed_gold(spark, ws).count() == 3
+    with pytest.raises(ValueError):
+        claims_stream_run(spark, landing, Workspace(scratch + "/other"), load, namespace=namespace(ws))
