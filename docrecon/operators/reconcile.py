@@ -113,11 +113,14 @@ def processed_at(as_of: dt.datetime | None) -> Column:
 
 
 def apply_rules(joined: DataFrame, as_of: dt.datetime | None = None, rule_set=rules.CLAIM_RULES) -> DataFrame:
-    """From claims with ``is_duplicate`` and their joined policy to gold rows."""
+    """From claims with ``is_duplicate`` and their joined policy to gold rows.
+
+    A claim column that ``joined`` lacks, such as the long reason, is left out.
+    """
     staged = joined.select("*", *side_by_side_columns()).drop(*POLICY_FIELDS)
     staged = staged.select(*[c for c in staged.columns if c != "is_policy_found"], *validation_flag_columns())
     decided = staged.select("*", *verdict_columns(rule_set), processed_at(as_of).alias("processed_time"))
-    return decided.select(*columns(GOLD))
+    return decided.select(*[c for c in columns(GOLD) if c in decided.columns])
 
 
 def reconcile_flagged(flagged: DataFrame, policies: DataFrame, *, as_of: dt.datetime | None = None,

@@ -7,8 +7,8 @@ versions, JSON or CSV copies) write them below the session's shared checkpoint
 folder, in a place fixed by the query and the input folder, so a rerun replaces
 its own tables.
 
-Queries over gold run the batch job first and then read the committed gold
-table, exactly as scheduled reports do in a deployment.
+Reports parse the documents once into a narrow table of claims and compute the
+verdict columns they need from it. Only jobs whose result is a layer write layers.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docrecon import tables
 from docrecon.functions import fields as fl
 from docrecon.functions.text import normalize_name, normalize_reference
-from docrecon.operators import audit, dedup, ingest, policies, reports, routing
+from docrecon.operators import audit, dedup, history, ingest, policies, reports, routing
 from docrecon.operators import reconcile as rc
 from docrecon.operators.silver import preset_differences as _preset_differences
 from docrecon.operators.silver import raw_fields, silver_claims as _silver_claims
@@ -29,10 +30,10 @@ from docrecon.plans import batch
 from docrecon.plans.policy_job import policy_upsert_job as _policy_upsert_job
 from docrecon.plans.waves import reconcile_with_policy_updates as _waves
 from docrecon.plans.workspace import Workspace
-from docrecon.schemas import GOLD, POLICY_COLUMNS
+from docrecon.schemas import GOLD, INGEST_ERRORS, POLICY_COLUMNS, SILVER, columns
 from docrecon.session import work_root
 from docrecon.sources.documents import documents_from_listing
-from docrecon.sources.layers import read_layer_json
+from docrecon.sources.layers import read_layer_json, read_table, write_table
 from docrecon.sources.layers import write_layer_json as write_layer_json_file
 from docrecon.sources.policies_csv import ensure_seeded, read_policies_csv, version_path, write_policy_version
 
@@ -62,14 +63,15 @@ def silver_inline(spark: SparkSession, folder: str, grammar: fl.Grammar = fl.APP
     return _silver_claims(bronze_inline(spark, folder), grammar)
 
 
-def silver_committed(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    """Write bronze and silver for ``job`` and return silver read back.
+def parsed_claims(spark: SparkSession, folder: str, job: str, reasons: bool = False) -> DataFrame:
+    """The claims of all readable documents, parsed once and read back from a narrow table.
 
-    Queries that scan silver several times (an aggregate and a join, say) read the
-    committed table instead of re-parsing every document each time.
+    Document text is not written, and the free-text reasons only if a report shows them.
     """
-    ws = workspace(spark, job, folder)
-    return batch.write_silver(spark, batch.write_bronze(spark, documents(spark, folder), ws), ws)
+    schema = T.StructType([f for f in SILVER.fields if reasons or f.name != "claim_reason"])
+    target = workspace(spark, job, folder).table("claims")
+    write_table(silver_inline(spark, folder).select(*columns(schema)), target)
+    return read_table(spark, target, schema)
 
 
 def committed(spark: SparkSession, folder: str, job: str, as_of: dt.datetime | None = None) -> batch.Layers:
@@ -78,15 +80,21 @@ def committed(spark: SparkSession, folder: str, job: str, as_of: dt.datetime | N
                                   workspace(spark, job, folder), as_of=as_of)
 
 
-def gold_of(spark: SparkSession, folder: str, job: str, as_of: dt.datetime | None = None) -> DataFrame:
+def gold_of(spark: SparkSession, folder: str, job: str) -> DataFrame:
     """Committed gold of a fresh batch run for ``job``."""
-    return committed(spark, folder, job, as_of).gold
+    return committed(spark, folder, job).gold
 
 
-def current_of(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    """Committed gold with the latest auditor decisions applied."""
-    gold = gold_of(spark, folder, job)
-    return audit.current_gold(gold, audit.latest_decisions(tables.audit_decisions(spark, folder)))
+def verdicts_of(spark: SparkSession, folder: str, job: str, reasons: bool = False,
+                as_of: dt.datetime | None = None) -> DataFrame:
+    """The gold columns of every claim for a report, computed from a narrow table of parsed claims."""
+    return rc.reconcile_claims(parsed_claims(spark, folder, job, reasons), policies_of(spark, folder), as_of=as_of)
+
+
+def current_of(spark: SparkSession, folder: str, job: str, reasons: bool = False) -> DataFrame:
+    """The verdicts with the latest auditor decisions applied."""
+    return audit.current_gold(verdicts_of(spark, folder, job, reasons),
+                              audit.latest_decisions(tables.audit_decisions(spark, folder)))
 
 
 def policies_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,13 +102,6 @@ def policies_of(spark: SparkSession, folder: str) -> DataFrame:
     return policies.one_policy_per_key(tables.policy_register(spark, folder))
 
 
-def gold_inline(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    """Gold rows computed over committed silver, without committing gold itself."""
-    silver = silver_committed(spark, folder, job)
-    return rc.apply_rules(rc.join_policies(dedup.flag_duplicates(silver), policies_of(spark, folder),
-                                           hot=rc.hot_references(silver)))
-
-
 # ---------------------------------------------------------------- intake and bronze
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,10 +120,10 @@ def bronze_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Commit the intake and return the documents whose text could not be extracted."""
-    ws = workspace(spark, "ingest_errors", folder)
-    batch.write_bronze(spark, documents(spark, folder), ws)
-    return batch.read_errors(spark, ws)
+    """Write the documents whose text could not be extracted to a table and return it."""
+    target = workspace(spark, "ingest_errors", folder).table("errors")
+    write_table(ingest.ingest_errors(ingest.extract_text(documents(spark, folder))), target)
+    return read_table(spark, target, INGEST_ERRORS)
 
 
 def intake_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,13 +210,13 @@ def preset_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each claim's duplicate flag: every submission after the first of its content key."""
-    silver = silver_committed(spark, folder, "flag_duplicates")
+    silver = parsed_claims(spark, folder, "flag_duplicates")
     return dedup.flag_duplicates(silver).select("path", "surrogate_key", "is_duplicate")
 
 
 def flag_seen_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Claims after the cutoff, flagged when their key already occurs before it."""
-    silver = silver_committed(spark, folder, "flag_seen_keys")
+    silver = parsed_claims(spark, folder, "flag_seen_keys")
     before = F.col("ingested_time") < F.lit(SEEN_KEYS_CUTOFF).cast("timestamp")
     return (dedup.flag_seen_keys(silver.where(~before), silver.where(before))
             .select("path", "surrogate_key", "seen_before"))
@@ -223,12 +224,12 @@ def flag_seen_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Content keys submitted more than once, with the original and the time span."""
-    return dedup.duplicate_groups(silver_committed(spark, folder, "duplicate_groups"))
+    return dedup.duplicate_groups(parsed_claims(spark, folder, "duplicate_groups"))
 
 
 def resubmission_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Every resubmission with its original, the delay in seconds and its copy number."""
-    return dedup.resubmission_lag(silver_committed(spark, folder, "resubmission_lag"))
+    return dedup.resubmission_lag(parsed_claims(spark, folder, "resubmission_lag"))
 
 
 # ---------------------------------------------------------------- policies
@@ -271,51 +272,51 @@ def write_policies_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_policies(spark: SparkSession, folder: str) -> DataFrame:
     """The policy found for every distinct reference that claims cite."""
-    return policies.lookup_policies(silver_committed(spark, folder, "lookup_policies"), policies_of(spark, folder))
+    return policies.lookup_policies(parsed_claims(spark, folder, "lookup_policies"), policies_of(spark, folder))
 
 
 # ---------------------------------------------------------------- reconciliation (per silver row)
 
 def join_policies(spark: SparkSession, folder: str) -> DataFrame:
     """Every claim with the fields of its policy, or nulls when none matches."""
-    return rc.join_policies(silver_committed(spark, folder, "join_policies"), policies_of(spark, folder)).select(
+    return rc.join_policies(parsed_claims(spark, folder, "join_policies"), policies_of(spark, folder)).select(
         "path", "reference_no", *rc.POLICY_FIELDS)
 
 
 def side_by_side(spark: SparkSession, folder: str) -> DataFrame:
     """Claim fields next to the matched policy's holder, type, status and limit."""
-    return gold_inline(spark, folder, "side_by_side").select(
+    return verdicts_of(spark, folder, "side_by_side", reasons=True).select(
         "path", "surrogate_key", "reference_no", "claimant_name", "claim_amount", "claim_date", "claim_reason",
         "policyholder_db", "policy_type_db", "policy_status_db", "coverage_limit_db")
 
 
 def validation_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The four reconciliation checks and the amount over or under the limit."""
-    return gold_inline(spark, folder, "validation_flags").select("path", "is_policy_found", "is_name_matched", "is_policy_active",
+    return verdicts_of(spark, folder, "validation_flags").select("path", "is_policy_found", "is_name_matched", "is_policy_active",
                                              "is_limit_exceeded", "amount_difference")
 
 
 def claim_status(spark: SparkSession, folder: str) -> DataFrame:
     """Status of the first reconciliation rule that fires, per claim."""
-    return gold_inline(spark, folder, "claim_status").select("path", "claim_status")
+    return verdicts_of(spark, folder, "claim_status").select("path", "claim_status")
 
 
 def rejection_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed explanation of the deciding rule, per claim."""
-    return gold_inline(spark, folder, "rejection_reason").select("path", "rejection_reason")
+    return verdicts_of(spark, folder, "rejection_reason").select("path", "rejection_reason")
 
 
 def reason_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Filled-in explanation of the deciding rule, per claim."""
-    return gold_inline(spark, folder, "reason_detail").select("path", "reason_detail")
+    return verdicts_of(spark, folder, "reason_detail").select("path", "reason_detail")
 
 
 def outcome_class(spark: SparkSession, folder: str) -> DataFrame:
     """Each claim's status collapsed to approved, duplicate or rejected."""
-    return gold_inline(spark, folder, "outcome_class").select("path", "claim_status", "outcome")
+    return verdicts_of(spark, folder, "outcome_class").select("path", "claim_status", "outcome")
 
 
-# ---------------------------------------------------------------- committed gold
+# ---------------------------------------------------------------- verdicts and reports
 
 def reconcile_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Run the batch intake and return the committed gold verdicts."""
@@ -335,67 +336,67 @@ def process_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def claim_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many submitted claims end in each status."""
-    return reports.status_counts(gold_of(spark, folder, "claim_status_counts"))
+    return reports.status_counts(verdicts_of(spark, folder, "claim_status_counts"))
 
 
 def duplicate_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct source paths of claims flagged as duplicates."""
-    return reports.duplicate_paths(gold_of(spark, folder, "duplicate_paths"))
+    return reports.duplicate_paths(verdicts_of(spark, folder, "duplicate_paths"))
 
 
 def audit_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Gold verdicts with claimant and policy side by side, newest first."""
-    return reports.audit_listing(gold_of(spark, folder, "audit_listing"))
+    return reports.audit_listing(verdicts_of(spark, folder, "audit_listing"))
 
 
 def coverage_exceeded_report(spark: SparkSession, folder: str) -> DataFrame:
     """Claims rejected for exceeding their limit, largest excess first."""
-    return reports.coverage_exceeded_report(gold_of(spark, folder, "coverage_exceeded_report"))
+    return reports.coverage_exceeded_report(verdicts_of(spark, folder, "coverage_exceeded_report"))
 
 
 def claimant_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
     """Claims rejected for a claimant who is not the policyholder."""
-    return reports.claimant_mismatch_report(gold_of(spark, folder, "claimant_mismatch_report"))
+    return reports.claimant_mismatch_report(verdicts_of(spark, folder, "claimant_mismatch_report"))
 
 
 def status_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Claims per landing day and status."""
-    return reports.status_by_day(gold_of(spark, folder, "status_by_day"))
+    return reports.status_by_day(verdicts_of(spark, folder, "status_by_day"))
 
 
 def outcome_by_policy_type(spark: SparkSession, folder: str) -> DataFrame:
     """Claim outcomes per type of the matched policy."""
-    return reports.outcome_by_policy_type(gold_of(spark, folder, "outcome_by_policy_type"))
+    return reports.outcome_by_policy_type(verdicts_of(spark, folder, "outcome_by_policy_type"))
 
 
 def policy_claim_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per cited reference: claims, verdict counts and approved money."""
-    return reports.policy_claim_summary(gold_of(spark, folder, "policy_claim_summary"))
+    return reports.policy_claim_summary(verdicts_of(spark, folder, "policy_claim_summary"))
 
 
 def unmatched_references(spark: SparkSession, folder: str) -> DataFrame:
     """References that match no policy, with counts and first and last times."""
-    return reports.unmatched_references(gold_of(spark, folder, "unmatched_references"))
+    return reports.unmatched_references(verdicts_of(spark, folder, "unmatched_references"))
 
 
 def format_money(spark: SparkSession, folder: str) -> DataFrame:
     """Claim amounts and differences as dollar text."""
-    return reports.money_texts(gold_of(spark, folder, "format_money"))
+    return reports.money_texts(verdicts_of(spark, folder, "format_money"))
 
 
 def claim_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Short key and file-and-time label of every claim."""
-    return reports.claim_labels(gold_of(spark, folder, "claim_labels"))
+    return reports.claim_labels(verdicts_of(spark, folder, "claim_labels"))
 
 
 def audit_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and processing instants of every claim, reproducible with a fixed instant."""
-    return reports.audit_timestamps(gold_of(spark, folder, "audit_timestamps", as_of=AUDIT_AS_OF))
+    return reports.audit_timestamps(verdicts_of(spark, folder, "audit_timestamps", as_of=AUDIT_AS_OF))
 
 
 def quarantine_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged duplicates' files and their review-zone names."""
-    return routing.quarantine_manifest(gold_of(spark, folder, "quarantine_manifest"))
+    return routing.quarantine_manifest(verdicts_of(spark, folder, "quarantine_manifest"))
 
 
 def trace_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,18 +439,18 @@ def auditor_workload(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Gold with the latest auditor decision applied: the view reports read."""
-    return current_of(spark, folder, "current_gold")
+    return current_of(spark, folder, "current_gold", reasons=True)
 
 
 def apply_overrides(spark: SparkSession, folder: str) -> DataFrame:
     """The decided gold rows with the auditor's status, reason and stamp."""
-    gold = gold_of(spark, folder, "apply_overrides")
+    gold = verdicts_of(spark, folder, "apply_overrides")
     return audit.apply_overrides(gold, audit.latest_decisions(tables.audit_decisions(spark, folder)))
 
 
 def unknown_override_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Decisions whose claim file has no gold row."""
-    gold = gold_of(spark, folder, "unknown_override_targets")
+    gold = verdicts_of(spark, folder, "unknown_override_targets")
     return audit.unknown_override_targets(audit.latest_decisions(tables.audit_decisions(spark, folder)), gold)
 
 
@@ -475,12 +476,38 @@ def claims_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Claims still flagged as duplicates, for the auditor's decision console."""
-    return reports.review_queue(current_of(spark, folder, "review_queue"))
+    return reports.review_queue(current_of(spark, folder, "review_queue", reasons=True))
 
 
 def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined files with a decision, and their archive names."""
-    gold = gold_of(spark, folder, "archive_manifest")
+    gold = verdicts_of(spark, folder, "archive_manifest")
     return routing.archive_manifest(routing.quarantine_manifest(gold),
                                     audit.latest_decisions(tables.audit_decisions(spark, folder)))
 
+
+def verdict_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status a claim has held: the rules' verdict, then each auditor decision."""
+    return history.verdict_history(verdicts_of(spark, folder, "verdict_history"), tables.audit_decisions(spark, folder))
+
+
+def cumulative_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Policies whose approved claims together pass the limit, and the claim that did it."""
+    current = current_of(spark, folder, "cumulative_coverage")
+    approved = workspace(spark, "cumulative_coverage", folder).table("approved")
+    write_table(history.approved_claims(current), approved)
+    return history.cumulative_coverage(spark.read.parquet(approved))
+
+
+def review_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the flagged duplicates that wait for an auditor and the oldest of them."""
+    waits = workspace(spark, "review_backlog_by_day", folder).table("waits")
+    write_table(history.review_waits(verdicts_of(spark, folder, "review_backlog_by_day"),
+                                     tables.audit_decisions(spark, folder)), waits)
+    return history.review_backlog_by_day(spark.read.parquet(waits))
+
+
+def policy_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims whose verdict would differ once the requested policy changes are applied."""
+    return history.policy_change_impact(parsed_claims(spark, folder, "policy_change_impact"), policies_of(spark, folder),
+                                        policies.validate_policies(tables.policy_changes(spark, folder)))
