@@ -2,7 +2,7 @@
 
 The vocabulary drops white space, so a text's ids are those of its words in turn. Frequent
 words are looked up in a lexicon compiled once per run; the vocabulary's own merges encode
-all other words, each distinct one once per stretch of text.
+all other words, and each worker remembers the words it met lately.
 """
 
 from __future__ import annotations
@@ -13,21 +13,22 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docrecon.llm.lexicon import Lexicon, build_lexicon
 from docrecon.llm.storage import batch_long_texts, evaluated_once, local_copy, share_file
-from docrecon.llm.words import series_chunks, text_chunks
+from docrecon.llm.words import chunk_bounds, text_chunks
 
 FREQUENT_SHARE = 2e-5
 LEXICON_WORDS = 50_000
 COUNTED_WORDS = 2_000_000
 CACHED_WORDS = 300_000
 MERGED_TOGETHER = 2_000
+ENCODED_BYTES = 1 << 20
 MARK = "\0"
 
 
@@ -94,6 +95,57 @@ def _merge(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     return [out[word] for word in words]
 
 
+class WordIds:
+    """Packed ids of words: from the lexicon, or else by the vocabulary's merges.
+
+    Words met lately are remembered. When they are too many, those not met again since the
+    last time are forgotten, so frequent words stay and memory is bounded.
+    """
+
+    def __init__(self, lexicon: Lexicon, tokenizer: Tokenizer) -> None:
+        self._lexicon, self._tokenizer = lexicon, tokenizer
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+
+    def get(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each of these distinct words."""
+        if len(self._recent) > CACHED_WORDS:
+            self._recent, self._older = {}, self._recent
+        recent, unseen = self._recent, []
+        for word in [w for w in words if w not in recent]:
+            ids = self._older.get(word)
+            if ids is None:
+                ids = self._lexicon.get(word)
+            if ids is None:
+                unseen.append(word)
+            else:
+                recent[word] = ids
+        recent.update(zip(unseen, _merge(self._tokenizer, unseen), strict=True))
+        return [recent[w] for w in words]
+
+
+@lru_cache(maxsize=1)
+def _word_ids(lexicon_file: str, definition: str) -> WordIds:
+    """One for all tasks that a Python worker runs with the same lexicon."""
+    return WordIds(Lexicon(local_copy(lexicon_file)), _tokenizer(definition))
+
+
+def _encode_texts(texts: pa.Array, word_ids: WordIds) -> pa.Array:
+    """The packed ids of each text; every distinct word is looked up once."""
+    words = pc.ascii_split_whitespace(texts.fill_null(""))
+    distinct = words.flatten().dictionary_encode()
+    ids = pa.array(word_ids.get(distinct.dictionary.cast(pa.binary()).to_pylist()), pa.binary())
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices)), b"")
+
+
+def _join_tokens(packed: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The tokens of each list of packed ids with one space between them."""
+    ids = np.frombuffer(b"".join(packed.fill_null(b"").to_pylist()), "<u4")
+    ends = np.cumsum(pc.binary_length(packed).fill_null(0).to_numpy(zero_copy_only=False)) // 4
+    offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(pa.array(ids))), " ")
+
+
 def read_vocabulary(path: str) -> str:
     """The tokenizer definition, a small file that travels with the job."""
     with open(path, encoding="utf-8") as file:
@@ -118,26 +170,13 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     definition = read_vocabulary(vocabulary)
     lexicon_file = compile_lexicon(docs.sparkSession, frequent_words(docs, text), definition)
 
-    @F.pandas_udf("binary")
-    def run(column: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lexicon, tokenizer = Lexicon(local_copy(lexicon_file)), _tokenizer(definition)
-        known: dict[bytes, bytes] = {}
+    @F.arrow_udf("binary")
+    def run(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        word_ids = _word_ids(lexicon_file, definition)
         for texts in column:
-            ids = []
-            for chunk in series_chunks(texts):
-                words = [t.split() for t in chunk]
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                unseen = []
-                for word in set().union(*words).difference(known):
-                    found = lexicon.get(word)
-                    if found is None:
-                        unseen.append(word)
-                    else:
-                        known[word] = found
-                known.update(zip(unseen, _merge(tokenizer, unseen), strict=True))
-                ids += [b"".join(map(known.__getitem__, w)) for w in words]
-            yield pd.Series(ids, dtype=object)
+            yield pa.chunked_array([_encode_texts(texts.slice(begin, end - begin), word_ids)
+                                    for begin, end in chunk_bounds(texts, ENCODED_BYTES)],
+                                   pa.binary()).combine_chunks()
 
     return docs.withColumn("ids", evaluated_once(run)(F.col(text)))
 
@@ -147,12 +186,14 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:
     the vocabulary writes them. No ids (or null) give an empty text."""
     definition = read_vocabulary(vocabulary)
 
-    @F.pandas_udf("string")
-    def texts(column: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def texts(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(definition)
-        tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
+        tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size(with_added_tokens=True))),
+                          pa.string())
         for packed in column:
-            yield pd.Series([" ".join(map(tokens.__getitem__, np.frombuffer(p or b"", "<u4").tolist()))
-                             for p in packed], dtype=object)
+            yield pa.chunked_array([_join_tokens(packed.slice(begin, end - begin), tokens)
+                                    for begin, end in chunk_bounds(packed, ENCODED_BYTES)],
+                                   pa.string()).combine_chunks()
 
     return encoded.withColumn("decoded", evaluated_once(texts)(F.col(ids)))

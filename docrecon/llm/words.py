@@ -73,6 +73,17 @@ def split_words(texts: list[bytes]) -> Words:
     return Words(data, starts, ends, hashes, np.searchsorted(starts, text_starts))
 
 
+def chunk_bounds(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """First row and row after the last of consecutive stretches that hold about ``size`` bytes each."""
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    total, begin = np.cumsum(lengths, dtype=np.int64), 0
+    while begin < len(texts):
+        before = total[begin - 1] if begin else 0
+        end = min(int(np.searchsorted(total, before + size)) + 1, len(texts))
+        yield begin, end
+        begin = end
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches whose texts hold about ``size`` bytes together; null texts are empty.
@@ -80,14 +91,9 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
     Only one slice is unpacked at a time, so a task's memory does not follow the batch size.
     """
     for batch in batches:
-        lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        total, begin = np.cumsum(lengths, dtype=np.int64), 0
-        while begin < len(batch):
-            before = total[begin - 1] if begin else 0
-            end = min(int(np.searchsorted(total, before + size)) + 1, len(batch))
+        for begin, end in chunk_bounds(batch.column(column), size):
             part = batch.slice(begin, end - begin)
             yield part, [t or b"" for t in part.column(column).cast(pa.binary()).to_pylist()]
-            begin = end
 
 
 def series_chunks(texts: pd.Series, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
