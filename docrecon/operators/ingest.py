@@ -8,6 +8,8 @@ extractor as an argument: a function that adds the same two columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from docrecon.sources.documents import is_document
 
 FORM_FEED = "\f"
 UTF8_ERROR = "Text extraction failed: content is not valid UTF-8"
+KEPT_ERROR = "Parsing Error: "
 
 
 def extract_text(documents: DataFrame) -> DataFrame:
@@ -33,6 +36,38 @@ def extract_text(documents: DataFrame) -> DataFrame:
     })
 
 
+def extract_pages_without(start: str) -> Callable[[DataFrame], DataFrame]:
+    """An extractor like ``extract_text`` that leaves out every page beginning with ``start``.
+
+    It keeps an attachment's numbers, such as an invoice total, apart from the form's own fields.
+    """
+
+    def extract(documents: DataFrame) -> DataFrame:
+        decoded = F.col("content").cast("string")
+        valid = F.is_valid_utf8(decoded)
+        pages = F.filter(F.split(decoded, FORM_FEED), lambda page: ~page.startswith(start))
+        return documents.withColumns({
+            "raw_text": F.when(valid, F.array_join(pages, "")),
+            "extract_error": F.when(~valid, F.lit(UTF8_ERROR)),
+        })
+
+    return extract
+
+
+def handle_errors(extracted: DataFrame, on_error: str) -> DataFrame:
+    """What becomes of documents without text: ``separate`` leaves them to the error table, and
+    ``keep`` gives them the error as their text, so that they flow on as claims without fields."""
+    if on_error == "separate":
+        return extracted
+    if on_error != "keep":
+        raise ValueError(f"on_error is 'separate' or 'keep', not {on_error!r}")
+    failed = F.col("extract_error").isNotNull()
+    return extracted.withColumns({
+        "raw_text": F.when(failed, F.concat(F.lit(KEPT_ERROR), "extract_error")).otherwise(F.col("raw_text")),
+        "extract_error": F.lit(None).cast("string"),
+    })
+
+
 def bronze_records(extracted: DataFrame) -> DataFrame:
     """Readable documents: identity, time and text, without the bytes."""
     return (extracted.where(F.col("extract_error").isNull())
@@ -50,8 +85,8 @@ def ingest_errors(extracted: DataFrame) -> DataFrame:
 def intake_records(extracted: DataFrame) -> DataFrame:
     """Every document once, readable or not, tagged ``kind`` = 'bronze' or 'error'.
 
-    Written partitioned by ``kind``, this one table holds both bronze and the error
-    table, so the document bytes are read and decoded a single time.
+    Written partitioned by ``kind``, so the document bytes are read and decoded a single
+    time; the few error rows are then copied to a table of their own.
     """
     failed = F.col("extract_error").isNotNull()
     return (extracted.select("path", F.col("modificationTime").alias("ingested_time"), "length", "raw_text",

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docrecon.functions.fields import APP, Grammar
-from docrecon.operators.ingest import bronze_from_intake, errors_from_intake, extract_text, intake_records
+from docrecon.operators.ingest import (bronze_from_intake, errors_from_intake, extract_text, handle_errors,
+                                       intake_records)
 from docrecon.operators.policies import one_policy_per_key
 from docrecon.operators.reconcile import reconcile_claims
 from docrecon.operators.silver import silver_claims
 from docrecon.operators.skew import HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS
 from docrecon.plans.workspace import Workspace
-from docrecon.schemas import GOLD, INTAKE, SILVER
+from docrecon.schemas import GOLD, INGEST_ERRORS, INTAKE, SILVER
 from docrecon.sources.layers import read_table, write_table
 
 
@@ -49,18 +50,20 @@ def read_bronze(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def read_errors(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The committed error rows (the ``kind=error`` partition)."""
-    return errors_from_intake(read_intake(spark, ws))
+    """The committed error table."""
+    return read_table(spark, ws.errors, INGEST_ERRORS)
 
 
-def write_bronze(spark: SparkSession, documents: DataFrame, ws: Workspace, extractor=extract_text) -> DataFrame:
-    """Extract text once and write bronze and the error table together; return bronze read back.
+def write_bronze(spark: SparkSession, documents: DataFrame, ws: Workspace, extractor=extract_text,
+                 on_error: str = "separate") -> DataFrame:
+    """Extract text once, write bronze and the error table, and return bronze read back.
 
-    Bytes are dropped before the write. Both outputs come from one scan of the
-    documents: one table partitioned by ``kind``.
+    Bytes are dropped before the write. One scan of the documents writes all rows, partitioned
+    by ``kind``; the error rows are copied from there. ``on_error`` as in ``handle_errors``.
     """
-    write_table(intake_records(extractor(documents)), ws.intake, partition_by=["kind"],
+    write_table(intake_records(handle_errors(extractor(documents), on_error)), ws.intake, partition_by=["kind"],
                 row_group_bytes=TEXT_ROW_GROUP_BYTES)
+    write_table(errors_from_intake(read_intake(spark, ws)), ws.errors)
     return read_bronze(spark, ws)
 
 
@@ -82,9 +85,9 @@ def write_gold(spark: SparkSession, silver: DataFrame, register: DataFrame, ws:
 
 def claims_batch_run(spark: SparkSession, documents: DataFrame, register: DataFrame, ws: Workspace, *,
                      as_of: dt.datetime | None = None, grammar: Grammar = APP, extractor=extract_text,
-                     hot_limit: int = HOT_KEY_LIMIT, hot_min_rows: int = HOT_KEY_MIN_ROWS) -> Layers:
+                     on_error: str = "separate", hot_limit: int = HOT_KEY_LIMIT, hot_min_rows: int = HOT_KEY_MIN_ROWS) -> Layers:
     """Run every layer; ``documents`` has the binary-file schema, ``register`` the register schema."""
-    bronze = write_bronze(spark, documents, ws, extractor)
+    bronze = write_bronze(spark, documents, ws, extractor, on_error)
     silver = write_silver(spark, bronze, ws, grammar)
     gold = write_gold(spark, silver, register, ws, as_of=as_of, hot_limit=hot_limit, hot_min_rows=hot_min_rows)
     return Layers(bronze=bronze, silver=silver, gold=gold, errors=read_errors(spark, ws))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docrecon.operators.policies import one_policy_per_key, upsert_policies, validate_policies
+from docrecon.operators.policies import one_policy_per_key, upsert_policies, validate_policies, version_changes
 from docrecon.plans.workspace import Workspace
 from docrecon.schemas import POLICIES, POLICY_COLUMNS
 from docrecon.sources.fs import join, subfolders
@@ -26,21 +26,25 @@ from docrecon.sources.policies_csv import version_path, versions
 class PolicyVersion:
     version: int
     policies: DataFrame
-    refused: DataFrame
+    refused: DataFrame | None
 
 
-def fingerprint(*tables: DataFrame) -> str:
-    """A short text that depends on the rows of the tables but not on their order."""
-    parts = []
+def fingerprint(*tables: DataFrame, run: str = "") -> str:
+    """A short text that depends on the rows of the tables, but not on their order, and on ``run``."""
+    parts = [run]
     for table in tables:
         row = F.xxhash64(*table.columns).cast("decimal(20,0)")
         parts.append(str(table.agg(F.count("*"), F.sum(row)).first()))
     return hashlib.sha256("".join(parts).encode()).hexdigest()[:32]
 
 
-def policy_upsert_job(spark: SparkSession, register: DataFrame, changes: DataFrame, ws: Workspace) -> PolicyVersion:
-    """Apply ``changes`` to ``register`` and commit the result as a version."""
-    root, inputs = ws.table("policy_versions"), fingerprint(register, changes)
+def policy_upsert_job(spark: SparkSession, register: DataFrame, changes: DataFrame, ws: Workspace,
+                      run: str = "") -> PolicyVersion:
+    """Apply ``changes`` to ``register`` and commit the result as a version.
+
+    Runs with different names write versions of their own even if their inputs are equal.
+    """
+    root, inputs = ws.table("policy_versions"), fingerprint(register, changes, run=run)
     earlier = [name for name in subfolders(ws.policy_refusals) if name.endswith(inputs)]
     version = int(earlier[0].split("-")[0][1:]) if earlier else max(versions(root), default=0) + 1
     validated = validate_policies(changes)
@@ -51,3 +55,24 @@ def policy_upsert_job(spark: SparkSession, register: DataFrame, changes: DataFra
     write_table(upserted.select(*POLICY_COLUMNS), target)
     return PolicyVersion(version=version, policies=read_table(spark, target, POLICIES),
                          refused=spark.read.parquet(refused_path))
+
+
+def policy_version_history(spark: SparkSession, register: DataFrame, changes: DataFrame, runs: int,
+                           ws: Workspace) -> DataFrame:
+    """Maintain the register in ``runs`` runs and report what each version changed.
+
+    ``changes`` has a column ``run`` from 1 to ``runs``. Version 1 is the register as it
+    stands, and every run writes one more, even if it changes nothing. Each pair of inputs
+    has versions of its own, so a rerun adds none.
+    """
+    ws = Workspace(ws.table(f"history-{fingerprint(register, changes)}"))
+    root, log = ws.table("policy_versions"), ws.table("changes")
+    write_table(changes, log, partition_by=["run"])
+    changes = read_table(spark, log, changes.schema)
+    if not versions(root):
+        write_table(one_policy_per_key(register).select(*POLICY_COLUMNS), version_path(root, 1))
+    written = [PolicyVersion(1, read_table(spark, version_path(root, 1), POLICIES), None)]
+    for run in range(1, runs + 1):
+        written.append(policy_upsert_job(spark, written[-1].policies.withColumn("line_no", F.lit(1)),
+                                         changes.where(F.col("run") == run).drop("run"), ws, f"run {run}"))
+    return version_changes([(v.version, v.policies) for v in written])

@@ -16,9 +16,14 @@ class Workspace:
 
     @property
     def intake(self) -> str:
-        """Bronze and ingest errors: one table partitioned by ``kind``."""
+        """Every document with its text or error, partitioned by ``kind``."""
         return self.table("intake")
 
+    @property
+    def errors(self) -> str:
+        """Documents whose text could not be extracted."""
+        return self.table("errors")
+
     @property
     def silver(self) -> str:
         return self.table("silver")

@@ -14,6 +14,7 @@ verdict columns they need from it. Only jobs whose result is a layer write layer
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from docrecon.operators import audit, dedup, history, ingest, policies, reports,
 from docrecon.operators import reconcile as rc
 from docrecon.operators.silver import preset_differences as _preset_differences
 from docrecon.operators.silver import raw_fields, silver_claims as _silver_claims
-from docrecon.plans import batch
+from docrecon.plans import batch, publish
 from docrecon.plans.policy_job import policy_upsert_job as _policy_upsert_job
 from docrecon.plans.waves import reconcile_with_policy_updates as _waves
 from docrecon.plans.workspace import Workspace
@@ -328,6 +329,18 @@ def claims_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     return gold_of(spark, folder, "claims_batch_run")
 
 
+def publish_claim_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all layers as named Parquet and ORC tables and sum up each, read by its name."""
+    layers, ws = committed(spark, folder, "publish_claim_tables"), workspace(spark, "publish_claim_tables", folder)
+    summaries = []
+    for table_format in ("parquet", "orc"):
+        root = ws.table(f"published_{table_format}")
+        namespace = f"claims_{table_format}_{hashlib.sha256(root.encode()).hexdigest()[:32]}"
+        publish.publish_layers(spark, layers, namespace, root, table_format)
+        summaries.append(publish.table_summary(spark, namespace, table_format))
+    return summaries[0].unionByName(summaries[1])
+
+
 def process_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One processing receipt per document: success or the failure message."""
     layers = committed(spark, folder, "process_documents")

@@ -19,14 +19,14 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by=None,
-                row_group_bytes: int | None = None) -> None:
-    """Write a DataFrame as a Parquet table (overwrite by default).
+                row_group_bytes: int | None = None, table_format: str = "parquet") -> None:
+    """Write a DataFrame as a table (overwriting Parquet by default).
 
     ``row_group_bytes`` sets the Parquet row-group size. Readers split Parquet only
     at row-group boundaries, so tables whose readers are CPU-bound per byte (text
     that is parsed next) use small row groups to spread that work over more tasks.
     """
-    writer = df.write.mode(mode).format("parquet")
+    writer = df.write.mode(mode).format(table_format)
     if row_group_bytes:
         writer = writer.option("parquet.block.size", str(row_group_bytes))
     if partition_by:
@@ -34,11 +34,12 @@ def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_
     writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Snapshot of a Parquet layer; a layer that was never written reads as empty."""
+def read_table(spark: SparkSession, path: str, schema: T.StructType,
+               table_format: str = "parquet") -> DataFrame:
+    """Snapshot of a layer; a layer that was never written reads as empty."""
     if not fs.has_data_files(path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).format(table_format).load(path)
 
 
 def write_layer_json(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
@@ -62,18 +63,21 @@ def read_layer_json(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         raise
 
 
-def create_tables(spark: SparkSession, namespace: str, root: str, tables: dict) -> None:
+def create_tables(spark: SparkSession, namespace: str, root: str, tables: dict, table_format: str = "parquet") -> None:
     """Create the namespace and empty typed tables at fixed locations, if absent.
 
     ``tables`` maps a table name to ``(schema, partition columns)``. Re-running is
     a no-op; existing data is never touched. A table of that name at another location is
-    refused, since it would show another workspace's rows.
+    refused, since it would show another workspace's rows; so is one of another format.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     for name, (schema, partition_by) in tables.items():
         partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({ddl(schema)}) USING parquet"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({ddl(schema)}) USING {table_format}"
                   f"{partitioned} LOCATION '{fs.join(root, name)}'")
-        described = spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{name}").where("col_name = 'Location'").first()
-        if fs.path_part(described.data_type) != fs.path_part(fs.join(root, name)):
-            raise ValueError(f"{namespace}.{name} is at {described.data_type}; choose another namespace")
+        described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{name}")
+                     .where("col_name IN ('Location', 'Provider')").collect()}
+        if fs.path_part(described["Location"]) != fs.path_part(fs.join(root, name)):
+            raise ValueError(f"{namespace}.{name} is at {described['Location']}; choose another namespace")
+        if described["Provider"].lower() != table_format.lower():
+            raise ValueError(f"{namespace}.{name} has the format {described['Provider']}, not {table_format}")

@@ -2,8 +2,8 @@
 
 * bronze: a binary-file stream of the landing folder (declared schema, ``*.pdf``
   glob) is decoded once and appended by one checkpointed Parquet file sink to the
-  intake table, partitioned by ``kind``: readable documents form bronze, unreadable
-  ones the error table. File sinks commit through their metadata log, so each row
+  intake table, partitioned by ``kind``: readable documents form bronze, and a second
+  query copies the unreadable ones to the error table. File sinks commit through their metadata log, so each row
   lands exactly once across stops and restarts.
 * silver: bronze is read incrementally through the intake table's root (so the
   file source follows the sink's log) and parsed statelessly into silver.
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docrecon.operators.dedup import flag_incremental
-from docrecon.operators.ingest import bronze_from_intake, extract_text, intake_records
+from docrecon.operators.ingest import (bronze_from_intake, errors_from_intake, extract_text, handle_errors,
+                                       intake_records)
 from docrecon.operators.policies import one_policy_per_key
 from docrecon.operators.reconcile import reconcile_flagged
 from docrecon.operators.silver import silver_claims
@@ -44,9 +45,10 @@ def _trigger(writer, available_now: bool):
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, *, available_now: bool = True,
-                  name: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table through a checkpoint (exactly once per row)."""
-    writer = (df.writeStream.format("parquet").outputMode("append")
+                  name: str | None = None, partition_by: list[str] | None = None,
+                  table_format: str = "parquet") -> StreamingQuery:
+    """Append a stream to a table through a checkpoint (exactly once per row)."""
+    writer = (df.writeStream.format(table_format).outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -66,15 +68,23 @@ def read_layer_stream(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def start_bronze(spark: SparkSession, landing: str, ws: Workspace, *, available_now: bool = True,
                  max_files_per_trigger: int | None = None,
-                 extractor: Callable[[DataFrame], DataFrame] = extract_text) -> list[StreamingQuery]:
-    """Landing folder to bronze and the error table, in one query over one file stream.
+                 extractor: Callable[[DataFrame], DataFrame] = extract_text,
+                 on_error: str = "separate") -> list[StreamingQuery]:
+    """Landing folder to bronze and error rows, in one query over one file stream.
 
-    ``extractor`` adds ``raw_text`` and ``extract_error`` to the documents.
+    ``extractor`` adds ``raw_text`` and ``extract_error`` to the documents, and ``on_error``
+    says what becomes of those with an error (see ``handle_errors``).
     """
     docs = read_documents(spark, landing, stream=True, max_files_per_trigger=max_files_per_trigger,
                           max_file_age=MAX_FILE_AGE)
-    return [append_stream(intake_records(extractor(docs)), ws.intake, ws.checkpoint("intake"),
-                          available_now=available_now, partition_by=["kind"])]
+    return [append_stream(intake_records(handle_errors(extractor(docs), on_error)), ws.intake,
+                          ws.checkpoint("intake"), available_now=available_now, partition_by=["kind"])]
+
+
+def start_errors(spark: SparkSession, ws: Workspace, *, available_now: bool = True) -> StreamingQuery:
+    """Start the query that copies error rows to the error table as they arrive."""
+    errors = errors_from_intake(read_layer_stream(spark, ws.intake, INTAKE))
+    return append_stream(errors, ws.errors, ws.checkpoint("errors"), available_now=available_now)
 
 
 def start_silver(spark: SparkSession, ws: Workspace, *, available_now: bool = True) -> StreamingQuery:

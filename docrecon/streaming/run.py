@@ -1,4 +1,4 @@
-"""The streaming deployment: three chained queries from landing folder to gold."""
+"""The streaming deployment: three chained queries from landing folder to gold, and one for errors."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from docrecon.operators.ingest import extract_text
 from docrecon.plans.workspace import Workspace
-from docrecon.schemas import INTAKE, SILVER, STREAMED_GOLD
+from docrecon.schemas import INGEST_ERRORS, INTAKE, SILVER, STREAMED_GOLD
 from docrecon.sources.layers import create_tables
 from docrecon.streaming import layers
 
@@ -17,6 +18,7 @@ def layer_tables() -> dict:
     """Table name -> (schema, partition columns) of the streamed layers."""
     return {
         "intake": (INTAKE, ["kind"]),
+        "errors": (INGEST_ERRORS, None),
         "silver": (SILVER, None),
         "gold": (STREAMED_GOLD, ["batch_id"]),
     }
@@ -24,7 +26,9 @@ def layer_tables() -> dict:
 
 def claims_stream_run(spark: SparkSession, landing: str, ws: Workspace, load_register: Callable[[], DataFrame], *,
                       namespace: str = "claims", available_now: bool = True,
-                      max_files_per_trigger: int | None = None, **hot) -> list[StreamingQuery]:
+                      max_files_per_trigger: int | None = None,
+                      extractor: Callable[[DataFrame], DataFrame] = extract_text, on_error: str = "separate",
+                      **hot) -> list[StreamingQuery]:
     """Create the namespace and tables if absent, then run bronze, silver and gold in order.
 
     With ``available_now`` every query processes what has landed and stops, so the
@@ -32,20 +36,22 @@ def claims_stream_run(spark: SparkSession, landing: str, ws: Workspace, load_reg
     it off, the queries keep running and hand rows on through the tables.
     ``max_files_per_trigger`` bounds how many landed files one micro-batch of the bronze
     query takes; the others take whole batches of the layer before, so it never changes
-    results. The gold table is readable by name once its new partitions are registered,
+    results. ``extractor`` and ``on_error`` are those of ``start_bronze``. The gold table is readable by name once its new partitions are registered,
     which happens here after each run that catches up.
     """
     create_tables(spark, namespace, ws.root, layer_tables())
     started = []
     bronze = layers.start_bronze(spark, landing, ws, available_now=available_now,
-                                 max_files_per_trigger=max_files_per_trigger)
+                                 max_files_per_trigger=max_files_per_trigger, extractor=extractor,
+                                 on_error=on_error)
     started += bronze
     if available_now:
         layers.run_until_caught_up(bronze)
-    silver = layers.start_silver(spark, ws, available_now=available_now)
-    started.append(silver)
+    parsed = [layers.start_errors(spark, ws, available_now=available_now),
+              layers.start_silver(spark, ws, available_now=available_now)]
+    started += parsed
     if available_now:
-        layers.run_until_caught_up([silver])
+        layers.run_until_caught_up(parsed)
     gold = layers.start_gold(spark, ws, load_register, available_now=available_now, **hot)
     started.append(gold)
     if available_now:

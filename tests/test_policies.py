@@ -1,9 +1,15 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
+from pyspark.sql import types as T
+
 from docrecon.operators.policies import (lookup_policies, one_policy_per_key, register_conflicts, upsert_policies,
                                          validate_policies)
+from docrecon.plans.policy_job import policy_version_history
+from docrecon.plans.workspace import Workspace
 from docrecon.schemas import POLICY_CHANGES, SILVER
+from docrecon.sources.policies_csv import versions
 from forms import register
 
 CHANGES = [
@@ -59,3 +65,17 @@ def test_lookup_one_row_per_key(spark):
                                     for i in range(10)], SILVER)
     out = {r.reference_no: r for r in lookup_policies(silver, one_policy_per_key(register(spark))).collect()}
     assert out["POL-101"].is_policy_found and not out["POL-9"].is_policy_found
+
+
+def test_version_history_of_maintenance_runs(spark, scratch):
+    change = ("New Holder", "Auto", "Active", Decimal("10.00"), dt.date(2026, 1, 1))
+    rows = [(1, "POL-900", *change, 1), (2, " pol-101 ", *change, 1), (3, "", *change, 2), (4, "POL-900", *change, 3),
+            (5, "POL-900", "Other Holder", *change[1:], 4), (5, "POL-900", "Other Holder", *change[1:], 4)]
+    changes = spark.createDataFrame(rows, T.StructType([*POLICY_CHANGES.fields, T.StructField("run", T.IntegerType())]))
+    expected = [(1, 4, None, None), (2, 5, "POL-101", "updated"), (2, 5, "POL-900", "inserted"), (3, 5, None, None),
+                (4, 5, None, None), (5, 5, "POL-900", "updated"), (6, 5, None, None)]
+    for _ in range(2):
+        history = policy_version_history(spark, register(spark), changes, 5, Workspace(scratch))
+        assert sorted(map(tuple, history.collect()), key=str) == expected
+    (inputs,) = [name for name in os.listdir(scratch) if name.startswith("history-")]
+    assert versions(f"{scratch}/{inputs}/policy_versions") == [1, 2, 3, 4, 5, 6]

@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from docrecon.operators.ingest import extract_pages_without
 from docrecon.plans.batch import read_bronze, read_errors
 from docrecon.plans.workspace import Workspace
 from docrecon.schemas import SILVER
@@ -115,3 +116,18 @@ def test_replayed_gold_batch_counts_once_and_reads_by_name(spark, scratch):
     assert spark.table(f"{namespace(ws)}.gold").count() == layers.read_streamed_gold(spark, ws).count() == 3
     with pytest.raises(ValueError):
         claims_stream_run(spark, landing, Workspace(scratch + "/other"), load, namespace=namespace(ws))
+
+
+def test_stream_keeps_errors_as_claims(spark, scratch):
+    landing, ws = scratch + "/landing", Workspace(scratch + "/ws")
+    for i in range(2):
+        land(landing, f"intake/{i}/ok.pdf", form(reason=str(i), date=f"2026-05-1{i}") + "\fInvoice", 1_770_000_000 + i)
+        # Made-up unreadable bytes.
+        land(landing, f"intake/{i}/broken.pdf", b"%PDF-1.4\xff\xfe", 1_770_000_010 + i)
+        claims_stream_run(spark, landing, ws, lambda: register(spark), namespace=namespace(ws),
+                          extractor=extract_pages_without("Invoice"), on_error="keep")
+    gold = {r.path: r.claim_status for r in layers.read_streamed_gold(spark, ws).collect()}
+    assert gold == {"intake/0/ok.pdf": "APPROVED", "intake/1/ok.pdf": "APPROVED",
+                    "intake/0/broken.pdf": "REJECTED - POLICY NOT FOUND",
+                    "intake/1/broken.pdf": "FLAGGED - DUPLICATE (UNDER REVIEW)"}
+    assert read_errors(spark, ws).count() == 0
