@@ -57,15 +57,17 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 def curve_keys(x: np.ndarray, ids: np.ndarray, spread: float, curves: int, seed: int = 3) -> np.ndarray:
     """Key of every vector on each curve. Vectors in one cell are told apart by a hash of their id,
-    so that no cell can fill more than its share of segments."""
+    so that no cell can fill more than its share of segments. The hash is another one on every
+    curve, so a query in a crowded cell meets other parts of it each time."""
     draw = np.random.default_rng(seed)
     size = min(DIMENSIONS, x.shape[1])
-    ties = (mix(ids.astype(np.int64).view(np.uint64) + np.uint64(1)) >> np.uint64(64 - TIE_BITS)).astype(np.int64)
+    hashes = mix(ids.astype(np.int64).view(np.uint64) + np.uint64(1))
     out = np.empty((len(x), curves), np.int64)
     for i in range(curves):
         axes = np.linalg.qr(draw.normal(size=(x.shape[1], size)))[0]
         at = x @ axes / spread + draw.uniform(-0.5, 0.5, size)
         cells = np.clip((at + 3.5) / 7 * 2**BITS, 0, 2**BITS - 1).astype(np.int64)
+        ties = (mix(hashes + np.uint64(i)) >> np.uint64(64 - TIE_BITS)).astype(np.int64)
         out[:, i] = hilbert_keys(cells, BITS) << TIE_BITS | ties
     return out
 

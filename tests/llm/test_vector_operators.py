@@ -55,6 +55,19 @@ def test_search_recall_scores_and_ties(spark):
     assert search(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_recall_in_a_crowd_of_almost_equal_vectors(spark):
+    draw = np.random.default_rng(8)
+    x = draw.normal(size=(3000, 16))
+    x[::3] = x[0] + 1e-3 * draw.normal(size=(1000, 16))
+    x = x.astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist(), "n") for i, v in enumerate(x)], SCHEMA)
+    found = {(r.query_id, r.vec_id) for r in search(rows, F.col("vec_id") % 60 == 0).collect()}
+    best = {(q, int(i)) for q in range(0, 3000, 60)
+            for i in [i for i in np.argsort(-(x.astype(float) @ x[q].astype(float))) if i != q][:20]}
+    print("recall", len(found & best) / len(best))
+    assert len(found & best) >= 0.9 * len(best)
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_space():
     cells = np.array(np.meshgrid(*[np.arange(8)] * 3)).reshape(3, -1).T
     keys = hilbert_keys(cells, 3)
