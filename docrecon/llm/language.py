@@ -8,7 +8,8 @@ keeps the weights sparse, and a temperature fitted on rows kept aside calibrates
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from docrecon.llm.words import series_chunks, text_chunks
 
 FEATURES = 1 << 14
 SAMPLE_ROWS = 4_000
+LANGUAGE_ROWS = 200
 UNKNOWN = "und"
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -95,42 +97,68 @@ def fit_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
-def document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
-    """In how many of the documents each feature occurs, and the number of documents."""
+def count_features(docs: DataFrame) -> tuple[np.ndarray, int, dict[str, int]]:
+    """In how many of the documents (``lang``, ``text``) each feature occurs, the number of
+    documents, and how many texts with a letter each language has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, seen = np.zeros(FEATURES + 1, np.int64), np.zeros((64, FEATURES), bool)
-        for _, texts in text_chunks(batches):
+        languages = Counter()
+        for part, texts in text_chunks(batches):
+            names = part.column("lang").to_pylist()
             for i in range(0, len(texts), 64):
                 grams, sizes = letter_ngrams(texts[i:i + 64])
                 seen[:] = False
                 seen[np.repeat(np.arange(len(sizes)), sizes), grams] = True
                 found[:-1] += seen.sum(0)
                 found[-1] += len(sizes)
+                languages.update(name for name, size in zip(names[i:i + 64], sizes, strict=True) if size)
         at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["feature", "n"])
-
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "feature long, n long")
-    rows = counted.groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([*at.tolist(), *[None] * len(languages)], pa.int64()),
+             pa.array([*[None] * len(at), *languages], pa.string()),
+             pa.array([*found[at].tolist(), *languages.values()], pa.int64())], ["feature", "lang", "n"])
+
+    counted = docs.select("lang", "text").mapInArrow(count, "feature long, lang string, n long")
+    rows = counted.groupBy("feature", "lang").agg(F.sum("n").alias("n")).toPandas()
+    features, languages = rows[rows.feature.notna()], rows[rows.feature.isna()]
     out = np.zeros(FEATURES + 1, np.int64)
-    out[rows.feature.to_numpy(np.int64)] = rows.n.to_numpy(np.int64)
-    return out[:-1], int(out[-1])
+    out[features.feature.to_numpy(np.int64)] = features.n.to_numpy(np.int64)
+    return out[:-1], int(out[-1]), dict(zip(languages.lang, languages.n.tolist(), strict=True))
+
+
+def rows_per_language(counts: Iterable[int], rows: int) -> int:
+    """The bound for each language with which all of them together fill ``rows``, but at least ``LANGUAGE_ROWS``."""
+    counts = sorted(counts)
+    for i, n in enumerate(counts):
+        share = rows // (len(counts) - i)
+        if n > share:
+            return max(share, LANGUAGE_ROWS)
+        rows -= n
+    return max(LANGUAGE_ROWS, *counts)
 
 
 def train_language(docs: DataFrame, may_learn: Column, key: str = "doc_id", text: str = "text",
                    lang: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Learn the languages of the rows where ``may_learn`` holds and ``lang`` is not null.
 
-    Document frequencies cover all those rows; the weights are fitted to at most
-    ``sample_rows`` of them, picked by a hash of their key. None if there is no such row.
+    Document frequencies cover all those rows; the weights are fitted to about ``sample_rows``
+    of them, picked by a hash. Each language has the same room in that sample, at least
+    ``LANGUAGE_ROWS`` however many languages there are, and one with fewer rows gives them all, so
+    rare languages are learned too. The intercepts then give every language its share of all
+    rows again. None if there is no such row.
     """
     batch_long_texts(docs.sparkSession)
     known = docs.where(may_learn & F.col(lang).isNotNull() & F.col(text).isNotNull())
-    seen_in, documents = document_frequencies(known, text)
+    known = known.select(F.xxhash64(key, text).alias("order"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    seen_in, documents, counts = count_features(known)
+    if not counts:
+        return None
     weight = np.log((1 + documents) / (1 + seen_in)) + 1
-    sample = known.select(F.xxhash64(F.col(key)).alias("order"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    # The keys are picked first, so that texts which are not used are never sorted.
-    last = sample.select("order").orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
+    room = rows_per_language(counts.values(), sample_rows)
+    # Hashes are spread evenly over all 64-bit numbers, so a bound on them takes a share of the rows without a sort.
+    bounds = docs.sparkSession.createDataFrame(
+        [(name, (2**64 - 1) * min(room, n) // n - 2**63) for name, n in counts.items()], "lang string, last long")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches):
@@ -142,23 +170,21 @@ def train_language(docs: DataFrame, may_learn: Column, key: str = "doc_id", text
                  pa.array([c.astype(np.int32) for _, c in found], pa.list_(pa.int32()))],
                 ["lang", "rank", "features", "counts"])
 
-    rows = (sample.where(F.col("order") <= F.lit(last)).select("lang", "order", "text")
-            .mapInArrow(measure, "lang string, rank long, features array<int>, counts array<int>").toPandas()
-            if last is not None else pd.DataFrame({"features": []}))
-    rows = rows[[len(f) > 0 for f in rows.features]]
-    if not len(rows):
-        return None
-    rows = rows.sort_values(["rank", "lang"])
+    rows = (known.join(F.broadcast(bounds), "lang").where("order <= last").select("lang", "order", "text")
+            .mapInArrow(measure, "lang string, rank long, features array<int>, counts array<int>").toPandas())
+    rows = rows[[len(f) > 0 for f in rows.features]].sort_values(["rank", "lang"])
     languages = sorted(set(rows.lang))
     classes = np.searchsorted(languages, rows.lang.to_numpy(object).tolist())
     scale = np.append(weight * 20, 1.0)
     vectors = [(np.append(f, FEATURES), np.append(np.asarray(c) / sum(c) * scale[f], 1.0))
                for f, c in zip(rows.features, rows.counts, strict=True)]
-    aside = np.arange(len(vectors)) % 5 == 4
+    aside = rows.groupby("lang").cumcount().to_numpy() % 5 == 4
     weights = fit_ftrl([v for v, a in zip(vectors, aside, strict=True) if not a], classes[~aside], len(languages))
     logits = np.array([values @ weights[at] for (at, values), a in zip(vectors, aside, strict=True) if a])
-    return LanguageModel(languages, (weights * scale[:, None]).astype(np.float32),
-                         fit_temperature(logits, classes[aside]))
+    temperature = fit_temperature(logits, classes[aside])
+    shares = np.array([counts[name] for name in languages]) / np.bincount(classes[~aside])
+    weights[-1] += temperature * np.log(shares / shares.max())
+    return LanguageModel(languages, (weights * scale[:, None]).astype(np.float32), temperature)
 
 
 def identify(text: Column, model: LanguageModel | None) -> Column:
