@@ -72,6 +72,16 @@ def curve_keys(x: np.ndarray, ids: np.ndarray, spread: float, curves: int, seed:
     return out
 
 
+def best_columns(score: np.ndarray, most: int) -> np.ndarray:
+    """The columns of the ``most`` highest scores in every row; of equal scores the first columns."""
+    best = np.argpartition(-score, most - 1, axis=1)[:, :most]
+    cut = np.take_along_axis(score, best, 1).min(axis=1)
+    for row in np.flatnonzero((score >= cut[:, None]).sum(axis=1) > most):
+        above = np.flatnonzero(score[row] > cut[row])
+        best[row] = np.append(above, np.flatnonzero(score[row] == cut[row])[:most - len(above)])
+    return best
+
+
 def search(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding",
            curves: int = CURVES, segments: int = SEGMENTS) -> DataFrame:
     """``query_id``, ``rank`` (from 1), the key and ``score`` of the ``k`` nearest vectors found for
@@ -126,6 +136,7 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
               .select("curve", "segment", F.explode("blocks").alias("block"), "node", "vector", F.lit(True)))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("node")
         asks = group.asks.to_numpy()
         if asks.all() or not asks.any():
             return pd.DataFrame({"query": [], "node": [], "score": []})
@@ -134,7 +145,7 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
         most, out = min(k + 1, len(others)), []
         for start in range(0, int(asks.sum()), 512):
             score = points[asks][start:start + 512] @ others.T
-            best = np.argpartition(-score, most - 1, axis=1)[:, :most]
+            best = best_columns(score, most)
             out.append(pd.DataFrame({"query": np.repeat(nodes[asks][start:start + 512], most),
                                      "node": names[best.ravel()],
                                      "score": np.take_along_axis(score, best, 1).ravel()}))

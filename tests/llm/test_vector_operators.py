@@ -68,6 +68,12 @@ def test_search_recall_in_a_crowd_of_almost_equal_vectors(spark):
     assert len(found & best) >= 0.9 * len(best)
 
 
+def test_equal_scores_go_to_the_smallest_keys(spark):
+    rows = [(i, [1.0, 1.0 + i * 37 % 59], "n") for i in range(59)] + [(59, [1.0, 0.0], "n")]
+    found = search(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 59).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, 1.0) for i in range(20)]
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_space():
     cells = np.array(np.meshgrid(*[np.arange(8)] * 3)).reshape(3, -1).T
     keys = hilbert_keys(cells, 3)
