@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docrecon.llm import (
     bpe,
+    byte_bpe,
     language,
     licenses,
     mixing,
@@ -28,6 +29,7 @@ URL_RULES = [
     url_filter.Rule("block", "com", "/de/"),
 ]
 VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,6 +106,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document on the level of bytes; digests of the ids and of the decoded text."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    ids = byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return byte_bpe.decode(ids, ranks).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of 150 % of all words takes of each document, sources weighing 3, 1, 2 in turn."""
     return mixing.plan_mix(table(spark, folder, "documents")).select(
