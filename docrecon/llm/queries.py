@@ -12,6 +12,7 @@ from docrecon.llm import (
     byte_bpe,
     language,
     licenses,
+    merkle,
     mixing,
     near_duplicates,
     passages,
@@ -115,6 +116,18 @@ def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A digest of all documents and each one's proof, tried on documents of which a seventh were tampered with."""
+    changed = [F.col("n_chars") + 1 if name == "n_chars" else F.col(name) for name in merkle.FIELDS]
+    tampered = F.when(fold("doc_id", 7) == 0, merkle.leaf_digest(changed)).alias("tampered")
+    proofs = merkle.manifest(table(spark, folder, "documents"), keep=[tampered])
+    leaf = F.coalesce("tampered", "leaf")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("siblings")).alias("proof_sha256"),
+        merkle.fold(leaf, F.col("position"), F.col("siblings")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of 150 % of all words takes of each document, sources weighing 3, 1, 2 in turn."""
     return mixing.plan_mix(table(spark, folder, "documents")).select(
