@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docrecon.llm import (
     bpe,
     byte_bpe,
+    hard_negatives,
     language,
     licenses,
     merkle,
@@ -128,6 +129,12 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, where a seventh of the labels are moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of 150 % of all words takes of each document, sources weighing 3, 1, 2 in turn."""
     return mixing.plan_mix(table(spark, folder, "documents")).select(
