@@ -57,14 +57,16 @@ def flag_seen_keys(batch: DataFrame, history: DataFrame, *, hot_limit: int = HOT
     Copies inside the batch do not mark each other here; repeated history keys
     count once.
     """
-    # Only history keys that occur in the batch matter: the semi-join trims the
-    # history first (map-side when the batch's keys are small), so the distinct
-    # never shuffles the whole key history.
-    batch_keys = batch.select(KEY).distinct()
-    seen = (history.select(KEY).join(batch_keys, KEY, "left_semi").distinct()
-            .withColumn("_seen", F.lit(True)))
+    # The distinct is combined before its shuffle, so a key with very many earlier rows
+    # reaches the join as one row from each task.
+    return mark_seen(batch, history.select(KEY).distinct(), hot_limit=hot_limit, hot_min_rows=hot_min_rows)
+
+
+def mark_seen(batch: DataFrame, keys: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
+              hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Batch rows plus ``seen_before``, for earlier ``keys`` that are unique."""
     hot = hot_keys(key_counts(batch, KEY), KEY, limit=hot_limit, min_rows=hot_min_rows)
-    joined = left_join_hot_split(batch, seen, KEY, hot, F.col("path"))
+    joined = left_join_hot_split(batch, keys.withColumn("_seen", F.lit(True)), KEY, hot, F.col("path"))
     return joined.withColumn("seen_before", F.coalesce(F.col("_seen"), F.lit(False))).drop("_seen", "_matched")
 
 
@@ -85,15 +87,19 @@ def resubmission_lag(silver: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
         (F.col("_rank") - 1).cast("int").alias("copy_number"))
 
 
-def flag_incremental(batch: DataFrame, history: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
-                     hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+def flag_against(batch: DataFrame, keys: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
+                 hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Batch rows plus ``is_duplicate`` judged against earlier data and earlier batch rows.
 
-    A row is a duplicate when its key occurs in ``history`` (rows committed before
-    this batch) or on an earlier row of the batch itself. This is how a stream or a
-    second wave keeps the memory of seen keys without reprocessing old rows.
+    A row is a duplicate when its key is one of ``keys`` (committed before this batch, each once)
+    or on an earlier row of the batch itself. This is how a stream or a second wave keeps the
+    memory of seen keys without reprocessing old rows.
     """
-    within = flag_duplicates(batch)
-    seen = flag_seen_keys(within, history, hot_limit=hot_limit, hot_min_rows=hot_min_rows)
+    seen = mark_seen(flag_duplicates(batch), keys, hot_limit=hot_limit, hot_min_rows=hot_min_rows)
     return (seen.withColumn("is_duplicate", F.col("is_duplicate") | F.col("seen_before"))
             .drop("seen_before"))
+
+
+def flag_incremental(batch: DataFrame, history: DataFrame, **hot) -> DataFrame:
+    """``flag_against`` the keys of earlier rows, which may repeat."""
+    return flag_against(batch, history.select(KEY).distinct(), **hot)

@@ -86,7 +86,7 @@ def intake_records(extracted: DataFrame) -> DataFrame:
     """Every document once, readable or not, tagged ``kind`` = 'bronze' or 'error'.
 
     Written partitioned by ``kind``, so the document bytes are read and decoded a single
-    time; the few error rows are then copied to a table of their own.
+    time for bronze and the error table.
     """
     failed = F.col("extract_error").isNotNull()
     return (extracted.select("path", F.col("modificationTime").alias("ingested_time"), "length", "raw_text",
@@ -94,16 +94,6 @@ def intake_records(extracted: DataFrame) -> DataFrame:
             .select(*columns(INTAKE)))
 
 
-def bronze_from_intake(intake: DataFrame) -> DataFrame:
-    """The bronze rows of the intake table."""
-    return intake.where(F.col("kind") == "bronze").select(*columns(BRONZE))
-
-
-def errors_from_intake(intake: DataFrame) -> DataFrame:
-    """The error rows of the intake table."""
-    return intake.where(F.col("kind") == "error").select(*columns(INGEST_ERRORS))
-
-
 def intake_by_day(files: DataFrame) -> DataFrame:
     """Per UTC day of modification time: files landed, documents, readable, unreadable, skipped."""
     doc = is_document()

@@ -1,7 +1,7 @@
 """The intake as one batch job: documents and policies in; bronze, silver, gold and errors out.
 
-Each layer is written (``overwrite``, so a rerun replaces rather than doubles) and
-the next layer reads the written table back. That cuts the lineage at every layer:
+Each layer is written anew (a rerun replaces its rows rather than doubling them, and results of
+the run before stay readable) and the next layer reads the written table back. That cuts the lineage at every layer:
 a lost executor costs at most the current layer's tasks, and later layers scan
 compact Parquet instead of re-parsing text.
 """
@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docrecon.functions.fields import APP, Grammar
-from docrecon.operators.ingest import (bronze_from_intake, errors_from_intake, extract_text, handle_errors,
-                                       intake_records)
+from docrecon.operators.ingest import extract_text, handle_errors, intake_records
 from docrecon.operators.policies import one_policy_per_key
 from docrecon.operators.reconcile import reconcile_claims
 from docrecon.operators.silver import silver_claims
 from docrecon.operators.skew import HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS
 from docrecon.plans.workspace import Workspace
-from docrecon.schemas import GOLD, INGEST_ERRORS, INTAKE, SILVER
-from docrecon.sources.layers import read_table, write_table
+from docrecon.schemas import BRONZE, GOLD, INGEST_ERRORS, SILVER
+from docrecon.sources import commits
+from docrecon.sources.fs import join, subfolders
+from docrecon.sources.layers import read_table, save_rows, write_table
 
 
 # Bronze text is parsed next, which costs far more CPU per byte than scanning it;
@@ -39,31 +40,47 @@ class Layers:
     errors: DataFrame
 
 
-def read_intake(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The committed intake table: bronze and error rows."""
-    return read_table(spark, ws.intake, INTAKE)
+def read_bronze(spark: SparkSession, ws: Workspace, table_format: str = "parquet") -> DataFrame:
+    """The committed bronze rows."""
+    return read_table(spark, ws.bronze, BRONZE, table_format)
 
 
-def read_bronze(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The committed bronze rows (the ``kind=bronze`` partition, read through the table root)."""
-    return bronze_from_intake(read_intake(spark, ws))
+def read_errors(spark: SparkSession, ws: Workspace, table_format: str = "parquet") -> DataFrame:
+    """The committed error table."""
+    return read_table(spark, ws.errors, INGEST_ERRORS, table_format)
 
 
-def read_errors(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The committed error table."""
-    return read_table(spark, ws.errors, INGEST_ERRORS)
+def write_documents(extracted: DataFrame, ws: Workspace, *, number: int | None = None,
+                    table_format: str = "parquet") -> dict[str, str]:
+    """Commit the readable documents to bronze and the others to the error table, from one scan.
+
+    With a ``number`` they are added as that batch, or else they replace both tables. Returns the
+    data folder of each table (by its place) that has new rows.
+    """
+    last = commits.last_batch(ws.bronze)
+    folder = commits.new_folder(ws.intake, -1, last) if number is None else commits.new_folder(ws.intake, number)
+    save_rows(intake_records(extracted), folder, partition_by=["kind"], row_group_bytes=TEXT_ROW_GROUP_BYTES,
+              table_format=table_format)
+    present, written = subfolders(folder), {}
+    # Streams follow bronze, so it is committed last.
+    for table, kind in ((ws.errors, "kind=error"), (ws.bronze, "kind=bronze")):
+        rows = join(folder, kind) if kind in present else None
+        if number is None:
+            commits.commit_merge(table, -1, last, rows)
+        else:
+            commits.commit_batch(table, number, rows)
+        if rows:
+            written[table] = rows
+    return written
 
 
 def write_bronze(spark: SparkSession, documents: DataFrame, ws: Workspace, extractor=extract_text,
                  on_error: str = "separate") -> DataFrame:
     """Extract text once, write bronze and the error table, and return bronze read back.
 
-    Bytes are dropped before the write. One scan of the documents writes all rows, partitioned
-    by ``kind``; the error rows are copied from there. ``on_error`` as in ``handle_errors``.
+    Bytes are dropped before the write. ``on_error`` as in ``handle_errors``.
     """
-    write_table(intake_records(handle_errors(extractor(documents), on_error)), ws.intake, partition_by=["kind"],
-                row_group_bytes=TEXT_ROW_GROUP_BYTES)
-    write_table(errors_from_intake(read_intake(spark, ws)), ws.errors)
+    write_documents(handle_errors(extractor(documents), on_error), ws)
     return read_bronze(spark, ws)
 
 

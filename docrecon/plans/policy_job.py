@@ -54,7 +54,7 @@ def policy_upsert_job(spark: SparkSession, register: DataFrame, changes: DataFra
     upserted = upsert_policies(one_policy_per_key(register), validated)
     write_table(upserted.select(*POLICY_COLUMNS), target)
     return PolicyVersion(version=version, policies=read_table(spark, target, POLICIES),
-                         refused=spark.read.parquet(refused_path))
+                         refused=read_table(spark, refused_path, validated.schema))
 
 
 def policy_version_history(spark: SparkSession, register: DataFrame, changes: DataFrame, runs: int,
@@ -67,7 +67,7 @@ def policy_version_history(spark: SparkSession, register: DataFrame, changes: Da
     """
     ws = Workspace(ws.table(f"history-{fingerprint(register, changes)}"))
     root, log = ws.table("policy_versions"), ws.table("changes")
-    write_table(changes, log, partition_by=["run"])
+    write_table(changes, log)
     changes = read_table(spark, log, changes.schema)
     if not versions(root):
         write_table(one_policy_per_key(register).select(*POLICY_COLUMNS), version_path(root, 1))

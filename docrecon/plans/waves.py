@@ -17,7 +17,7 @@ from docrecon.operators.dedup import flag_duplicates, flag_incremental
 from docrecon.operators.policies import one_policy_per_key, upsert_policies, validate_policies
 from docrecon.operators.reconcile import reconcile_flagged
 from docrecon.plans.workspace import Workspace
-from docrecon.schemas import GOLD, POLICY_COLUMNS
+from docrecon.schemas import GOLD, POLICIES, POLICY_COLUMNS
 from docrecon.sources.fs import join
 from docrecon.sources.layers import read_table, write_table
 
@@ -30,7 +30,7 @@ def reconcile_with_policy_updates(spark: SparkSession, silver: DataFrame, regist
                                   as_of: dt.datetime | None = None, **hot) -> DataFrame:
     """Reconcile wave 1, apply policy changes, reconcile wave 2; return both waves' gold rows."""
     before = F.col("ingested_time") < F.lit(cutoff).cast("timestamp")
-    wave1_path, wave2_path = join(ws.gold, "wave=1"), join(ws.gold, "wave=2")
+    wave1_path, wave2_path = join(ws.gold, "wave_1"), join(ws.gold, "wave_2")
 
     current = one_policy_per_key(register)
     wave1 = reconcile_flagged(flag_duplicates(silver.where(before)), current, as_of=as_of, **hot)
@@ -39,7 +39,7 @@ def reconcile_with_policy_updates(spark: SparkSession, silver: DataFrame, regist
 
     upserted = upsert_policies(current, validate_policies(changes)).select(*POLICY_COLUMNS)
     write_table(upserted, join(ws.policies, "after_wave_1"))
-    policies2 = spark.read.parquet(join(ws.policies, "after_wave_1"))
+    policies2 = read_table(spark, join(ws.policies, "after_wave_1"), POLICIES)
 
     flagged2 = flag_incremental(silver.where(~before), committed1.select("surrogate_key"), **hot)
     write_table(reconcile_flagged(flagged2, policies2, as_of=as_of, **hot), wave2_path)

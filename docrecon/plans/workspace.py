@@ -16,9 +16,14 @@ class Workspace:
 
     @property
     def intake(self) -> str:
-        """Every document with its text or error, partitioned by ``kind``."""
+        """Data folders of every document with its text or error; bronze and the error table name their shares."""
         return self.table("intake")
 
+    @property
+    def bronze(self) -> str:
+        """Readable documents."""
+        return self.table("bronze")
+
     @property
     def errors(self) -> str:
         """Documents whose text could not be extracted."""
@@ -32,6 +37,11 @@ class Workspace:
     def gold(self) -> str:
         return self.table("gold")
 
+    @property
+    def seen_keys(self) -> str:
+        """Content keys of all streamed claims."""
+        return self.table("seen_keys")
+
     @property
     def overrides(self) -> str:
         return self.table("overrides")

@@ -4,8 +4,8 @@ Every function here takes a session and a folder holding ``claim_files``,
 ``policy_register``, ``policy_changes`` and ``audit_decisions`` as Parquet, and
 returns a DataFrame. Queries that commit layers (bronze, silver, gold, policy
 versions, JSON or CSV copies) write them below the session's shared checkpoint
-folder, in a place fixed by the query and the input folder, so a rerun replaces
-its own tables.
+folder, in a place fixed by the query and the input folder. A rerun replaces its own
+tables, and the result of the run before stays readable.
 
 Reports parse the documents once into a narrow table of claims and compute the
 verdict columns they need from it. Only jobs whose result is a layer write layers.
@@ -509,7 +509,7 @@ def cumulative_coverage(spark: SparkSession, folder: str) -> DataFrame:
     current = current_of(spark, folder, "cumulative_coverage")
     approved = workspace(spark, "cumulative_coverage", folder).table("approved")
     write_table(history.approved_claims(current), approved)
-    return history.cumulative_coverage(spark.read.parquet(approved))
+    return history.cumulative_coverage(read_table(spark, approved))
 
 
 def review_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -517,7 +517,7 @@ def review_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
     waits = workspace(spark, "review_backlog_by_day", folder).table("waits")
     write_table(history.review_waits(verdicts_of(spark, folder, "review_backlog_by_day"),
                                      tables.audit_decisions(spark, folder)), waits)
-    return history.review_backlog_by_day(spark.read.parquet(waits))
+    return history.review_backlog_by_day(read_table(spark, waits))
 
 
 def policy_change_impact(spark: SparkSession, folder: str) -> DataFrame:

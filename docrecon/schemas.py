@@ -62,7 +62,7 @@ INGEST_ERRORS = _fields([
     ("extract_error", T.StringType()),
 ])
 
-# Bronze and the error table share one physical table, partitioned by ``kind``
+# Bronze and the error table are written together, partitioned by ``kind``
 # ('bronze' or 'error'), so extraction runs once per document.
 INTAKE = _fields([
     ("path", T.StringType()),
@@ -102,7 +102,13 @@ GOLD = _fields([(f.name, f.dataType) for f in SILVER.fields] + [
     ("processed_time", T.TimestampType()),
 ])
 
-STREAMED_GOLD = _fields([(f.name, f.dataType) for f in GOLD.fields] + [("batch_id", T.LongType())])
+
+def with_batch(schema):
+    """A layer's schema with the number of the micro-batch that wrote the row."""
+    return _fields([(f.name, f.dataType) for f in schema.fields] + [("batch_id", T.LongType())])
+
+
+STREAMED_GOLD = with_batch(GOLD)
 
 CURRENT_GOLD = _fields([(f.name, f.dataType) for f in GOLD.fields] + [
     ("is_quarantined", T.BooleanType()),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from urllib.parse import urlparse
+from uuid import uuid4
 
 from pyarrow import fs as pafs
 
@@ -59,6 +60,46 @@ def subfolders(uri: str) -> list[str]:
     return sorted(os.path.basename(i.path) for i in infos if i.type == pafs.FileType.Directory)
 
 
+def file_names(uri: str) -> list[str]:
+    """Names of the visible files directly in a folder; empty when the folder is missing."""
+    filesystem, path = resolve(uri)
+    infos = filesystem.get_file_info(pafs.FileSelector(path, recursive=False, allow_not_found=True))
+    names = [os.path.basename(i.path) for i in infos if i.type == pafs.FileType.File]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def file_sizes(uri: str) -> list[int]:
+    """Bytes of every visible file directly in a folder."""
+    filesystem, path = resolve(uri)
+    infos = filesystem.get_file_info(pafs.FileSelector(path, recursive=False, allow_not_found=True))
+    return [i.size for i in infos
+            if i.type == pafs.FileType.File and not os.path.basename(i.path).startswith(("_", "."))]
+
+
+def make_folder(uri: str) -> str:
+    """Make a folder if it is absent; returns its URI."""
+    filesystem, path = resolve(uri)
+    filesystem.create_dir(path, recursive=True)
+    return uri
+
+
+def write_text(uri: str, text: str) -> None:
+    """Write or replace a small text file in one step, so that no reader sees half of it."""
+    filesystem, path = resolve(uri)
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}-{uuid4().hex}"
+    with filesystem.open_output_stream(draft) as out:
+        out.write(text.encode("utf-8"))
+    filesystem.move(draft, path)
+
+
+def read_text(uri: str) -> str:
+    """The content of a small text file."""
+    filesystem, path = resolve(uri)
+    with filesystem.open_input_stream(path) as file:
+        return file.read().decode("utf-8")
+
+
 def join(root: str, relative: str) -> str:
     """Join a root and a relative path with one '/'."""
     return f"{root.rstrip('/')}/{relative.lstrip('/')}"

@@ -1,8 +1,7 @@
 """Layer tables: Parquet by default, JSON Lines as an interchange format, and DDL.
 
-Batch layers are written with ``overwrite`` so a rerun replaces rather than appends.
-Reads always declare the schema and reread the folder listing, so a frame never
-serves a stale file list.
+Batch layers are written with ``overwrite`` so a rerun replaces rather than appends. Every
+write goes to a folder of its own (see ``commits``), so results read before it stay readable.
 """
 
 from __future__ import annotations
@@ -12,34 +11,86 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from docrecon.schemas import ddl
-from docrecon.sources import fs
+from docrecon.sources import commits, fs
+
+FILE_BYTES = 128 * 1024 * 1024
 
 # Microsecond timestamps survive a JSON round trip only with an explicit format.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by=None,
-                row_group_bytes: int | None = None, table_format: str = "parquet") -> None:
-    """Write a DataFrame as a table (overwriting Parquet by default).
+def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", number: int | None = None,
+                row_group_bytes: int | None = None, table_format: str = "parquet") -> str:
+    """Write a DataFrame to a table and return the folder that holds its rows.
+
+    ``overwrite`` replaces all rows and ``append`` adds to them; a ``number`` adds them as that
+    batch, or replaces the batch if it is run again. Results read earlier stay readable.
 
     ``row_group_bytes`` sets the Parquet row-group size. Readers split Parquet only
     at row-group boundaries, so tables whose readers are CPU-bound per byte (text
     that is parsed next) use small row groups to spread that work over more tasks.
     """
-    writer = df.write.mode(mode).format(table_format)
+    last = commits.last_batch(path)
+    if number is None and mode == "append":
+        number = last + 1
+    folder = commits.new_folder(path, -1, last) if number is None else commits.new_folder(path, number)
+    save_rows(df, folder, row_group_bytes=row_group_bytes, table_format=table_format)
+    if number is None:
+        commits.commit_merge(path, -1, last, folder)
+    else:
+        commits.commit_batch(path, number, folder)
+    return folder
+
+
+def save_rows(df: DataFrame, folder: str, *, partition_by: list[str] | None = None, row_group_bytes: int | None = None,
+              table_format: str = "parquet") -> None:
+    """Write a new data folder."""
+    writer = df.write.format(table_format)
     if row_group_bytes:
         writer = writer.option("parquet.block.size", str(row_group_bytes))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.save(folder)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType,
+def read_parts(spark: SparkSession, parts: list[commits.Part], schema: T.StructType | None,
                table_format: str = "parquet") -> DataFrame:
-    """Snapshot of a layer; a layer that was never written reads as empty."""
-    if not fs.has_data_files(path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(table_format).load(path)
+    """The rows of some parts of a table."""
+    folders = [folder for part in parts if (folder := part.folder)]
+    if not folders:
+        return spark.createDataFrame([], schema or T.StructType([]))
+    reader = spark.read.format(table_format)
+    return (reader.schema(schema) if schema else reader).load(folders)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
+               table_format: str = "parquet") -> DataFrame:
+    """The rows a table holds now; later writes don't change the result. One never written reads as empty."""
+    return read_parts(spark, commits.parts(path), schema, table_format)
+
+
+def compact_table(spark: SparkSession, path: str, schema: T.StructType | None = None, table_format: str = "parquet",
+                  file_bytes: int = FILE_BYTES) -> None:
+    """Merge a table's small files into files of about ``file_bytes``, without changing a row.
+
+    Parts at the start whose files are large already stay as they are, so the work doesn't grow
+    with the table. Streams that write the table or follow its batches go on as before.
+    """
+    held = [(part, fs.file_sizes(part.folder) if part.folder else []) for part in commits.parts(path)]
+    while held and (sizes := held[0][1]) and sum(sizes) >= 0.9 * file_bytes * len(sizes):
+        held.pop(0)
+    files = max(1, round(sum(sum(sizes) for _, sizes in held) / file_bytes))
+    if sum(len(sizes) for _, sizes in held) <= files:
+        return
+    merged, (first, last) = [part for part, _ in held], (held[0][0].first, held[-1][0].last)
+    folder = commits.new_folder(path, first, last)
+    save_rows(read_parts(spark, merged, schema, table_format).coalesce(files), folder, table_format=table_format)
+    commits.commit_merge(path, first, last, folder)
+
+
+def data_files(path: str) -> int:
+    """Number of files that hold the table's rows."""
+    return sum(len(fs.file_sizes(part.folder)) for part in commits.parts(path) if part.folder)
 
 
 def write_layer_json(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
@@ -63,6 +114,13 @@ def read_layer_json(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         raise
 
 
+def register_batch(spark: SparkSession, table: str, number: int, folder: str) -> None:
+    """Let the named table show the rows of ``folder`` as its partition ``batch_id=number``."""
+    partition = f"PARTITION (batch_id={number})"
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}'")
+
+
 def create_tables(spark: SparkSession, namespace: str, root: str, tables: dict, table_format: str = "parquet") -> None:
     """Create the namespace and empty typed tables at fixed locations, if absent.
 

@@ -7,6 +7,7 @@ from docrecon.operators.reconcile import reconcile_claims
 from docrecon.plans.batch import claims_batch_run, read_bronze, read_errors
 from docrecon.plans.policy_job import policy_upsert_job
 from docrecon.plans.workspace import Workspace
+from docrecon.sources.layers import read_table
 
 FORBIDDEN = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|PythonUDF|CartesianProduct|BroadcastNestedLoopJoin")
 
@@ -29,7 +30,7 @@ def test_bytes_are_dropped_before_bronze_is_written(spark, data_dir, scratch):
     ws = Workspace(scratch)
     claims_batch_run(spark, queries.documents(spark, f"{data_dir}/sf0.001"),
                      tables.policy_register(spark, f"{data_dir}/sf0.001"), ws)
-    assert "content" not in spark.read.parquet(ws.intake).columns
+    assert "content" not in read_table(spark, ws.bronze).columns
     assert "content" not in plan_text(read_bronze(spark, ws))
 
 
@@ -43,6 +44,7 @@ def test_batch_rerun_replaces_tables(spark, data_dir, scratch):
     second = claims_batch_run(spark, docs, reg, ws)
     assert (second.gold.count(), read_bronze(spark, ws).count(), read_errors(spark, ws).count()) == counts
     assert counts[0] + counts[2] == docs.count()
+    assert (first.gold.count(), first.bronze.count(), first.errors.count()) == counts
 
 
 def test_policy_job_rerun_gives_same_version(spark, data_dir, scratch):

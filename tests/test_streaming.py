@@ -7,6 +7,7 @@ from docrecon.operators.ingest import extract_pages_without
 from docrecon.plans.batch import read_bronze, read_errors
 from docrecon.plans.workspace import Workspace
 from docrecon.schemas import SILVER
+from docrecon.sources.layers import read_table
 from docrecon.streaming import layers
 from docrecon.streaming.run import claims_stream_run
 from forms import form, register
@@ -108,12 +109,12 @@ def test_replayed_gold_batch_counts_once_and_reads_by_name(spark, scratch):
     counts = []
     for _ in range(2):
         layers.run_until_caught_up([layers.start_status_counts(spark, ws)])
-        counts.append(sorted(map(tuple, spark.read.parquet(ws.table("status_counts")).collect())))
-        silver = spark.read.schema(SILVER).parquet(ws.silver)
+        counts.append(sorted(map(tuple, read_table(spark, ws.table("status_counts")).collect())))
+        silver = read_table(spark, ws.silver, SILVER)
         layers.gold_batch_writer(spark, ws, load)(silver, 0)
     assert counts[0] == counts[1] and sum(n for _, n in counts[0]) == 3
-    spark.catalog.refreshTable(f"{namespace(ws)}.gold")
-    assert spark.table(f"{namespace(ws)}.gold").count() == layers.read_streamed_gold(spark, ws).count() == 3
+    spark.catalog.refreshTable(f"{namespace(ws)}.gold_claims_report")
+    assert spark.table(f"{namespace(ws)}.gold_claims_report").count() == layers.read_streamed_gold(spark, ws).count() == 3
     with pytest.raises(ValueError):
         claims_stream_run(spark, landing, Workspace(scratch + "/other"), load, namespace=namespace(ws))
 
