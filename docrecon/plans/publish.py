@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,24 @@ def publish_layers(spark: SparkSession, layers: Layers, namespace: str, root: st
         getattr(layers, layer).select(*columns(schema)).write.insertInto(f"{namespace}.{name}", overwrite=True)
 
 
+def table_rows(spark: SparkSession, namespace: str) -> DataFrame:
+    """Rows of every published table, read by its name; those of gold for each status.
+
+    A table without rows gives one row with none.
+    """
+    counts = []
+    for name, (layer, _) in PUBLISHED.items():
+        rows, status = spark.table(f"{namespace}.{name}"), F.lit(None).cast("string").alias("claim_status")
+        if layer == "gold":
+            found = rows.groupBy("claim_status").agg(F.count("*").alias("rows"))
+            none = rows.agg(F.count("*").alias("rows")).where("rows = 0").select(status, "rows")
+            found = found.union(none)
+        else:
+            found = rows.agg(F.count("*").alias("rows")).select(status, "rows")
+        counts.append(found.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.union, counts)
+
+
 def table_summary(spark: SparkSession, namespace: str, table_format: str) -> DataFrame:
     """Rows, distinct paths and ingest times of every published table, read by its name."""
     parts = [spark.table(f"{namespace}.{name}").agg(

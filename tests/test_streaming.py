@@ -2,13 +2,16 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from docrecon.operators.ingest import extract_pages_without
 from docrecon.plans.batch import read_bronze, read_errors
+from docrecon.plans.compaction import compact_claim_tables
+from docrecon.plans.publish import table_rows
 from docrecon.plans.workspace import Workspace
 from docrecon.schemas import SILVER
-from docrecon.sources.layers import read_table
-from docrecon.streaming import layers
+from docrecon.sources.layers import read_table, write_table
+from docrecon.streaming import layers, seen_keys
 from docrecon.streaming.run import claims_stream_run
 from forms import form, register
 
@@ -132,3 +135,75 @@ def test_stream_keeps_errors_as_claims(spark, scratch):
                     "intake/0/broken.pdf": "REJECTED - POLICY NOT FOUND",
                     "intake/1/broken.pdf": "FLAGGED - DUPLICATE (UNDER REVIEW)"}
     assert read_errors(spark, ws).count() == 0
+
+
+def land_backlog(landing, n=10):
+    """Made-up claims, of which every third repeats an earlier one."""
+    for i in range(n):
+        land(landing, f"intake/x/c{i}.pdf", form(amount=f"${100 + i % 7}.00", reason=str(i)), 1_770_000_000 + 60 * i)
+
+
+def verdicts(gold):
+    return sorted((r.path, r.claim_status, r.is_duplicate) for r in gold.collect())
+
+
+def test_backlog_is_taken_in_steps_with_the_same_verdicts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(seen_keys, "RUNS", 2)
+    results = []
+    for per_trigger in (100, 1):
+        landing, ws = f"{scratch}/{per_trigger}/landing", Workspace(f"{scratch}/{per_trigger}/ws")
+        land_backlog(landing)
+        claims_stream_run(spark, landing, ws, lambda: register(spark), namespace=namespace(ws),
+                          max_files_per_trigger=1, batches_per_trigger=per_trigger)
+        gold = layers.read_streamed_gold(spark, ws)
+        results.append(verdicts(gold))
+        assert gold.select("batch_id").distinct().count() == (10 if per_trigger == 1 else 1)
+    assert results[0] == results[1] and sum(d for _, _, d in results[0]) == 3
+
+
+def test_memory_reads_few_files_and_can_be_built_from_gold(spark, scratch, monkeypatch):
+    monkeypatch.setattr(seen_keys, "RUNS", 2)
+    ws = Workspace(scratch)
+    silver = lambda keys: spark.createDataFrame([(f"p{k}", k) for k in keys], SILVER.fieldNames()[:1] + ["surrogate_key"])
+    read, old = [], []
+    for batch_id in range(17):
+        batch = silver([f"k{batch_id}", "hot"])
+        known = seen_keys.earlier_keys(spark, ws, batch, batch_id)
+        read.append(len(known.inputFiles()))
+        assert {r.surrogate_key for r in known.collect()} & {f"k{batch_id}", "hot"} == ({"hot"} if batch_id else set())
+        gold = batch.where("surrogate_key <> 'hot'" if batch_id else "true").withColumn("is_duplicate", F.lit(False))
+        write_table(gold.withColumn("batch_id", F.lit(batch_id).cast("long")), ws.gold, number=batch_id)
+        seen_keys.remember(spark, ws, gold, batch_id)
+        old.append(f"k{batch_id}")
+    assert max(read) <= 8 and read[16] <= 4
+    for place in (ws, Workspace(scratch + "/other")):
+        if place is not ws:
+            write_table(read_table(spark, ws.gold), place.gold, number=16)
+        known = seen_keys.earlier_keys(spark, place, silver([*old, "new", "hot"]), 17)
+        assert sorted(r.surrogate_key for r in known.collect()) == sorted([*old, "hot"])
+
+
+def test_tables_are_readable_by_name_while_streams_run_and_after_a_merge(spark, scratch):
+    landing, ws = scratch + "/landing", Workspace(scratch + "/ws")
+    land_backlog(landing, 4)
+    # Made-up unreadable bytes.
+    land(landing, "intake/x/broken.pdf", b"%PDF-1.4\xff\xfe", 1_770_000_000)
+    running = claims_stream_run(spark, landing, ws, lambda: register(spark), namespace=namespace(ws), table_format="orc",
+                                available_now=False, max_files_per_trigger=1)
+    for landed in (4, 9):
+        for query in running:
+            query.processAllAvailable()
+        rows = {}
+        for r in table_rows(spark, namespace(ws)).collect():
+            rows[r.table_name] = rows.get(r.table_name, 0) + r.rows
+        assert rows == {"bronze_claims": landed, "silver_claims": landed, "gold_claims_report": landed, "ingest_errors": 1}
+        by_name = spark.table(f"{namespace(ws)}.gold_claims_report")
+        assert verdicts(by_name) == verdicts(layers.read_streamed_gold(spark, ws, "orc"))
+        earlier = layers.read_streamed_gold(spark, ws, "orc")
+        report = {r.table_name: r for r in compact_claim_tables(spark, ws, "orc").collect()}
+        assert all(r.rows_before == r.rows_after and r.files_after == 1 for r in report.values())
+        assert report["gold"].rows_after == landed
+        land_backlog(landing, 9)
+    for query in running:
+        query.stop()
+    assert earlier.count() == 9 and sum(d for _, _, d in verdicts(earlier)) == 2
