@@ -7,7 +7,6 @@ keeps the weights sparse, and a temperature fitted on rows kept aside calibrates
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -15,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +26,23 @@ SAMPLE_ROWS = 4_000
 LANGUAGE_ROWS = 200
 UNKNOWN = "und"
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letter_ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of all n-grams of the texts, and how many each text has."""
     plain = [f" {_NOT_LETTERS.sub(' ', t.decode().lower()).strip()} " for t in texts]
-    sizes = np.array([len(t) if len(t) > 2 else 0 for t in plain], np.int64)
-    codes = np.frombuffer("".join(t for t in plain if len(t) > 2).encode("utf-32-le"), np.uint32)
-    # An n-gram that reaches into the next text has two spaces in it; its code adds nothing about a language.
+    plain = [t if len(t) > 2 else "" for t in plain]
+    sizes = np.array([len(t) for t in plain], np.int64)
+    codes = np.frombuffer("".join(plain).encode("utf-32-le"), np.uint32)
     pairs = codes * np.uint32(2654435761) + np.roll(codes, -1) * np.uint32(40503)
     triples = pairs * np.uint32(2246822519) + np.roll(codes, -2) * np.uint32(3266489917)
     grams = np.column_stack([codes * np.uint32(2654435769), pairs * np.uint32(2654435769), triples])
-    return ((grams ^ (grams >> np.uint32(15))) * np.uint32(2654435769) >> np.uint32(18)).ravel(), 3 * sizes
+    # N-grams that would reach into the next text are left out: three of every text.
+    inside, ends = np.ones(grams.shape, bool), np.cumsum(sizes)[sizes > 0]
+    inside[ends - 1, 1:] = inside[ends - 2, 2] = False
+    grams = grams[inside]
+    return (grams ^ (grams >> np.uint32(15))) * np.uint32(2654435769) >> np.uint32(18), np.maximum(3 * sizes - 3, 0)
 
 
 @dataclass
