@@ -21,6 +21,7 @@ from docrecon.llm.words import WORD
 
 BLOCK_WORDS = 100
 SHARD_WORDS = 1_000_000
+SMALLEST_BLOCKS = 50
 
 
 def apportion(votes: Sequence[float], seats: int) -> np.ndarray:
@@ -86,7 +87,8 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     Sources, in code point order with null last, have the ``weights`` in turn; together they
     give ``share`` times all words. No document gives more than ``most`` times its words
     (``most`` is a whole number). Texts without words give nothing. Repeated rows count each.
-    Reruns with one seed agree.
+    Reruns with one seed agree. ``block_words`` is the most words of a block; blocks are smaller where
+    the smallest target would get less than ``SMALLEST_BLOCKS`` of them.
     """
     spark = docs.sparkSession
     sized = saved(docs.select(F.col(key).alias("id"), F.col(source).alias("source"),
@@ -96,6 +98,8 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     found.sort(key=lambda r: (r.source is None, r.source or ""))
     sizes = [r.words for r in found]
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(found))], share * sum(sizes), most)
+    # A source of few words needs small blocks to come near its target.
+    block_words = max(1, min(block_words, int(min((t for t in wanted if t), default=0)) // SMALLEST_BLOCKS))
     blocks = apportion(wanted, round(float(wanted.sum()) / block_words))
     quotas = spark.createDataFrame(
         [(r.source, r.words, float(t), int(b)) for r, t, b in zip(found, wanted, blocks, strict=True)],
@@ -104,7 +108,7 @@ def plan_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: s
     order = F.xxhash64("id", "size", F.lit(seed))
     placed = (sized.join(quotas, sized.source.eqNullSafe(quotas.source)).drop(quotas.source)
               .withColumn("shard", F.pmod(F.xxhash64("id", F.lit(seed + 1)),
-                                          F.ceil(F.col("source_size") / shard_words) + 1)))
+                                          F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1)))))
     shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"),
                                                    F.first("blocks").alias("blocks"))
 
