@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from docrecon.llm.components import components
 from docrecon.llm.storage import saved
-from docrecon.llm.vectors import as_matrix, usable_vectors
+from docrecon.llm.vectors import by_length, usable_vectors
 from docrecon.llm.words import mix
 
 COSINE = 0.95
@@ -57,7 +57,7 @@ def buckets(x: np.ndarray, tables: int, axes: int, seed: int = 11) -> np.ndarray
     for table in range(tables):
         near = [nearest_axes(padded, draw) for _ in range(axes)]
         for probe in range(1 + axes):
-            key = np.full(len(x), table, np.uint64)
+            key = np.full(len(x), table + tables * x.shape[1], np.uint64)
             for i, (best, second) in enumerate(near):
                 key = mix(key + (second if probe == i + 1 else best).astype(np.uint64) + np.uint64(1))
             out[:, table, probe] = key
@@ -73,8 +73,8 @@ def link_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     """One row per row of ``rows``: key, ``n_links`` (other vectors with at least this cosine),
     ``component_id`` (smallest key reached by links) and ``kept`` (it is that key).
 
-    Vectors that cannot be compared (null, zero, null or non-finite components, another length,
-    null key) have no links. Rows that repeat a key count as vectors each. Other columns are not read.
+    Vectors that cannot be compared (null, zero, null or non-finite components, null key) have no
+    links, and vectors of different lengths have none between them. Rows that repeat a key count as vectors each. Other columns are not read.
     """
     usable = usable_vectors(rows, key, vector)
     length = F.sqrt(_dot("vector", "vector"))
@@ -83,9 +83,8 @@ def link_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
-                keys = buckets(as_matrix(part.column("vector")), tables, axes)
+            for part, vectors in by_length(batch):
+                keys = buckets(vectors, tables, axes)
                 each = keys.shape[1] * keys.shape[2]
                 nodes = part.column("node").take(pa.array(np.repeat(np.arange(len(keys)), each)))
                 home = np.tile(np.arange(keys.shape[2]) == 0, len(keys) * keys.shape[1])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docrecon.llm.storage import saved
-from docrecon.llm.vectors import as_matrix, usable_vectors
+from docrecon.llm.vectors import by_length, usable_vectors
 from docrecon.llm.words import mix
 
 CURVES = 20
@@ -28,6 +28,7 @@ DIMENSIONS = 6
 BITS = 5
 BLOCK_ROWS = 4096
 TIE_BITS = 20
+LENGTH_BITS = 12
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -63,15 +64,29 @@ def curve_keys(x: np.ndarray, ids: np.ndarray, spread: float, curves: int, seed:
     size = min(DIMENSIONS, x.shape[1])
     hashes = mix(ids.astype(np.int64).view(np.uint64) + np.uint64(1))
     out = np.empty((len(x), curves), np.int64)
+    # Vectors of one length follow each other on a curve.
+    length = x.shape[1] % 2**LENGTH_BITS << BITS * DIMENSIONS + TIE_BITS
     for i in range(curves):
         axes = np.linalg.qr(draw.normal(size=(x.shape[1], size)))[0]
         at = x @ axes / spread + draw.uniform(-0.5, 0.5, size)
         cells = np.clip((at + 3.5) / 7 * 2**BITS, 0, 2**BITS - 1).astype(np.int64)
         ties = (mix(hashes + np.uint64(i)) >> np.uint64(64 - TIE_BITS)).astype(np.int64)
-        out[:, i] = hilbert_keys(cells, BITS) << TIE_BITS | ties
+        out[:, i] = hilbert_keys(cells, BITS) << TIE_BITS | ties | length
     return out
 
 
+def on_sphere(x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as places for candidates and for queries, all at ``radius`` from the origin.
+
+    A candidate gets one more coordinate that makes up for its length, a query is stretched and gets
+    a zero there. So the candidate with the largest inner product is the nearest place, however much
+    the vectors' lengths differ.
+    """
+    square = (x * x).sum(1)
+    rest = np.sqrt(np.maximum(radius**2 - square, 0))
+    return np.column_stack([x, rest]), np.column_stack([x * (radius / np.sqrt(square))[:, None], np.zeros(len(x))])
+
+
 def best_columns(score: np.ndarray, most: int) -> np.ndarray:
     """The columns of the ``most`` highest scores in every row; of equal scores the first columns."""
     best = np.argpartition(-score, most - 1, axis=1)[:, :most]
@@ -88,8 +103,8 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
     each row where ``is_query`` holds.
 
     A query does not find itself; with fewer others it gets them all. Equal scores rank by
-    key. Vectors that cannot be compared (null, zero, null or non-finite components, another
-    length, null key) take no part. Keys are whole numbers; rows that repeat one count once.
+    key. Vectors that cannot be compared (null, zero, null or non-finite components, null key) take
+    no part, and a query meets vectors of its own length only. Keys are whole numbers; rows that repeat one count once.
     """
     usable = usable_vectors(rows, key, vector).withColumn("id", F.col("id").cast("long")).dropDuplicates(["id"])
     # Equal vectors are searched once; of each such group the k + 1 smallest keys can appear in a result.
@@ -101,41 +116,49 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
     queries = saved(asked.join(groups.select("vector", "node"), "vector").select(F.col("id").alias("query_id"), "node"),
                     "queries")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    size = groups.agg(F.count("*").alias("n"), F.avg(square / F.size("vector")).alias("spread")).first()
-    spread = float(size.spread or 1) ** 0.5
+    size = groups.agg(F.count("*").alias("n"), F.max(square).alias("square")).first()
+    radius = float(size.square or 1) ** 0.5
     wanted = queries.select("node").distinct()
     points = groups.select("node", "vector").join(wanted.withColumn("asked", F.lit(True)), "node", "left")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_ROWS):
-                part = batch.slice(start, BLOCK_ROWS)
-                keys = curve_keys(as_matrix(part.column("vector")), np.asarray(part.column("node")), spread, curves)
-                bounds = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * curves)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.ListArray.from_arrays(bounds, pa.array(keys.ravel()))], [*part.schema.names, "keys"])
-
-    placed = saved(points.mapInArrow(place, "node long, vector array<double>, asked boolean, keys array<long>"), "curves")
+            for part, vectors in by_length(batch, BLOCK_ROWS):
+                bounds, nodes = pa.array(np.arange(len(part) + 1, dtype=np.int32) * curves), np.asarray(part.column("node"))
+                keys, query_keys = (curve_keys(x, nodes, radius / x.shape[1]**0.5, curves) for x in on_sphere(vectors, radius))
+                # On every other curve a query starts from its own vector, amid those that are almost equal to it.
+                query_keys[:, ::2] = keys[:, ::2]
+                lists = [pa.ListArray.from_arrays(bounds, pa.array(k.ravel())) for k in (keys, query_keys)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *lists], [*part.schema.names, "keys", "query_keys"])
+
+    placed = saved(points.mapInArrow(place, "node long, vector array<double>, asked boolean, keys array<long>, "
+                                            "query_keys array<long>"), "curves")
     # Small tables have fewer segments, so that a segment alone can answer a query.
     segments = max(1, min(segments, size.n // (k + 1)))
     shares = [i / segments for i in range(1, segments)] or [1.0]
     # One row of boundaries for each curve.
     cuts = placed.agg(*(F.percentile_approx(F.col("keys")[i], shares, 10_000) for i in range(curves))).first()
     cuts = [list(c) if c else [] for c in cuts]
-    segment = F.transform(F.lit(cuts) if size.n else F.array().cast("array<array<long>>"),
-                          lambda c, i: F.size(F.filter(c, lambda bound: bound < F.col("keys")[i])))
-    on_curve = placed.select("node", "vector", "asked", F.posexplode(segment).alias("curve", "segment"))
+
+    def on_curve(rows: DataFrame, keys: str) -> DataFrame:
+        segment = F.transform(F.lit(cuts) if size.n else F.array().cast("array<array<long>>"),
+                              lambda c, i: F.size(F.filter(c, lambda bound: bound < F.col(keys)[i])))
+        return rows.select("node", "vector", F.posexplode(segment).alias("curve", "segment"))
 
     # A segment of many vectors is searched in blocks, so a group never holds more than about two.
     blocks = int(size.n // (segments * BLOCK_ROWS)) + 1
-    held = on_curve.select("curve", "segment", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"),
+    held = on_curve(placed, "keys").select("curve", "segment", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"),
                            "node", "vector", F.lit(False).alias("asks"))
-    asking = (on_curve.where("asked")
+    asking = (on_curve(placed.where("asked"), "query_keys")
               .select("curve", F.explode(F.sequence(F.col("segment") - 1, F.col("segment") + 1)).alias("segment"),
                       F.lit(list(range(blocks))).alias("blocks"), "node", "vector")
               .select("curve", "segment", F.explode("blocks").alias("block"), "node", "vector", F.lit(True)))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
+        lengths = group.vector.map(len)
+        return pd.concat([compare_equal(part) for _, part in group.groupby(lengths)])
+
+    def compare_equal(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node")
         asks = group.asks.to_numpy()
         if asks.all() or not asks.any():

@@ -86,3 +86,35 @@ def test_components_of_chains_and_stars(spark):
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert len({found[i] for i in range(41)}) == 1 and len({found[i] for i in range(100, 120)}) == 1
     assert found[0] != found[100] and len(found) == 61
+
+
+def test_vectors_meet_those_of_their_own_length(spark):
+    draw = np.random.default_rng(5)
+    sizes = [8] * 200 + [5] * 60
+    x = [draw.normal(size=n).astype(np.float32) for n in sizes]
+    x[3], x[230], x[231] = x[7] * 2, x[210] * 3, x[210]
+    rows = spark.createDataFrame([(i, v.tolist(), "n") for i, v in enumerate(x)], SCHEMA).repartition(3)
+    links = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(rows).collect()}
+    found = {}
+    for r in search(rows, F.col("vec_id") % 10 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for i, n in enumerate(sizes):
+        same = [j for j, m in enumerate(sizes) if m == n and j != i]
+        score = {j: float(x[i].astype(float) @ x[j].astype(float)) for j in same}
+        near = [j for j in same if score[j] >= 0.95 * np.linalg.norm(x[i].astype(float)) * np.linalg.norm(x[j].astype(float))]
+        assert links[i][0] == len(near)
+        if i % 10 == 0:
+            assert found[i] <= set(same)
+            hits += len(found[i] & set(sorted(same, key=lambda j: (-score[j], j))[:20]))
+    assert links[231] == links[230] == (2, 210) and hits >= 0.9 * 20 * 26
+
+
+def test_search_recall_with_very_different_norms(spark):
+    draw = np.random.default_rng(6)
+    x = (draw.normal(size=(3000, 32)) * np.exp(draw.normal(size=(3000, 1)))).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist(), "n") for i, v in enumerate(x)], SCHEMA)
+    found = {(r.query_id, r.vec_id) for r in search(rows, F.col("vec_id") % 60 == 0).collect()}
+    best = {(q, int(i)) for q in range(0, 3000, 60)
+            for i in [i for i in np.argsort(-(x.astype(float) @ x[q].astype(float))) if i != q][:20]}
+    assert len(found & best) >= 0.9 * len(best)
