@@ -1,7 +1,7 @@
 """The gold stream's memory: the content key of every claim so far, once, with its first batch.
 
 A batch adds the keys that are new in it. Every ``RUNS`` batches their files are merged, and
-every ``RUNS`` merges again, so a long history lies in few runs. Merged runs are divided into
+every ``RUNS`` merges again, so a long history lies in few runs. The larger runs are divided into
 buckets by a hash of the key, and a batch reads only the buckets that its own keys fall into.
 Gold alone is enough to build the memory anew.
 """
@@ -39,7 +39,10 @@ def _read(spark: SparkSession, runs: list[commits.Part], buckets: set[int] | Non
 
 def _merge(keys: DataFrame, ws: Workspace, first: int, last: int) -> None:
     folder = commits.new_folder(ws.seen_keys, first, last)
-    save_rows(keys.withColumn("bucket", _bucket()).repartition("bucket"), folder, partition_by=["bucket"])
+    if last - first < RUNS:
+        save_rows(keys.coalesce(1), folder)
+    else:
+        save_rows(keys.withColumn("bucket", _bucket()).repartition("bucket"), folder, partition_by=["bucket"])
     commits.commit_merge(ws.seen_keys, first, last, folder)
 
 
