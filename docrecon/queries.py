@@ -23,11 +23,11 @@ from pyspark.sql import types as T
 from docrecon import tables
 from docrecon.functions import fields as fl
 from docrecon.functions.text import normalize_name, normalize_reference
-from docrecon.operators import audit, dedup, history, ingest, policies, reports, routing
+from docrecon.operators import audit, dedup, findings, history, ingest, policies, reports, routing
 from docrecon.operators import reconcile as rc
 from docrecon.operators.silver import preset_differences as _preset_differences
 from docrecon.operators.silver import raw_fields, silver_claims as _silver_claims
-from docrecon.plans import batch, publish
+from docrecon.plans import batch, migration, publish
 from docrecon.plans.policy_job import policy_upsert_job as _policy_upsert_job
 from docrecon.plans.waves import reconcile_with_policy_updates as _waves
 from docrecon.plans.workspace import Workspace
@@ -504,6 +504,24 @@ def verdict_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.verdict_history(verdicts_of(spark, folder, "verdict_history"), tables.audit_decisions(spark, folder))
 
 
+def approved_claims_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved claims with faults that no verdict rule stopped."""
+    return findings.approved_claims_audit(current_of(spark, folder, "approved_claims_audit"), policies_of(spark, folder))
+
+
+def altered_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims that repeat an earlier one but for a single changed detail."""
+    return findings.altered_resubmissions(parsed_claims(spark, folder, "altered_resubmissions", reasons=True))
+
+
+def migrate_field_grammar(spark: SparkSession, folder: str) -> DataFrame:
+    """Each claim's status before and after its stored text is parsed with the notebook grammar."""
+    committed(spark, folder, "migrate_field_grammar")
+    ws = workspace(spark, "migrate_field_grammar", folder)
+    return migration.migrate_field_grammar(spark, tables.policy_register(spark, folder), tables.audit_decisions(spark, folder),
+                                           ws, Workspace(ws.table("notebook_grammar")))
+
+
 def cumulative_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Policies whose approved claims together pass the limit, and the claim that did it."""
     current = current_of(spark, folder, "cumulative_coverage")
