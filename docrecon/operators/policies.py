@@ -9,9 +9,8 @@ pre-aggregates map-side; a key repeated on many lines never lands in one task.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docrecon.functions.text import normalize_reference, strip_ws
@@ -62,7 +61,7 @@ def validate_policies(changes: DataFrame) -> DataFrame:
     key = F.upper(strip_ws(F.col("reference_no")))
     given_holder = strip_ws(F.col("policyholder"))
 
-    def given_or(col: str, default) -> F.Column:
+    def given_or(col: str, default) -> Column:
         return F.when(F.col(col).isNull(), F.lit(default)).otherwise(strip_ws(F.col(col)))
 
     normalized = once.select(
@@ -99,28 +98,6 @@ def upsert_policies(current: DataFrame, validated: DataFrame) -> DataFrame:
     return untouched.unionByName(latest.select(*POLICY_COLUMNS, "change_seq"))
 
 
-def version_changes(registers: list[tuple[int, DataFrame]]) -> DataFrame:
-    """Keys that each register version inserted or updated, with the version's number of policies.
-
-    ``registers`` are consecutive versions, oldest first. A version without changed keys,
-    such as the first, gives one row with a null key. Equal values are no change.
-    """
-    rows = reduce(DataFrame.unionByName, [policies.select(F.lit(version).alias("version"), *POLICY_COLUMNS)
-                                          for version, policies in registers])
-    sizes = reduce(DataFrame.unionByName, [policies.agg(F.count("*").alias("policies"))
-                                           .select(F.lit(version).alias("version"), "policies")
-                                           for version, policies in registers])
-    before = F.lag(F.struct("version", *ATTRIBUTES)).over(Window.partitionBy("reference_no").orderBy("version"))
-    known = F.col("before.version").eqNullSafe(F.col("version") - 1)
-    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"before.{c}")) for c in ATTRIBUTES])
-    changed = (rows.withColumn("before", before).where((F.col("version") > registers[0][0]) & ~(known & same))
-               .select("version", "reference_no", F.when(known, "updated").otherwise("inserted").alias("change")))
-    quiet = sizes.join(changed.select("version").distinct(), "version", "left_anti")
-    return (changed.join(F.broadcast(sizes), "version")
-            .select("version", "policies", "reference_no", "change")
-            .unionByName(quiet, allowMissingColumns=True))
-
-
 def lookup_policies(silver: DataFrame, policies: DataFrame) -> DataFrame:
     """One row per distinct cited reference with its policy, if any."""
     keys = silver.select("reference_no").where(F.col("reference_no").isNotNull()).distinct()

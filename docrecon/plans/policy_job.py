@@ -1,7 +1,7 @@
 """Policy maintenance: validate change requests, upsert, write a new register version.
 
-The register is never modified in place. Each run writes the next free version (Parquet,
-under one root of its own) and a report of refused changes that bears the version and a
+The register is never modified in place. Each run writes the next free version (the keys it
+changed, see ``register_versions``) and a report of refused changes that bears the version and a
 fingerprint of the run's inputs. A rerun on the same inputs finds that report and writes
 the same version again; every other version stays readable.
 """
@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docrecon.operators.policies import one_policy_per_key, upsert_policies, validate_policies, version_changes
+from docrecon.operators.policies import one_policy_per_key, upsert_policies, validate_policies
 from docrecon.plans.workspace import Workspace
-from docrecon.schemas import POLICIES, POLICY_COLUMNS
 from docrecon.sources.fs import join, subfolders
 from docrecon.sources.layers import read_table, write_table
-from docrecon.sources.policies_csv import version_path, versions
+from docrecon.sources.register_versions import add_version, read_version, version_history, versions
 
 
 @dataclass
@@ -50,10 +49,8 @@ def policy_upsert_job(spark: SparkSession, register: DataFrame, changes: DataFra
     validated = validate_policies(changes)
     refused_path = join(ws.policy_refusals, f"v{version:06d}-{inputs}")
     write_table(validated.where("NOT is_valid"), refused_path)
-    target = version_path(root, version)
-    upserted = upsert_policies(one_policy_per_key(register), validated)
-    write_table(upserted.select(*POLICY_COLUMNS), target)
-    return PolicyVersion(version=version, policies=read_table(spark, target, POLICIES),
+    add_version(spark, root, upsert_policies(one_policy_per_key(register), validated), version)
+    return PolicyVersion(version=version, policies=read_version(spark, root, version),
                          refused=read_table(spark, refused_path, validated.schema))
 
 
@@ -70,9 +67,9 @@ def policy_version_history(spark: SparkSession, register: DataFrame, changes: Da
     write_table(changes, log)
     changes = read_table(spark, log, changes.schema)
     if not versions(root):
-        write_table(one_policy_per_key(register).select(*POLICY_COLUMNS), version_path(root, 1))
-    written = [PolicyVersion(1, read_table(spark, version_path(root, 1), POLICIES), None)]
+        add_version(spark, root, one_policy_per_key(register), 1)
+    policies = read_version(spark, root, 1)
     for run in range(1, runs + 1):
-        written.append(policy_upsert_job(spark, written[-1].policies.withColumn("line_no", F.lit(1)),
-                                         changes.where(F.col("run") == run).drop("run"), ws, f"run {run}"))
-    return version_changes([(v.version, v.policies) for v in written])
+        policies = policy_upsert_job(spark, policies.withColumn("line_no", F.lit(1)),
+                                     changes.where(F.col("run") == run).drop("run"), ws, f"run {run}").policies
+    return version_history(spark, root)

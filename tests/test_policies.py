@@ -1,15 +1,19 @@
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import types as T
 
 from docrecon.operators.policies import (lookup_policies, one_policy_per_key, register_conflicts, upsert_policies,
                                          validate_policies)
 from docrecon.plans.policy_job import policy_version_history
 from docrecon.plans.workspace import Workspace
-from docrecon.schemas import POLICY_CHANGES, SILVER
-from docrecon.sources.policies_csv import versions
+from docrecon.schemas import POLICIES, POLICY_CHANGES, SILVER
+from docrecon.sources import commits, register_versions
+from docrecon.sources.layers import read_parts
+from docrecon.sources.register_versions import versions
 from forms import register
 
 CHANGES = [
@@ -78,4 +82,20 @@ def test_version_history_of_maintenance_runs(spark, scratch):
         history = policy_version_history(spark, register(spark), changes, 5, Workspace(scratch))
         assert sorted(map(tuple, history.collect()), key=str) == expected
     (inputs,) = [name for name in os.listdir(scratch) if name.startswith("history-")]
-    assert versions(f"{scratch}/{inputs}/policy_versions") == [1, 2, 3, 4, 5, 6]
+    root = f"{scratch}/{inputs}/policy_versions"
+    assert versions(root) == [1, 2, 3, 4, 5, 6]
+    assert [read_parts(spark, commits.batches(root, [v]), register_versions.CHANGES).count() for v in versions(root)] == [4, 2, 0, 0, 1, 0]
+
+
+@pytest.mark.parametrize("base_every", [16, 2])
+def test_every_version_can_be_read_as_of_its_number(spark, scratch, monkeypatch, base_every):
+    monkeypatch.setattr(register_versions, "BASE_EVERY", base_every)
+    draw, written = random.Random(3), []
+    for version in range(1, 6):
+        rows = [(f"POL-{i}", draw.choice(["A", None]), None, draw.choice(["Active", "Expired"]), None, None)
+                for i in range(12) if draw.random() < 0.7]
+        register_versions.add_version(spark, scratch, spark.createDataFrame(rows, POLICIES), version)
+        written.append(sorted(rows))
+    assert [sorted(map(tuple, register_versions.read_version(spark, scratch, v).collect())) for v in range(6)] == [[], *written]
+    sizes = {r.version: r.policies for r in register_versions.version_history(spark, scratch).collect()}
+    assert sizes == {v: len(rows) for v, rows in enumerate(written, 1)}
