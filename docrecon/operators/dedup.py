@@ -11,7 +11,7 @@ spread. No step groups all rows of one key into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docrecon.functions.labels import utc_date
@@ -19,6 +19,7 @@ from docrecon.operators.skew import (HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS, hot_keys,
                                      left_join_hot_split, rank_within_key)
 
 KEY = "surrogate_key"
+MOST_FILTER_BITS = 1 << 28
 ORDER = ["ingested_time", "path"]
 
 
@@ -34,8 +35,38 @@ def first_submissions(silver: DataFrame) -> DataFrame:
                     "submissions", "last_time"))
 
 
+def filter_bits(rows: int) -> int:
+    """Size of the filter for so many rows: 16 bits for each, up to ``MOST_FILTER_BITS``."""
+    return min(1 << max(16 * rows, 1 << 16).bit_length(), MOST_FILTER_BITS)
+
+
+def repeated_slots(silver: DataFrame, slot: Column) -> DataFrame:
+    """A filter of the keys that may repeat: bitmaps of the slots that several rows fall into.
+
+    Only slot numbers are shuffled for it.
+    """
+    slots = silver.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).where("n > 1")
+    return (slots.groupBy(F.bitmap_bucket_number("slot").alias("_page"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits")))
+
+
 def flag_duplicates(silver: DataFrame) -> DataFrame:
-    """Silver rows plus ``is_duplicate``."""
+    """Silver rows plus ``is_duplicate``.
+
+    Most keys occur once. A small filter tells their rows apart, and these are done where they
+    are; only rows whose key may repeat are shuffled for an exact check. ``silver`` is read
+    several times, so it should be a written table.
+    """
+    slot = F.pmod(F.xxhash64(KEY), F.lit(filter_bits(silver.count())))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    tagged = (silver.withColumn("_page", F.bitmap_bucket_number(slot)).join(F.broadcast(repeated_slots(silver, slot)), "_page", "left")
+              .withColumn("_may_repeat", F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))))
+    once, rest = (tagged.where(which).select(*silver.columns) for which in ("NOT _may_repeat", "_may_repeat"))
+    return once.withColumn("is_duplicate", F.lit(False)).unionByName(_check_duplicates(rest))
+
+
+def _check_duplicates(silver: DataFrame) -> DataFrame:
     originals = first_submissions(silver).select(F.col("original_path").alias("_original_path"),
                                                  F.lit(True).alias("_is_original"))
     return (silver.join(originals, F.col("path") == F.col("_original_path"), "left")

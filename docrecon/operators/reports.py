@@ -23,7 +23,8 @@ def status_counts(gold: DataFrame) -> DataFrame:
 
 def approval_rate_column(approved, total):
     """Truncated whole percent, exact in integers; null when there are no claims."""
-    return F.when(total > 0, F.floor(approved * F.lit(100) / total).cast("int")).otherwise(F.lit(None).cast("int"))
+    remainder = approved * 100 % total
+    return F.when(total > 0, ((approved * 100 - remainder) / total).cast("int"))
 
 
 def claim_kpis(current: DataFrame) -> DataFrame:

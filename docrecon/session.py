@@ -60,5 +60,5 @@ def work_root(spark: SparkSession, job: str, source: str) -> str:
     The same job over the same input always lands in the same place, so a rerun
     replaces its tables instead of adding a second copy.
     """
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha256(source.encode("utf-8")).hexdigest()
     return f"{checkpoint_dir(spark)}/docrecon/{job}/{tag}"

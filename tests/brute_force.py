@@ -1,23 +1,83 @@
 """A plain-Python statement of the claim rules, used to check the Spark jobs.
 
-It processes one document at a time with ``re`` (ASCII classes, as the grammars
-intend) and ``hashlib``; it is deliberately naive and only suited to small inputs.
+It reads one document at a time, character by character, from a description of the labels and
+values; it is deliberately naive and only suited to small inputs.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
+import string
 from decimal import Decimal, InvalidOperation
 
-A = re.ASCII
-REF = re.compile(r"(?i)Reference\s*(?:Number|No)?\s*:\s*([A-Z0-9-]+)", A)
-NAME = re.compile(r"(?i)(?:Claimant\s*(?:Name)?|Name)\s*:\s*([A-Za-z \t.'-]+)", A)
-DATE1 = re.compile(r"(?i)(?:Claim\s*)?Date\s*:\s*(\d{4}-\d{2}-\d{2})", A)
-DATE2 = re.compile(r"(?i)(?:Claim\s*)?Date\s*:\s*(\d{2}/\d{2}/\d{4})", A)
-AMOUNT = re.compile(r"(?i)(?:Claim\s*)?Amount\s*:\s*\$?([\d,]+(?:\.\d{2})?)", A)
-REASON = re.compile(r"(?i)Reason\s*(?:for\s*Claim)?\s*:\s*([^\n]+)", A)
 WS = " \t\r\n\f\v"
+ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+# Labels as steps: a word, SPACE (any white space, or none), or a tuple of alternatives.
+SPACE = object()
+END = [SPACE, ":", SPACE]
+REFERENCE = ["reference", SPACE, (["number"], ["no"], []), *END]
+CLAIMANT = [(["claimant", SPACE, (["name"], [])], ["name"]), *END]
+DATE = [(["claim", SPACE], []), "date", *END]
+AMOUNT = [(["claim", SPACE], []), "amount", *END, (["$"], [])]
+REASON = ["reason", SPACE, (["for", SPACE, "claim"], []), *END]
+
+
+def ends(text: str, at: int, steps: list):
+    """Every place where the steps can end if they begin at ``at``, the most taken first."""
+    if not steps:
+        yield at
+        return
+    step, rest = steps[0], steps[1:]
+    if step is SPACE:
+        last = at
+        while last < len(text) and text[last] in WS:
+            last += 1
+        for end in range(last, at - 1, -1):
+            yield from ends(text, end, rest)
+    elif isinstance(step, tuple):
+        for option in step:
+            yield from ends(text, at, option + rest)
+    elif text.startswith(step, at):
+        yield from ends(text, at + len(step), rest)
+
+
+def labelled(text: str, label: list, value) -> str | None:
+    """The value after the first label that has one."""
+    lower = text.translate(ASCII_LOWER)
+    for at, letter in enumerate(lower):
+        if letter in "rcnda":
+            for end in ends(lower, at, label):
+                if found := value(text, end):
+                    return found
+    return None
+
+
+def run_of(characters: str):
+    def value(text: str, at: int) -> str:
+        end = at
+        while end < len(text) and text[end] in characters:
+            end += 1
+        return text[at:end]
+    return value
+
+
+def shaped(shape: str):
+    """Text like ``shape``, where 9 stands for any digit."""
+    def value(text: str, at: int) -> str | None:
+        found = text[at:at + len(shape)]
+        same = len(found) == len(shape) and all(c in string.digits if s == "9" else c == s for c, s in zip(found, shape))
+        return found if same else None
+    return value
+
+
+def money(text: str, at: int) -> str:
+    whole = run_of(string.digits + ",")(text, at)
+    return whole and whole + (shaped(".99")(text, at + len(whole)) or "")
+
+
+def line(text: str, at: int) -> str:
+    return text[at:].split("\n", 1)[0]
 
 
 def is_document(path: str, length: int) -> bool:
@@ -42,26 +102,19 @@ def title(name: str) -> str:
 
 
 def parse(text: str) -> dict:
-    m = REF.search(text)
-    ref = m.group(1).strip(WS).upper() if m else None
-    m = NAME.search(text)
-    name = m.group(1).strip(" \t") if m else None
+    ref = labelled(text, REFERENCE, run_of(string.ascii_letters + string.digits + "-"))
+    ref = ref.upper() if ref else None
+    name = (labelled(text, CLAIMANT, run_of(string.ascii_letters + " \t.'-")) or "").strip(" \t")
     name = title(name) if name else None
-    m = DATE1.search(text) or DATE2.search(text)
-    date = m.group(1) if m else None
-    m = AMOUNT.search(text)
-    amount = None
-    if m:
-        digits = m.group(1).replace(",", "")
-        try:
-            amount = Decimal(digits).quantize(Decimal("0.01")) if digits else None
-        except InvalidOperation:
-            amount = None
-        if amount is not None and len(str(int(amount))) > 16:
-            amount = None
-    m = REASON.search(text)
-    reason = m.group(1).strip(WS) if m else None
-    reason = reason or None
+    date = labelled(text, DATE, shaped("9999-99-99")) or labelled(text, DATE, shaped("99/99/9999"))
+    digits = (labelled(text, AMOUNT, money) or "").replace(",", "")
+    try:
+        amount = Decimal(digits).quantize(Decimal("0.01")) if digits else None
+    except InvalidOperation:
+        amount = None
+    if amount is not None and len(str(int(amount))) > 16:
+        amount = None
+    reason = (labelled(text, REASON, line) or "").strip(WS) or None
     amount_text = ""
     if amount is not None:
         amount_text = f"{amount:.2f}"[:-1] if f"{amount:.2f}".endswith("0") else f"{amount:.2f}"

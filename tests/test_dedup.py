@@ -1,12 +1,17 @@
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from brute_force import decode, is_document, parse
 from docrecon import queries
+from docrecon.operators import dedup
 from docrecon.operators.dedup import flag_seen_keys, resubmission_lag
+from docrecon.sources.layers import read_table, write_table
+from forms import BASE_TIME
 
 CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -50,3 +55,28 @@ def test_flag_seen_keys_matches_plain_python(spark, data_dir):
     before = silver.ingested_time < CUTOFF
     forced = flag_seen_keys(silver.where(~before), silver.where(before), hot_min_rows=1)
     assert {r.path: r.seen_before for r in forced.collect()} == expected
+
+
+@pytest.mark.parametrize("bits", [1 << 28, 1 << 10, 4])
+def test_flags_do_not_depend_on_the_size_of_the_filter(spark, monkeypatch, bits):
+    monkeypatch.setattr(dedup, "MOST_FILTER_BITS", bits)
+    draw = random.Random(bits)
+    rows = [(f"p{i:03}", BASE_TIME + dt.timedelta(minutes=draw.randrange(50)), f"k{draw.randrange(900)}") for i in range(500)]
+    first = {}
+    for path, at, key in rows:
+        first[key] = min(first.get(key, (at, path)), (at, path))
+    silver = spark.createDataFrame(rows, "path string, ingested_time timestamp, surrogate_key string").withColumn(
+        "reference_no", F.lit("r"))
+    found = dedup.flag_duplicates(silver).collect()
+    assert {r.path: r.is_duplicate for r in found} == {path: first[key] != (at, path) for path, at, key in rows}
+    assert len(found) == 500 and dedup.flag_duplicates(silver.limit(0)).count() == 0
+
+
+def test_rows_of_unique_keys_stay_where_they_are(spark, scratch):
+    rows = [(f"p{i}", None, f"k{max(i, 10)}", "r") for i in range(4000)]
+    write_table(spark.createDataFrame(rows, "path string, ingested_time timestamp, surrogate_key string, reference_no string"), scratch)
+    silver = read_table(spark, scratch)
+    slots = dedup.repeated_slots(silver, F.pmod(F.xxhash64("surrogate_key"), F.lit(dedup.filter_bits(4000))))
+    held = slots.select(F.sum(F.bitmap_count("_bits"))).first()[0]
+    # The repeated key and the few unique ones that share a slot.
+    assert 1 <= held <= 400
