@@ -60,7 +60,10 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document with its token ids (packed 32-bit integers) and their number."""
+    """Every document with its token ids (``ids``, packed 32-bit integers) and their number (``n_tokens``).
+
+    Columns of these names are replaced.
+    """
     return bpe.encode(docs, vocabulary_path()).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 
 
