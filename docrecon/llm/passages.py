@@ -2,8 +2,9 @@
 
 Every window of 50 words is routed by the smallest hash among its eight-word sequences, so
 equal windows from all documents meet in one shard, and consecutive windows mostly travel
-together. Only keys that several texts have are followed up. Each shard builds an FM-index
-of its passages and searches them backwards in it for their earliest document.
+together. Only keys that several texts have are followed up. Each shard builds an FM-index of
+its passages and streams them against it: where 50 words or more match an earlier document,
+they are a repeat.
 """
 
 from __future__ import annotations
@@ -124,10 +125,11 @@ def search_shards(passages: DataFrame, shard: Column, window: int) -> DataFrame:
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         sequences = [np.frombuffer(w, np.uint64) for w in rows.words]
-        index = SequenceIndex(sequences, rows.id.to_numpy(), window)
+        ids = rows.id.to_numpy()
         out = []
-        for row, words, first in zip(rows.itertuples(), sequences, index.first_owners(), strict=True):
-            earlier = first < row.id
+        for row, words, lengths in zip(rows.itertuples(), sequences, SequenceIndex(sequences, ids).matches(sequences, ids),
+                                       strict=True):
+            earlier = lengths[:len(words) - window + 1] >= window
             out += [(row.id, row.begin + a, row.salts, row.shard_key, words[a:b - 1 + window].tobytes(), True)
                     for a, b in spans(earlier)]
             if row.salts > 1:
