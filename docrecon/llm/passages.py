@@ -124,12 +124,15 @@ def search_shards(passages: DataFrame, shard: Column, window: int) -> DataFrame:
     shard has (true), and the parts of passages with several salts that no such document has (false)."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        sequences = [np.frombuffer(w, np.uint64) for w in rows.words]
-        ids = rows.id.to_numpy()
+        # Of equal passages only the first is indexed and streamed; in the others every window is a repeat.
+        passage, contents = pd.factorize(rows.words)
+        firsts = rows.id.groupby(passage).min().to_numpy()
+        sequences = [np.frombuffer(w, np.uint64) for w in contents]
+        lengths = SequenceIndex(sequences, firsts).matches(sequences, firsts)
         out = []
-        for row, words, lengths in zip(rows.itertuples(), sequences, SequenceIndex(sequences, ids).matches(sequences, ids),
-                                       strict=True):
-            earlier = lengths[:len(words) - window + 1] >= window
+        for row, at in zip(rows.itertuples(), passage, strict=True):
+            words = sequences[at]
+            earlier = (lengths[at][:len(words) - window + 1] >= window) | (row.id > firsts[at])
             out += [(row.id, row.begin + a, row.salts, row.shard_key, words[a:b - 1 + window].tobytes(), True)
                     for a, b in spans(earlier)]
             if row.salts > 1:
