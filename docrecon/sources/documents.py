@@ -5,6 +5,9 @@ not begin with ``_`` or ``.``, and is not empty. The scan declares its four-colu
 schema instead of inferring it and filters names by the ``*.pdf`` glob; the same
 rule is applied again as a column predicate so that a table already holding a
 file listing (same schema) is filtered identically.
+
+Millions of small files are slow to list and to open one by one. They can be landed in bundles
+instead: Parquet files of such listings, with many documents each.
 """
 
 from __future__ import annotations
@@ -41,20 +44,23 @@ def _relative_path(path: Column, folder: str) -> Column:
 
 
 def read_documents(spark: SparkSession, folder: str, *, stream: bool = False,
-                   max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, max_file_age: str | None = None,
+                   bundled: bool = False) -> DataFrame:
     """Scan (or stream) a landing folder as documents, paths relative to the folder.
 
     In streaming mode each new file is taken once, in modification-time order, and
-    the query's checkpoint remembers which files were seen.
+    the query's checkpoint remembers which files were seen. With ``bundled`` the files are
+    bundles, and the documents in them keep the paths that they have there.
     """
     reader = spark.readStream if stream else spark.read
-    reader = (reader.format("binaryFile").schema(DOCUMENTS)
-              .option("pathGlobFilter", PDF_GLOB)
-              .option("recursiveFileLookup", "true"))
+    reader = reader.schema(DOCUMENTS).option("recursiveFileLookup", "true")
+    reader = reader.format("parquet") if bundled else reader.format("binaryFile").option("pathGlobFilter", PDF_GLOB)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if stream and max_file_age:
         reader = reader.option("maxFileAge", max_file_age)
     scanned = reader.load(folder)
+    if bundled:
+        return documents_from_listing(scanned)
     return (scanned.withColumn("path", _relative_path(F.col("path"), folder))
             .where(is_document()).select(*columns(DOCUMENTS)))

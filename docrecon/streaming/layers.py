@@ -94,14 +94,15 @@ def _show(spark: SparkSession, names: Mapping[str, str] | None, table: str, batc
 def start_bronze(spark: SparkSession, landing: str, ws: Workspace, *, available_now: bool = True,
                  max_files_per_trigger: int | None = None,
                  extractor: Callable[[DataFrame], DataFrame] = extract_text, on_error: str = "separate",
-                 names: Mapping[str, str] | None = None, table_format: str = "parquet") -> StreamingQuery:
-    """Landing folder to bronze and the error table.
+                 names: Mapping[str, str] | None = None, table_format: str = "parquet",
+                 bundled: bool = False) -> StreamingQuery:
+    """Landing folder, of single documents or of bundles (see ``read_documents``), to bronze and the error table.
 
     ``extractor`` adds ``raw_text`` and ``extract_error`` to the documents, and ``on_error``
     says what becomes of those with an error (see ``handle_errors``).
     """
     docs = read_documents(spark, landing, stream=True, max_files_per_trigger=max_files_per_trigger,
-                          max_file_age=MAX_FILE_AGE)
+                          max_file_age=MAX_FILE_AGE, bundled=bundled)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         written = write_documents(handle_errors(extractor(batch), on_error), ws, number=batch_id, table_format=table_format)

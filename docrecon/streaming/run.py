@@ -21,6 +21,7 @@ def claims_stream_run(spark: SparkSession, landing: str, ws: Workspace, load_reg
                       max_files_per_trigger: int | None = None,
                       batches_per_trigger: int = layers.BATCHES_PER_TRIGGER,
                       extractor: Callable[[DataFrame], DataFrame] = extract_text, on_error: str = "separate",
+                      bundled: bool = False,
                       **hot) -> list[StreamingQuery]:
     """Create the namespace and its tables if absent, then run bronze, silver and gold.
 
@@ -30,7 +31,7 @@ def claims_stream_run(spark: SparkSession, landing: str, ws: Workspace, load_reg
 
     ``max_files_per_trigger`` bounds how many landed files one micro-batch of the bronze query
     takes, and ``batches_per_trigger`` how many batches of the layer before one of the others
-    takes; neither changes a verdict. ``extractor`` and ``on_error`` are those of ``start_bronze``.
+    takes; neither changes a verdict. ``extractor``, ``on_error`` and ``bundled`` are those of ``start_bronze``.
 
     Every batch is readable by table name in ``namespace`` once it is committed, while the
     queries run. All tables are written in ``table_format``.
@@ -48,7 +49,7 @@ def claims_stream_run(spark: SparkSession, landing: str, ws: Workspace, load_reg
 
     return [
         start(layers.start_bronze(spark, landing, ws, max_files_per_trigger=max_files_per_trigger,
-                                  extractor=extractor, on_error=on_error, **options)),
+                                  extractor=extractor, on_error=on_error, bundled=bundled, **options)),
         start(layers.start_silver(spark, ws, batches_per_trigger=batches_per_trigger, **options)),
         start(layers.start_gold(spark, ws, load_register, batches_per_trigger=batches_per_trigger, **options, **hot)),
     ]

@@ -207,3 +207,21 @@ def test_tables_are_readable_by_name_while_streams_run_and_after_a_merge(spark,
     for query in running:
         query.stop()
     assert earlier.count() == 9 and sum(d for _, _, d in verdicts(earlier)) == 2
+
+
+def test_bundles_stream_like_single_documents(spark, scratch):
+    # The last document is made-up unreadable bytes.
+    texts = {"a/claim_1.pdf": form().encode(), "a/claim_2.pdf": form(reason="again").encode(),
+             "a/notes.txt": b"no claim", "b/claim_3.pdf": b"%PDF-1.4\xff\xfe"}
+    for name, text in texts.items():
+        land(scratch + "/single", name, text, 1_770_000_000)
+    rows = spark.createDataFrame([(name, text) for name, text in texts.items()], "path string, content binary").select(
+        "path", F.timestamp_seconds(F.lit(1_770_000_000)).alias("modificationTime"),
+        F.length("content").cast("long").alias("length"), "content")
+    rows.coalesce(1).write.parquet(scratch + "/bundles/first")
+    found = []
+    for landing, bundled in (("single", False), ("bundles", True)):
+        ws = Workspace(f"{scratch}/ws-{landing}")
+        layers.run_until_caught_up([layers.start_bronze(spark, f"{scratch}/{landing}", ws, bundled=bundled)])
+        found.append([sorted(map(tuple, read(spark, ws).collect())) for read in (read_bronze, read_errors)])
+    assert found[0] == found[1] and [len(rows) for rows in found[0]] == [2, 1]
