@@ -198,6 +198,21 @@ def test_rare_language_is_learned(spark):
     assert all(r.f.lang == r.lang and r.f.score >= 0.5 for r in found)
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    # Made-up texts: one in 3,000 is good, and only those hold digits.
+    texts = spark.range(24_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3_000 == 7, "12 345 67 890")
+                                       .otherwise("some plain words").alias("text"))
+    labels = texts.select("doc_id", (F.col("doc_id") % 3_000 == 7).cast("int").alias("quality"))
+    seen = []
+    fit, quality.fit = quality.fit, lambda rows: seen.append(rows.count()) or fit(rows)
+    try:
+        model = quality.train_quality(texts, labels, F.lit(True))
+    finally:
+        quality.fit = fit
+    assert seen == [24_000]
+    assert {r.doc_id % 3_000 for r in quality.score_quality(texts, model).where("score >= 0.5").collect()} == {7}
+
+
 def test_quality_ranks_unseen_texts(spark, docs, empty):
     """Made-up texts: good ones are plain words, bad ones shout."""
     rows = [(i, " ".join(prose(i, 60)) if i % 3 else " ".join(prose(i, 60)).upper() + "!!!") for i in range(150)]
