@@ -44,8 +44,10 @@ def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", number: in
 
 def save_rows(df: DataFrame, folder: str, *, partition_by: list[str] | None = None, row_group_bytes: int | None = None,
               table_format: str = "parquet") -> None:
-    """Write a new data folder."""
+    """Write a new data folder. Parquet is compressed with Zstandard, as the layers repeat most of their text."""
     writer = df.write.format(table_format)
+    if table_format == "parquet":
+        writer = writer.option("compression", "zstd")
     if row_group_bytes:
         writer = writer.option("parquet.block.size", str(row_group_bytes))
     if partition_by:

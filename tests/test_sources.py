@@ -8,7 +8,7 @@ from docrecon.operators.reconcile import reconcile_claims
 from docrecon.operators.silver import silver_claims
 from docrecon.schemas import BRONZE, GOLD, POLICIES, POLICY_COLUMNS
 from docrecon.sources.documents import read_documents
-from docrecon.sources.layers import read_layer_json, write_layer_json
+from docrecon.sources.layers import read_layer_json, write_layer_json, write_table
 from docrecon.sources.policies_csv import (ensure_seeded, read_latest_policies, read_policies_csv, versions,
                                            write_policy_version)
 from docrecon.sources.review_zone import zone_listing
@@ -90,3 +90,9 @@ def test_utc_text_at_a_clock_change(spark):
             "2026-03-08 02:30:00", "2026-03-08")
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_layers_are_written_compressed(spark, scratch):
+    folder = write_table(spark.range(10), scratch + "/numbers")
+    parts = [name for name in os.listdir(folder) if name.startswith("part-")]
+    assert parts and all(name.endswith(".zstd.parquet") or name.endswith(".zst.parquet") for name in parts)
