@@ -96,8 +96,8 @@ def data_files(path: str) -> int:
 
 
 def write_layer_json(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
-    """Layer records as JSON Lines: one object per line, many records per file."""
-    (df.write.mode(mode).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+    """Layer records as gzipped JSON Lines: one object per line, many records per file."""
+    (df.write.mode(mode).option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("compression", "gzip")
      .option("ignoreNullFields", "false").json(path))
 
 

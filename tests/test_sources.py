@@ -44,6 +44,8 @@ def test_json_round_trip_is_exact(spark, scratch):
     write_layer_json(gold, scratch + "/gold")
     back = read_layer_json(spark, scratch + "/gold", GOLD)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, gold.collect()))
+    parts = [name for name in os.listdir(scratch + "/gold") if name.startswith("part-")]
+    assert parts and all(name.endswith(".json.gz") for name in parts)
 
 
 def test_json_skips_malformed_lines_and_missing_folder(spark, scratch):
