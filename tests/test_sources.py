@@ -75,6 +75,18 @@ def test_empty_zone_lists_nothing(spark, scratch):
     assert zone_listing(spark, scratch + "/nowhere").count() == 0
 
 
+def test_zone_is_listed_by_tasks_when_its_result_is_computed(spark, scratch):
+    zone = scratch + "/zone"
+    listing = zone_listing(spark, zone)
+    os.makedirs(zone + "/older")
+    for number, name in enumerate(["a.pdf", "older/b.pdf", "_hidden", ".part"]):
+        with open(f"{zone}/{name}", "wb") as file:
+            file.write(b"x" * number)
+        os.utime(f"{zone}/{name}", (number, number))
+    rows = listing.select("filename", "location", "size_bytes", F.unix_seconds("modified_time")).collect()
+    assert sorted(tuple(r) for r in rows) == [("a.pdf", zone + "/a.pdf", 0, 0), ("b.pdf", zone + "/b.pdf", 1, 1)]
+
+
 def test_policy_csv_keeps_quotes_commas_and_line_breaks(spark, scratch):
     row = ("POL-1", 'Acme "Best", Ltd\nBranch 2', "Auto", "Active", Decimal("5.00"), None)
     write_policy_version(spark.createDataFrame([row], POLICIES), scratch)
