@@ -90,13 +90,12 @@ def flag_seen_keys(batch: DataFrame, history: DataFrame, *, hot_limit: int = HOT
     """
     # The distinct is combined before its shuffle, so a key with very many earlier rows
     # reaches the join as one row from each task.
-    return mark_seen(batch, history.select(KEY).distinct(), hot_limit=hot_limit, hot_min_rows=hot_min_rows)
+    hot = hot_keys(key_counts(batch, KEY), KEY, limit=hot_limit, min_rows=hot_min_rows)
+    return mark_seen(batch, history.select(KEY).distinct(), hot)
 
 
-def mark_seen(batch: DataFrame, keys: DataFrame, *, hot_limit: int = HOT_KEY_LIMIT,
-              hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+def mark_seen(batch: DataFrame, keys: DataFrame, hot: DataFrame | None) -> DataFrame:
     """Batch rows plus ``seen_before``, for earlier ``keys`` that are unique."""
-    hot = hot_keys(key_counts(batch, KEY), KEY, limit=hot_limit, min_rows=hot_min_rows)
     joined = left_join_hot_split(batch, keys.withColumn("_seen", F.lit(True)), KEY, hot, F.col("path"))
     return joined.withColumn("seen_before", F.coalesce(F.col("_seen"), F.lit(False))).drop("_seen", "_matched")
 
@@ -125,8 +124,14 @@ def flag_against(batch: DataFrame, keys: DataFrame, *, hot_limit: int = HOT_KEY_
     A row is a duplicate when its key is one of ``keys`` (committed before this batch, each once)
     or on an earlier row of the batch itself. This is how a stream or a second wave keeps the
     memory of seen keys without reprocessing old rows.
+
+    ``batch`` is read several times, so it should be a written table. Hot keys are only looked
+    for if it has enough rows for one.
     """
-    seen = mark_seen(flag_duplicates(batch), keys, hot_limit=hot_limit, hot_min_rows=hot_min_rows)
+    hot = None
+    if batch.count() >= hot_min_rows:
+        hot = hot_keys(key_counts(batch, KEY), KEY, limit=hot_limit, min_rows=hot_min_rows)
+    seen = mark_seen(flag_duplicates(batch), keys, hot)
     return (seen.withColumn("is_duplicate", F.col("is_duplicate") | F.col("seen_before"))
             .drop("seen_before"))
 

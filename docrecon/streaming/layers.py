@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docrecon.operators.dedup import flag_against
 from docrecon.operators.ingest import extract_text, handle_errors
 from docrecon.operators.policies import one_policy_per_key
-from docrecon.operators.reconcile import reconcile_flagged
+from docrecon.operators.reconcile import hot_references, reconcile_flagged
 from docrecon.operators.silver import silver_claims
 from docrecon.plans.batch import write_documents
 from docrecon.plans.workspace import Workspace
@@ -134,7 +134,8 @@ def gold_batch_writer(spark: SparkSession, ws: Workspace, load_register: Callabl
     def process(batch: DataFrame, batch_id: int) -> None:
         policies = one_policy_per_key(load_register())
         flagged = flag_against(batch, earlier_keys(spark, ws, batch, batch_id, table_format), **hot)
-        gold = reconcile_flagged(flagged, policies, **hot).select(*columns(GOLD), F.lit(batch_id).cast("long").alias("batch_id"))
+        gold = (reconcile_flagged(flagged, policies, hot=hot_references(batch, **hot))
+                .select(*columns(GOLD), F.lit(batch_id).cast("long").alias("batch_id")))
         folder = write_table(gold, ws.gold, number=batch_id, table_format=table_format)
         remember(spark, ws, read_parts(spark, commits.batches(ws.gold, [batch_id]), STREAMED_GOLD, table_format), batch_id)
         _show(spark, names, ws.gold, batch_id, folder)

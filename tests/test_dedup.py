@@ -80,3 +80,16 @@ def test_rows_of_unique_keys_stay_where_they_are(spark, scratch):
     held = slots.select(F.sum(F.bitmap_count("_bits"))).first()[0]
     # The repeated key and the few unique ones that share a slot.
     assert 1 <= held <= 400
+
+
+@pytest.mark.parametrize("hot_min_rows", [100_000, 2])
+def test_hot_keys_are_counted_on_the_batch_and_only_in_large_ones(spark, scratch, monkeypatch, hot_min_rows):
+    counted, count = [], dedup.key_counts
+    monkeypatch.setattr(dedup, "key_counts", lambda rows, key: counted.append(rows.columns) or count(rows, key))
+    rows = [(f"p{i}", BASE_TIME + dt.timedelta(minutes=i), key, "r") for i, key in enumerate(["a", "b", "a", "c", None])]
+    write_table(spark.createDataFrame(rows, "path string, ingested_time timestamp, surrogate_key string, reference_no string"), scratch)
+    batch = read_table(spark, scratch)
+    found = dedup.flag_against(batch, spark.createDataFrame([("c",), ("d",)], "surrogate_key string"), hot_min_rows=hot_min_rows)
+    assert {r.path: r.is_duplicate for r in found.collect()} == {"p0": False, "p1": False, "p2": True, "p3": True, "p4": False}
+    assert found.columns == [*batch.columns, "is_duplicate"]
+    assert counted == ([batch.columns] if hot_min_rows == 2 else [])
