@@ -136,6 +136,18 @@ def flag_against(batch: DataFrame, keys: DataFrame, *, hot_limit: int = HOT_KEY_
             .drop("seen_before"))
 
 
+def flag_resubmissions(batch: DataFrame, keys: DataFrame) -> DataFrame:
+    """The flags of ``flag_against``, from one narrow scan of the batch and one of its whole rows.
+
+    The first row of each key in the batch is looked up in ``keys``, so both sides of that join hold
+    a key once and none is hot. The rows are then marked by their path.
+    """
+    new = (batch.groupBy(KEY).agg(F.min(F.struct(*ORDER)).alias("_first")).join(keys, KEY, "left_anti")
+           .select(F.col("_first.path").alias("_new_path"), F.col(KEY).alias("_new_key"), F.lit(True).alias("_is_new")))
+    is_it = (F.col("path") == F.col("_new_path")) & F.col(KEY).eqNullSafe(F.col("_new_key"))
+    return batch.join(new, is_it, "left").select(*batch.columns, F.col("_is_new").isNull().alias("is_duplicate"))
+
+
 def flag_incremental(batch: DataFrame, history: DataFrame, **hot) -> DataFrame:
     """``flag_against`` the keys of earlier rows, which may repeat."""
     return flag_against(batch, history.select(KEY).distinct(), **hot)

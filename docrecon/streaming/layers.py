@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docrecon.operators.dedup import flag_against
+from docrecon.operators.dedup import flag_resubmissions
 from docrecon.operators.ingest import extract_text, handle_errors
 from docrecon.operators.policies import one_policy_per_key
-from docrecon.operators.reconcile import hot_references, reconcile_flagged
+from docrecon.operators.reconcile import hot_references, policies_fit_broadcast, reconcile_flagged
 from docrecon.operators.silver import silver_claims
 from docrecon.plans.batch import write_documents
 from docrecon.plans.workspace import Workspace
@@ -79,7 +79,7 @@ def follow_table(spark: SparkSession, table: str, schema, checkpoint: str, proce
            .option("maxFilesPerTrigger", batches_per_trigger).text(commits.commit_log(table)))
 
     def take(names: DataFrame, batch_id: int) -> None:
-        numbers = sorted(int(row.file_name) for row in names.select("file_name").distinct().collect())
+        numbers = sorted({int(row.file_name) for row in names.select("file_name").collect()})
         process(read_parts(spark, commits.batches(table, numbers), schema, table_format), batch_id)
 
     writer = log.select("_metadata.file_name").writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
@@ -132,9 +132,11 @@ def gold_batch_writer(spark: SparkSession, ws: Workspace, load_register: Callabl
     """The function that reconciles the silver rows of one micro-batch into gold."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        policies = one_policy_per_key(load_register())
-        flagged = flag_against(batch, earlier_keys(spark, ws, batch, batch_id, table_format), **hot)
-        gold = (reconcile_flagged(flagged, policies, hot=hot_references(batch, **hot))
+        register = load_register()
+        flagged = flag_resubmissions(batch, earlier_keys(spark, ws, batch, batch_id, table_format))
+        # There are no more policies than lines, and counting lines is cheaper.
+        gold = (reconcile_flagged(flagged, one_policy_per_key(register), hot=hot_references(batch, **hot),
+                                  broadcast=policies_fit_broadcast(register) or None)
                 .select(*columns(GOLD), F.lit(batch_id).cast("long").alias("batch_id")))
         folder = write_table(gold, ws.gold, number=batch_id, table_format=table_format)
         remember(spark, ws, read_parts(spark, commits.batches(ws.gold, [batch_id]), STREAMED_GOLD, table_format), batch_id)

@@ -53,8 +53,10 @@ def earlier_keys(spark: SparkSession, ws: Workspace, batch: DataFrame, batch_id:
     if before and commits.last_batch(ws.seen_keys) < min(max(before), batch_id - 1):
         gold = read_table(spark, ws.gold, STREAMED_GOLD, table_format).where(F.col("batch_id") < batch_id)
         _merge(gold.groupBy(KEY).agg(F.min("batch_id").alias("batch_id")), ws, -1, batch_id - 1)
-    buckets = {row.bucket for row in batch.select(_bucket()).distinct().collect()}
-    return _read(spark, commits.parts(ws.seen_keys), buckets).where(F.col("batch_id") < batch_id).select(KEY)
+    runs, buckets = commits.parts(ws.seen_keys), None
+    if any(subfolders(run.folder) for run in runs):
+        buckets = {row.bucket for row in batch.select(_bucket()).distinct().collect()}
+    return _read(spark, runs, buckets).where(F.col("batch_id") < batch_id).select(KEY)
 
 
 def remember(spark: SparkSession, ws: Workspace, gold: DataFrame, batch_id: int) -> None:

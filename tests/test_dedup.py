@@ -93,3 +93,16 @@ def test_hot_keys_are_counted_on_the_batch_and_only_in_large_ones(spark, scratch
     assert {r.path: r.is_duplicate for r in found.collect()} == {"p0": False, "p1": False, "p2": True, "p3": True, "p4": False}
     assert found.columns == [*batch.columns, "is_duplicate"]
     assert counted == ([batch.columns] if hot_min_rows == 2 else [])
+
+
+def test_resubmissions_are_flagged_like_against_any_keys(spark, scratch):
+    draw = random.Random(1)
+    keys = [draw.choice([None, *(f"k{n}" for n in range(60))]) for _ in range(300)]
+    rows = [(f"p{i:03}", BASE_TIME + dt.timedelta(minutes=draw.randrange(20)), key, "r") for i, key in enumerate(keys)]
+    write_table(spark.createDataFrame(rows, "path string, ingested_time timestamp, surrogate_key string, reference_no string"), scratch)
+    batch = read_table(spark, scratch)
+    seen = spark.createDataFrame([(f"k{n}",) for n in range(40, 80)], "surrogate_key string")
+    found = [sorted(map(tuple, flag(batch, seen).select("path", "is_duplicate").collect()))
+             for flag in (dedup.flag_resubmissions, dedup.flag_against)]
+    assert found[0] == found[1] and len(found[0]) == 300
+    assert sum(not duplicate for _, duplicate in found[0]) == len({key for key in keys if key is None or int(key[1:]) < 40})

@@ -66,6 +66,24 @@ def test_replayed_batch_does_not_flag_itself(spark, scratch):
     assert len(rows) == 1 and rows[0].is_duplicate is False
 
 
+def test_gold_batch_takes_few_jobs(spark, scratch):
+    ws = Workspace(scratch + "/ws")
+    reg = register(spark)
+    rows = spark.createDataFrame([(f"p{i}", f"k{i // 2}") for i in range(40)], "path string, surrogate_key string")
+    write_table(rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in SILVER]), ws.silver)
+    process = layers.gold_batch_writer(spark, ws, lambda: reg)
+    jobs = []
+    for batch_id in range(2):
+        spark.sparkContext.setJobGroup(f"{scratch}-{batch_id}", "one gold batch")
+        process(read_table(spark, ws.silver, SILVER), batch_id)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}-{batch_id}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(jobs) <= 12, jobs
+    flags = layers.read_streamed_gold(spark, ws).groupBy("batch_id").agg(F.count_if("is_duplicate").alias("n"))
+    assert {r.batch_id: r.n for r in flags.collect()} == {0: 20, 1: 40}
+
+
 def test_policy_change_between_batches(spark, scratch):
     from decimal import Decimal
 
